@@ -7,10 +7,10 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from commitlake.operators import activity, files, history, validate
+from commitlake.operators import activity, approx, files, history, lag, validate
 from commitlake.operators.clean import clean_commits as _clean_commits
+from commitlake.operators.clean import clean_records
 from commitlake.schemas import COORDINATES
 from commitlake.sources import tables
 
@@ -128,31 +128,41 @@ def quarantine_bad_records(spark, data_dir, clean_out: str | None = None, quaran
     checked pass; the returned DataFrame is the quarantined side.
     """
     checked = validate.check_records(tables.commit_records(spark, data_dir).dropDuplicates(COORDINATES), keep=())
+    if not (clean_out and quarantine_out):
+        return validate.split_records(checked)[1]
+    # both outputs come from one checked pass, persisted for the two writes
+    checked = checked.persist()
     accepted, rejected = validate.split_records(checked)
-    if clean_out and quarantine_out:
-        checked = checked.persist()
-        accepted, rejected = validate.split_records(checked)
-        accepted.write.mode("append").parquet(clean_out)
-        rejected.write.mode("append").parquet(quarantine_out)
-        checked.unpersist()
-        return spark.read.parquet(quarantine_out)
-    return rejected
+    accepted.write.mode("append").parquet(clean_out)
+    rejected.write.mode("append").parquet(quarantine_out)
+    checked.unpersist()
+    return spark.read.parquet(quarantine_out)
 
 
 def late_commits(spark, data_dir, days: int = 7):
-    from commitlake.operators.lag import late_commits as _late
-
-    return _late(_clean_commits_with_time(spark, data_dir), days)
+    return lag.late_commits(_clean_commits_with_time(spark, data_dir), days)
 
 
 def ingestion_lag_by_day(spark, data_dir):
-    from commitlake.operators.lag import ingestion_lag_by_day as _lag
-
-    return _lag(_clean_commits_with_time(spark, data_dir))
+    return lag.ingestion_lag_by_day(_clean_commits_with_time(spark, data_dir))
 
 
 def _clean_commits_with_time(spark, data_dir):
-    from commitlake.operators.clean import clean_records
-
     records = tables.commit_records(spark, data_dir)
     return clean_records(records, keep=COORDINATES + ["timestamp"]).dropDuplicates(COORDINATES)
+
+
+def approx_distinct_authors_per_repo(spark, data_dir):
+    return approx.approx_distinct_authors_per_repo(_commits(spark, data_dir))
+
+
+def approx_change_quantiles_per_repo(spark, data_dir):
+    return approx.approx_change_quantiles_per_repo(_commits(spark, data_dir))
+
+
+def approx_top_files(spark, data_dir, k: int = 100):
+    return approx.approx_top_files(_flat(spark, data_dir), k)
+
+
+def approx_daily_distinct_files(spark, data_dir):
+    return approx.approx_daily_distinct_files(_flat(spark, data_dir))
