@@ -47,3 +47,35 @@ def walk_listing(rows: pd.DataFrame) -> pd.DataFrame:
             "complete": pd.Series([complete] * n, dtype="bool"),
         }
     )
+
+
+def partition_progress_step(key, batches, state):
+    """Fold one micro-batch of a topic partition into its progress state.
+
+    Offsets at or below the highest offset already seen are redeliveries and
+    are skipped; the rest are taken in offset order.
+    """
+    topic, partition = key
+    if state.exists:
+        records, lo, hi, max_ts, late = state.get
+    else:
+        records, lo, hi, max_ts, late = 0, None, None, None, 0
+    frame = pd.concat(list(batches), ignore_index=True)
+    frame = frame.drop_duplicates("offset").sort_values("offset")
+    if hi is not None:
+        frame = frame[frame["offset"] > hi]
+    if len(frame):
+        ts = frame["ts_us"].astype("int64")
+        before = ts.cummax().shift(1)
+        if max_ts is not None:
+            before = before.fillna(max_ts).clip(lower=max_ts)
+        late += int((ts < before).sum())
+        records += len(frame)
+        lo = int(frame["offset"].iloc[0]) if lo is None else min(lo, int(frame["offset"].iloc[0]))
+        hi = int(frame["offset"].iloc[-1])
+        max_ts = int(ts.max()) if max_ts is None else max(max_ts, int(ts.max()))
+    state.update((records, lo, hi, max_ts, late))
+    yield pd.DataFrame({
+        "topic": [topic], "partition": [partition], "records": [records], "min_offset": [lo],
+        "max_offset": [hi], "max_ts_us": [max_ts], "out_of_order": [late],
+    })
