@@ -222,3 +222,42 @@ def commit_gap_per_repo(commits: DataFrame) -> DataFrame:
         F.avg("gap").alias("mean_gap_s"),
         F.max("gap").alias("max_gap_s"),
     )
+
+
+# Extra field read from each commit's winning raw document: the author account type.
+AUTHOR_TYPE = {"author_type": ("author struct<type: string>", lambda d: d["author"]["type"])}
+# Extra field: the commit message.
+MESSAGE = {"message": ("commit struct<message: string>", lambda d: d["commit"]["message"])}
+
+
+def bot_commit_share(commits: DataFrame) -> DataFrame:
+    """Per (repo, month): commits and the share whose author account type is ``Bot``.
+
+    ``commits`` must carry ``author_type`` (see ``AUTHOR_TYPE``).
+    """
+    c = commits.where(F.col("repo").isNotNull() & F.col("commit_author.date").isNotNull())
+    out = c.groupBy("repo", month_start(utc_date("commit_author.date")).alias("month")).agg(
+        F.count("id").alias("commits"),
+        F.count_if(F.coalesce(F.col("author_type") == "Bot", F.lit(False))).alias("bot_commits"))
+    return out.withColumn("bot_share", F.col("bot_commits") / F.col("commits"))
+
+
+# A term is a run of Unicode letters and decimal digits.
+TERM_SPLIT = r"[^\p{L}\p{Nd}]+"
+
+
+def commit_message_terms(commits: DataFrame, k: int = 10, min_length: int = 3) -> DataFrame:
+    """The k most frequent subject terms per repository.
+
+    ``commits`` must carry ``message`` (see ``MESSAGE``).  Terms are counted
+    per (repo, term) with partial aggregation; only that aggregate is ranked.
+    """
+    c = commits.where(F.col("repo").isNotNull() & F.col("message").isNotNull()).select(
+        "repo", "id", F.lower(F.substring_index("message", "\n", 1)).alias("subject"))
+    terms = c.select("repo", "id", F.explode(F.split("subject", TERM_SPLIT)).alias("term")).where(
+        F.char_length("term") >= min_length)
+    per_term = terms.groupBy("repo", "term").agg(
+        F.count_distinct("id").alias("commits"), F.count(F.lit(1)).alias("occurrences"))
+    ranked = top_k_per_group(per_term, ["repo"], [F.col("commits").desc(), F.col("term").asc()], k,
+                             salt_cols=["term"])
+    return ranked.select("repo", F.col("rank").cast("int"), "term", "commits", "occurrences")

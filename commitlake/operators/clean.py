@@ -50,3 +50,15 @@ def clean_commits(commit_records: DataFrame) -> DataFrame:
 def clean_values(clean: DataFrame, keep=()) -> DataFrame:
     """The clean topic's wire format: one compact JSON ``value`` per commit."""
     return clean.select(*keep, clean_json(*CLEAN_COLUMNS).alias("value"))
+
+
+def require_repo(clean: DataFrame) -> DataFrame:
+    """Fail the job at the first record whose URL yields no repository.
+
+    This is the strict policy: one unusable record stops everything, with
+    its coordinates in the error.  ``quarantine`` jobs offer the lenient one.
+    """
+    where = F.format_string("record %s/%s/%s has no repository in its url",
+                            F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    checked = F.when(F.col("repo").isNull(), F.raise_error(where).cast("string")).otherwise(F.col("repo"))
+    return clean.withColumn("repo", checked)

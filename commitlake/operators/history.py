@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from commitlake.functions.columns import clean_columns, decode_text, parse_commit
 from commitlake.schemas import CLEAN_COLUMNS, COORDINATES, RAW_COMMIT
@@ -36,6 +37,26 @@ def history_text(commit_records: DataFrame, archive_records: DataFrame) -> DataF
     return topic.unionByName(archive)
 
 
+def merge_schemas(a: StructType, b: StructType) -> StructType:
+    """Union of two struct schemas; structs (also array elements) present in both merge recursively."""
+    fields = {f.name: f for f in a.fields}
+    for f in b.fields:
+        old = fields.get(f.name)
+        if old is None:
+            fields[f.name] = f
+        else:
+            fields[f.name] = StructField(f.name, _merge_types(old.dataType, f.dataType))
+    return StructType(list(fields.values()))
+
+
+def _merge_types(a, b):
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        return merge_schemas(a, b)
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        return ArrayType(_merge_types(a.elementType, b.elementType))
+    return a
+
+
 def parse_history(history: DataFrame, schema=RAW_COMMIT) -> DataFrame:
     """Parse each history row's text once; keeps coordinates and timestamp."""
     return history.select(*COORDINATES, "timestamp", parse_commit("text", schema).alias("doc"))
@@ -83,16 +104,25 @@ def commits_by_id(per_coordinate: DataFrame, content_cols, extra_aggs=()) -> Dat
     )
 
 
-def dedup_commits(commit_records: DataFrame, archive_records: DataFrame) -> DataFrame:
+def dedup_commits(commit_records: DataFrame, archive_records: DataFrame, extras: dict | None = None) -> DataFrame:
     """One clean row per commit id across topics and archive.
 
     Columns: id, repo, commit_author, stats, files, copies (distinct history
     coordinates carrying the id), first_seen and last_seen (topic record
     times; null when every copy is archive-only).
+
+    ``extras`` adds columns read from the same winning copy in the same
+    parse: a mapping of name to ``(schema fields DDL, doc -> Column)``, e.g.
+    ``{"author_type": ("author struct<type: string>", lambda d: d["author"]["type"])}``.
     """
-    parsed = parse_history(history_text(commit_records, archive_records))
-    cleaned = parsed.select(*COORDINATES, "timestamp", *clean_columns("doc"))
-    content = ["repo", "commit_author", "stats", "files"]
+    extras = extras or {}
+    schema = RAW_COMMIT
+    for ddl, _ in extras.values():
+        schema = merge_schemas(schema, StructType.fromDDL(ddl))
+    parsed = parse_history(history_text(commit_records, archive_records), schema)
+    extra_cols = [fn(F.col("doc")).alias(name) for name, (_, fn) in extras.items()]
+    cleaned = parsed.select(*COORDINATES, "timestamp", *clean_columns("doc"), *extra_cols)
+    content = ["repo", "commit_author", "stats", "files", *extras]
     by_id = commits_by_id(cleaned, content)
     return by_id.select(
         "id", *[F.col("w")[c].alias(c) for c in content], "copies", "first_seen", "last_seen"

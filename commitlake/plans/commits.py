@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators import activity, approx, files, history, lag, validate
+from commitlake.operators import activity, approx, files, graph, history, lag, ml, validate
 from commitlake.operators.clean import clean_commits as _clean_commits
 from commitlake.operators.clean import clean_records
 from commitlake.schemas import COORDINATES
+from commitlake.session import checkpoint_root
 from commitlake.sources import tables
 
 
@@ -166,3 +167,45 @@ def approx_top_files(spark, data_dir, k: int = 100):
 
 def approx_daily_distinct_files(spark, data_dir):
     return approx.approx_daily_distinct_files(_flat(spark, data_dir))
+
+
+def bot_commit_share(spark, data_dir):
+    """Per (repo, month): share of commits whose author account is a bot."""
+    return activity.bot_commit_share(history.dedup_commits(*_inputs(spark, data_dir), extras=activity.AUTHOR_TYPE))
+
+
+def commit_message_terms(spark, data_dir, k: int = 10):
+    """Most frequent subject terms per repository."""
+    return activity.commit_message_terms(history.dedup_commits(*_inputs(spark, data_dir), extras=activity.MESSAGE), k)
+
+
+def author_identity_merge(spark, data_dir):
+    """Author emails merged into persons through shared names."""
+    checkpoint_root(spark)
+    return graph.author_identity_merge(_commits(spark, data_dir))
+
+
+def file_rename_chains(spark, data_dir):
+    """Current name of every renamed-away path, per repository."""
+    checkpoint_root(spark)
+    return graph.file_rename_chains(history.dedup_commits(*_inputs(spark, data_dir), extras=graph.RENAMES))
+
+
+def _profiles(spark, data_dir):
+    return ml.author_profiles(history.dedup_commits(*_inputs(spark, data_dir), extras=activity.AUTHOR_TYPE))
+
+
+def author_clusters(spark, data_dir, k: int = 4):
+    """Authors grouped by activity profile (KMeans)."""
+    return ml.author_clusters(_profiles(spark, data_dir), k)
+
+
+def bot_author_classifier(spark, data_dir):
+    """Bot scores per author from a classifier trained on the documents' author type."""
+    scored, _ = ml.bot_author_classifier(_profiles(spark, data_dir))
+    return scored
+
+
+def repo_activity_forecast(spark, data_dir, horizon: int = 4):
+    """Weekly commit forecast per repository for the next weeks."""
+    return ml.repo_activity_forecast(_commits(spark, data_dir), horizon)

@@ -88,9 +88,15 @@ def start_cleaner(records: DataFrame, sink, checkpoint: str, continuous: bool =
 
 
 def start_archiver(records: DataFrame, path: str, checkpoint: str, topic: str = RAW_TOPIC,
-                   continuous: bool = False):
-    """The archiver: raw-topic records verbatim into the archive, partitioned by topic and partition."""
+                   archived: DataFrame | None = None, continuous: bool = False):
+    """The archiver: raw-topic records verbatim into the archive, partitioned by topic and partition.
+
+    ``archived`` (coordinates already in an existing archive) are skipped
+    with a stream-static anti-join.
+    """
     rows = ops.archive_stream(records, topic)
+    if archived is not None:
+        rows = rows.join(archived.select(*COORDINATES).distinct(), COORDINATES, "left_anti")
     w = (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
          .partitionBy("topic", "partition").queryName("archiver"))
     return run_query(w, continuous)
