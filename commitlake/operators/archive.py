@@ -31,12 +31,12 @@ def new_records(commit_records: DataFrame, archived: DataFrame, topic: str = RAW
     """Distinct raw-topic coordinates not in the archive yet, in archive form."""
     raw = commit_records.where(F.col("topic") == topic)
     fresh = raw.join(archived.select(*COORDINATES), COORDINATES, "left_anti")
-    return archive_rows(fresh).dropDuplicates(COORDINATES)
+    return archive_rows(fresh).distinct()
 
 
 def archive_after(archived: DataFrame, added: DataFrame) -> DataFrame:
     """The archive after an append: one row per coordinate, archived rows standing."""
-    old = archived.select(*COORDINATES, "key", "value").dropDuplicates(COORDINATES)
+    old = archived.select(*COORDINATES, "key", "value").distinct()
     return old.unionByName(added.select(*COORDINATES, "key", "value"))
 
 
@@ -101,7 +101,7 @@ def compact(spark: SparkSession, archived: DataFrame, out_path: str, rows_per_fi
     written to a staging folder and moved into ``out_path`` with one rename,
     so readers see the old or the new archive, never a mix.
     """
-    distinct = archived.select(*COORDINATES, "key", "value").dropDuplicates(COORDINATES)
+    distinct = archived.select(*COORDINATES, "key", "value").distinct()
     total = distinct.count()
     parts = max(1, -(-total // rows_per_file))
     staged = f"{out_path.rstrip('/')}.staging-{uuid.uuid4().hex}"

@@ -34,8 +34,14 @@ def clean_records(records: DataFrame, keep=COORDINATES) -> DataFrame:
 
 
 def distinct_coordinates(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies of a coordinate are equal."""
-    return df.dropDuplicates(COORDINATES)
+    """One row per (topic, partition, offset).
+
+    Records stored twice at one coordinate are copies, so whole-row
+    ``distinct`` keeps one per coordinate.  Unlike keeping "any" value per
+    key, it plans as a hash aggregation with map-side combining: no sort of
+    the records, and a redelivered copy is dropped before the shuffle.
+    """
+    return df.distinct()
 
 
 def clean_commits(commit_records: DataFrame) -> DataFrame:

@@ -15,9 +15,7 @@ def _fingerprints(df: DataFrame, key, value) -> DataFrame:
     Digests instead of documents cross the shuffle.
     """
     return df.select(*COORDINATES, F.sha2(key, 256).alias("k"), F.sha2(value, 256).alias("v"),
-                     key.isNull().alias("kn"), value.isNull().alias("vn")).groupBy(*COORDINATES).agg(
-        F.any_value("k").alias("k"), F.any_value("v").alias("v"),
-        F.any_value("kn").alias("kn"), F.any_value("vn").alias("vn"))
+                     key.isNull().alias("kn"), value.isNull().alias("vn")).distinct()
 
 
 def offset_coverage(commit_records: DataFrame, archive_records: DataFrame) -> DataFrame:
@@ -54,5 +52,4 @@ def sample_raw_records(commit_records: DataFrame, fraction: float = 0.01, seed:
     """
     u = (F.xxhash64(*COORDINATES, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / F.lit(float(1 << 53))
     picked = commit_records.where(u < F.lit(fraction))
-    return picked.dropDuplicates(COORDINATES).select(
-        *COORDINATES, decode_text("value").alias("raw_value"), "timestamp")
+    return picked.select(*COORDINATES, decode_text("value").alias("raw_value"), "timestamp").distinct()

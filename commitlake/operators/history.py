@@ -70,10 +70,9 @@ def history_clean(commit_records: DataFrame, archive_records: DataFrame) -> Data
     """
     parsed = parse_history(history_text(commit_records, archive_records))
     cleaned = parsed.select(*COORDINATES, "timestamp", *clean_columns("doc"))
-    return cleaned.groupBy(*COORDINATES).agg(
-        *[F.any_value(c).alias(c) for c in CLEAN_COLUMNS],
-        F.max("timestamp").alias("timestamp"),
-    )
+    # copies of a coordinate clean to equal rows: grouping on them is a hash
+    # aggregation (no sort), and the timestamp is the topic copy's
+    return cleaned.groupBy(*COORDINATES, *CLEAN_COLUMNS).agg(F.max("timestamp").alias("timestamp"))
 
 
 def replay_clean(commit_records: DataFrame, archive_records: DataFrame) -> DataFrame:
@@ -89,10 +88,8 @@ def commits_by_id(per_coordinate: DataFrame, content_cols, extra_aggs=()) -> Dat
     the per-id aggregation, so the history crosses one shuffle.
     """
     rows = per_coordinate.where(F.col("id").isNotNull()).repartition("id")
-    per_coord = rows.groupBy("id", *COORDINATES).agg(
-        *[F.any_value(c).alias(c) for c in content_cols],
-        F.max("timestamp").alias("timestamp"),
-    )
+    # copies of a coordinate are equal, so they group together (hash aggregation)
+    per_coord = rows.groupBy("id", *COORDINATES, *content_cols).agg(F.max("timestamp").alias("timestamp"))
     order = F.struct(*COORDINATES)
     winner = F.min_by(F.struct(*content_cols), order)
     return per_coord.groupBy("id").agg(

@@ -85,8 +85,13 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
 
 
 def validate_raw_records(commit_records: DataFrame) -> DataFrame:
-    checked = check_records(commit_records.dropDuplicates(COORDINATES), keep=())
-    return checked.select(*COORDINATES, (F.size("problems") == 0).alias("valid"), "problems")
+    """Problems of each distinct record.
+
+    Records are checked first and the narrow results de-duplicated, so raw
+    documents never cross a shuffle.
+    """
+    checked = check_records(commit_records, keep=())
+    return checked.select(*COORDINATES, (F.size("problems") == 0).alias("valid"), "problems").distinct()
 
 
 def reject_reason(problems) -> F.Column:
@@ -97,16 +102,17 @@ def reject_reason(problems) -> F.Column:
 def split_records(checked: DataFrame):
     """(accepted clean rows, rejected raw rows with reason) from checked records."""
     with_reason = checked.withColumn("reason", reject_reason(F.col("problems")))
-    rejected = with_reason.where(F.col("reason").isNotNull()).select(*COORDINATES, "raw_value", "reason")
+    rejected = with_reason.where(F.col("reason").isNotNull()).select(*COORDINATES, "raw_value", "reason").distinct()
     accepted = with_reason.where(F.col("reason").isNull()).select(
-        *COORDINATES, "commit_author", "stats", "files", "repo", "id")
+        *COORDINATES, "commit_author", "stats", "files", "repo", "id").distinct()
     return accepted, rejected
 
 
 def data_quality_daily(commit_records: DataFrame) -> DataFrame:
     from commitlake.functions.columns import utc_date
 
-    checked = check_records(commit_records.dropDuplicates(COORDINATES), keep=("timestamp",))
+    checked = check_records(commit_records, keep=("timestamp",)).select(
+        "topic", "partition", "offset", "timestamp", "problems").distinct()
     coded = checked.select(
         "topic", utc_date("timestamp").alias("day"),
         F.explode(F.when(F.size("problems") == 0, F.array(F.lit("ok"))).otherwise(F.col("problems"))).alias("code"))

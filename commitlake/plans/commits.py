@@ -128,7 +128,7 @@ def quarantine_bad_records(spark, data_dir, clean_out: str | None = None, quaran
     With output paths, both sides are written (Parquet, appended) from one
     checked pass; the returned DataFrame is the quarantined side.
     """
-    checked = validate.check_records(tables.commit_records(spark, data_dir).dropDuplicates(COORDINATES), keep=())
+    checked = validate.check_records(tables.commit_records(spark, data_dir), keep=())
     if not (clean_out and quarantine_out):
         return validate.split_records(checked)[1]
     # both outputs come from one checked pass, persisted for the two writes
@@ -150,7 +150,7 @@ def ingestion_lag_by_day(spark, data_dir):
 
 def _clean_commits_with_time(spark, data_dir):
     records = tables.commit_records(spark, data_dir)
-    return clean_records(records, keep=COORDINATES + ["timestamp"]).dropDuplicates(COORDINATES)
+    return clean_records(records, keep=COORDINATES + ["timestamp"]).distinct()
 
 
 def approx_distinct_authors_per_repo(spark, data_dir):

@@ -71,6 +71,6 @@ def end_to_end_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
 def merge_commits_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert clean commits into a table keyed by id; the greatest source record wins."""
     records = tables.commit_records(spark, data_dir)
-    clean = clean_records(records, keep=COORDINATES + ["timestamp"]).dropDuplicates(COORDINATES)
+    clean = clean_records(records, keep=COORDINATES + ["timestamp"]).distinct()
     path = table or f"{run_folder(spark, 'merge_commits_upsert')}/commits"
     return merge.merge(spark, path, merge.as_source_rows(clean))
