@@ -59,11 +59,34 @@ def parse_commit(text, schema=RAW_COMMIT) -> Column:
     return F.from_json(_col(text), schema)
 
 
+# An ISO-8601 instant: date, time, optional fraction, and Z or a +hh:mm offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+EPOCH_SECONDS = r"^-?\d{1,12}$"
+
+
+def instant(text) -> Column:
+    """A date read as text: epoch seconds, or ISO-8601 with Z or an offset; else null.
+
+    A JSON number reaches here as its digits.  Text without a zone is not an
+    instant and gives null, so no session time zone is ever applied.
+    """
+    t = _col(text)
+    return (F.when(t.rlike(EPOCH_SECONDS), F.timestamp_seconds(t.cast("long")))
+            .when(t.rlike(ISO_INSTANT), F.try_to_timestamp(t)))
+
+
+def author_struct(author) -> Column:
+    """The clean author (name, email, date as an instant) from the raw author struct."""
+    a = _col(author)
+    return F.when(a.isNotNull(), F.struct(a["name"].alias("name"), a["email"].alias("email"),
+                                          instant(a["date"]).alias("date")))
+
+
 def clean_columns(doc) -> list[Column]:
     """The clean commit columns, in wire order, from a parsed raw document."""
     d = _col(doc)
     return [
-        d["commit"]["author"].alias("commit_author"),
+        author_struct(d["commit"]["author"]).alias("commit_author"),
         d["stats"].alias("stats"),
         d["files"].alias("files"),
         repo_name(d["url"]).alias("repo"),

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import clean_columns, decode_text, is_utf8, parse_commit, repo_name
+from commitlake.functions.columns import clean_columns, decode_text, instant, is_utf8, parse_commit, repo_name
 from commitlake.schemas import COORDINATES, RAW_COMMIT
 
 PROBLEM_CODES = [
@@ -34,10 +34,7 @@ PROBLEM_CODES = [
 REJECT_CODES = ["null_value", "not_object", "error_body", "no_sha", "no_url", "bad_url"]
 
 # The declared fields read as text, to tell "absent" from "present but unreadable".
-_RAW_TEXT_SCHEMA = (
-    "sha string, url string, commit struct<author: struct<date: string>>, "
-    "stats struct<additions: string, deletions: string, total: string>, files string"
-)
+_RAW_TEXT_SCHEMA = "sha string, url string, stats struct<additions: string, deletions: string, total: string>, files string"
 
 
 def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
@@ -65,7 +62,7 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
     bad_stats = F.lit(False)
     for name in stats_fields:
         bad_stats = bad_stats | (raw["stats"][name].isNotNull() & doc["stats"][name].isNull())
-    date_raw = raw["commit"]["author"]["date"]
+    date_raw = doc["commit"]["author"]["date"]
     checks = [
         ("null_value", F.col("is_null")),
         ("not_utf8", ~F.col("is_null") & ~F.col("utf8")),
@@ -75,7 +72,7 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
         ("no_url", go_on & raw["url"].isNull()),
         ("bad_url", go_on & raw["url"].isNotNull() & repo_name(raw["url"]).isNull()),
         ("no_date", go_on & date_raw.isNull()),
-        ("bad_date", go_on & date_raw.isNotNull() & doc["commit"]["author"]["date"].isNull()),
+        ("bad_date", go_on & date_raw.isNotNull() & instant(date_raw).isNull()),
         ("bad_stats", go_on & bad_stats),
         ("bad_files", go_on & files_raw.isNotNull()
          & (F.json_array_length(files_raw).isNull() | F.coalesce(bad_element, F.lit(False)))),

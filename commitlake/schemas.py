@@ -73,10 +73,20 @@ FILE_CHANGE = StructType(
 
 FILES = ArrayType(FILE_CHANGE)
 
+# The author as read from a raw document: the date stays text until converted
+# by rule (see functions.columns.instant), so no session time zone leaks in.
+RAW_AUTHOR = StructType(
+    [
+        StructField("name", StringType()),
+        StructField("email", StringType()),
+        StructField("date", StringType()),
+    ]
+)
+
 # The declared part of a raw commit document; every other field is ignored.
 RAW_COMMIT = StructType(
     [
-        StructField("commit", StructType([StructField("author", AUTHOR)])),
+        StructField("commit", StructType([StructField("author", RAW_AUTHOR)])),
         StructField("url", StringType()),
         StructField("sha", StringType()),
         StructField("stats", STATS),

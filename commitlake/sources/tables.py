@@ -30,14 +30,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer tasks than there are cores.
+
+    Raw documents feed a CPU-heavy JSON parse.  A small table stored as one
+    Parquet row group scans as a single task and would parse on one core;
+    such a scan is spread round-robin first.  A large table already scans in
+    many splits and is left untouched, so this never adds a shuffle at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def commit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic records: key, value (bytes), topic, partition, offset, timestamp, timestampType."""
-    return read_table(spark, data_dir, COMMIT_RECORDS)
+    return spread_small_scan(spark, read_table(spark, data_dir, COMMIT_RECORDS))
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw archive rows: topic, partition, offset, key and value as text."""
-    return read_table(spark, data_dir, ARCHIVE_RECORDS)
+    return spread_small_scan(spark, read_table(spark, data_dir, ARCHIVE_RECORDS))
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,7 @@ def test_parse_rules(spark):
         ("1667296800", dt.datetime(2022, 11, 1, 10, 0)),
         ('"2022-11-01T10:00:00.123456Z"', dt.datetime(2022, 11, 1, 10, 0, 0, 123456)),
         ('"soon"', None), ('""', None), ('"Tue Mar 1 10:00:00 2022"', None), ('"2022-02-30T10:00:00Z"', None),
+        ('"2022-11-01T10:00:00"', None), ('"2022-11-01"', None), ("true", None),
     ]:
         r = _clean_one(spark, '{"commit":{"author":{"name":"n","date":%s}}}' % raw)
         assert r["commit_author"]["date"] == expect, raw
