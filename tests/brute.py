@@ -301,3 +301,232 @@ def harvest_first_commits(data_dir):
                 break
             url, page = nxt, page + 1
     return out
+
+
+def _name_key(n):
+    return None if n is None else n.strip(" ")
+
+
+def top_authors(commits, k=5):
+    per = defaultdict(lambda: defaultdict(list))
+    for i, c in commits.items():
+        ca = c["commit_author"]
+        if c["repo"] is None or ca is None or ca[1] is None:
+            continue
+        per[c["repo"]][email_key(ca[1])].append((i, c))
+    out = {}
+    for repo, authors in per.items():
+        rows = []
+        for a, cs in authors.items():
+            adds = sum((c["stats"][0] or 0) if c["stats"] else 0 for _, c in cs)
+
+            def name_order(x):
+                d = x[1]["commit_author"][2]
+                return (d is None, -(d.timestamp()) if d else 0, x[0])
+            name = _name_key(min(cs, key=name_order)[1]["commit_author"][0])
+            rows.append((a, name, len(cs), adds))
+        rows.sort(key=lambda r: (-r[2], -r[3], r[0].encode()))
+        for rank, r in enumerate(rows[:k], start=1):
+            out[(repo, rank)] = r
+    return out
+
+
+def repo_summary(commits):
+    acc = {}
+    for c in commits.values():
+        if c["repo"] is None:
+            continue
+        a = acc.setdefault(c["repo"], dict(n=0, emails=set(), add=0, dele=0, files=0, dates=[], bots=0))
+        a["n"] += 1
+        ca = c["commit_author"]
+        if ca and ca[1] is not None:
+            a["emails"].add(email_key(ca[1]))
+        if c["stats"]:
+            a["add"] += c["stats"][0] or 0
+            a["dele"] += c["stats"][1] or 0
+        a["files"] += sum(1 for f in (c["files"] or []) if f is not None)
+        if ca and ca[2] is not None:
+            a["dates"].append(ca[2])
+        if ca and ca[0] is not None and ca[0].strip(" ").endswith("[bot]"):
+            a["bots"] += 1
+    return {r: (a["n"], len(a["emails"]), a["add"], a["dele"], a["files"], min(a["dates"], default=None),
+                max(a["dates"], default=None), a["bots"]) for r, a in acc.items()}
+
+
+def size_of(c):
+    s = c["stats"]
+    return ((s[0] or 0) + (s[1] or 0)) if s else 0
+
+
+def histogram(commits):
+    out = defaultdict(lambda: [0, 0])
+    for c in commits.values():
+        if c["repo"] is None:
+            continue
+        s = size_of(c)
+        b = "0" if s <= 0 else "1-9" if s < 10 else "10-99" if s < 100 else "100-999" if s < 1000 else \
+            "1000-9999" if s < 10000 else "10000+"
+        out[(c["repo"], b)][0] += 1
+        out[(c["repo"], b)][1] += sum(1 for f in (c["files"] or []) if f is not None)
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def weekly_authors(commits):
+    per_week, first = defaultdict(lambda: [0, set()]), {}
+    for c in commits.values():
+        ca = c["commit_author"]
+        if c["repo"] is None or ca is None or ca[1] is None or ca[2] is None:
+            continue
+        d = utc_day(ca[2])
+        wk = d - dt.timedelta(days=d.weekday())
+        a = email_key(ca[1])
+        per_week[(c["repo"], wk)][0] += 1
+        per_week[(c["repo"], wk)][1].add(a)
+        first[(c["repo"], a)] = min(first.get((c["repo"], a), wk), wk)
+    new = defaultdict(int)
+    for (repo, a), wk in first.items():
+        new[(repo, wk)] += 1
+    return {k: (v[0], len(v[1]), new.get(k, 0)) for k, v in per_week.items()}
+
+
+def large(commits, k=10):
+    per = defaultdict(list)
+    for i, c in commits.items():
+        if c["repo"] is None:
+            continue
+        nf = sum(1 for f in (c["files"] or []) if f is not None)
+        ca = c["commit_author"]
+        per[c["repo"]].append((size_of(c), nf, i, email_key(ca[1]) if ca else None, ca[2] if ca else None))
+    out = {}
+    for repo, rows in per.items():
+        rows.sort(key=lambda r: (-r[0], -r[1], r[2]))
+        for rank, r in enumerate(rows[:k], start=1):
+            out[(repo, rank)] = (r[2], r[0], r[1], r[3], r[4])
+    return out
+
+
+def rolling(commits):
+    daily = defaultdict(lambda: [0, 0])
+    for c in commits.values():
+        ca = c["commit_author"]
+        if c["repo"] is None or ca is None or ca[2] is None:
+            continue
+        k = (c["repo"], utc_day(ca[2]))
+        daily[k][0] += size_of(c)
+        daily[k][1] += 1
+    out = {}
+    for (repo, day), (churn, n) in daily.items():
+        win = [(v[0], v[1]) for (r, d), v in daily.items() if r == repo and 0 <= (day - d).days <= 29]
+        out[(repo, day)] = (churn, sum(w[0] for w in win), sum(w[1] for w in win))
+    return out
+
+
+def hotspots(flat, commits, k=20):
+    per = defaultdict(lambda: [set(), 0, set(), None])
+    for (i, repo, pos, name, status, add, dele, ch, ext, d, date) in flat:
+        if name is None:
+            continue
+        a = per[(repo, name)]
+        a[0].add(i)
+        a[1] += ch or 0
+        ca = commits[i]["commit_author"]
+        if ca and ca[1] is not None:
+            a[2].add(email_key(ca[1]))
+        if date is not None and (a[3] is None or date > a[3]):
+            a[3] = date
+    by_repo = defaultdict(list)
+    for (repo, name), a in per.items():
+        by_repo[repo].append((name, len(a[0]), a[1], len(a[2]), a[3]))
+    out = {}
+    for repo, rows in by_repo.items():
+        rows.sort(key=lambda r: (-r[1], -r[2], r[0].encode()))
+        for rank, r in enumerate(rows[:k], start=1):
+            out[(repo, rank)] = r
+    return out
+
+
+def co_changes(flat, m=3):
+    files = defaultdict(set)
+    for (i, repo, pos, name, *_rest) in flat:
+        if name is not None:
+            files[(repo, i)].add(name)
+    support, together = defaultdict(int), defaultdict(int)
+    for (repo, i), names in files.items():
+        names = sorted(names, key=lambda s: s.encode())
+        for a in names:
+            support[(repo, a)] += 1
+        for x in range(len(names)):
+            for y in range(x + 1, len(names)):
+                together[(repo, names[x], names[y])] += 1
+    return {k: (v, support[(k[0], k[1])], support[(k[0], k[2])])
+            for k, v in together.items() if v >= m}
+
+
+def ingestion_lag(data_dir):
+    per = defaultdict(list)
+    for coord, r in topic_records(data_dir).items():
+        c = clean(text_of(r["value"]))
+        if c[0] is None or c[0][2] is None:
+            continue
+        lag = (r["timestamp"] - c[0][2]).total_seconds()
+        per[(r["topic"], utc_day(r["timestamp"]))].append(lag)
+    out = {}
+    for k, lags in per.items():
+        lags.sort()
+        out[k] = (len(lags), nearest_rank(lags, 0.5), nearest_rank(lags, 0.9), nearest_rank(lags, 0.99))
+    return out
+
+
+def winning_docs(data_dir):
+    best = {}
+    for coord, (text, _) in history(data_dir).items():
+        doc = load_object(text)
+        if doc is None:
+            continue
+        sha = as_str(doc.get("sha"))
+        if sha is None:
+            continue
+        if sha not in best or coord < best[sha][0]:
+            best[sha] = (coord, doc)
+    return {k: v[1] for k, v in best.items()}
+
+
+def messages(data_dir):
+    out = {}
+    for sha, doc in winning_docs(data_dir).items():
+        commit = doc.get("commit") if isinstance(doc.get("commit"), dict) else {}
+        msg = commit.get("message") if isinstance(commit.get("message"), str) else None
+        committer = commit.get("committer") if isinstance(commit.get("committer"), dict) else {}
+        out[sha] = (msg, None if msg is None else msg.split("\n", 1)[0], None if msg is None else len(msg),
+                    as_str(committer.get("name")))
+    return out
+
+
+def parent_edges(data_dir):
+    out = {}
+    for sha, doc in winning_docs(data_dir).items():
+        ps = doc.get("parents")
+        if not isinstance(ps, list):
+            continue
+        for pos, p in enumerate(ps):
+            if isinstance(p, dict) and isinstance(p.get("sha"), str):
+                out[(sha, pos)] = (p["sha"], len(ps) >= 2)
+    return out
+
+
+def api_status(data_dir):
+    seen, acc = set(), defaultdict(lambda: [0, set(), 0, None])
+    for r in rows(data_dir, "api_responses"):
+        key = tuple(sorted(r.items()))
+        if key in seen:
+            continue
+        seen.add(key)
+        u = r["request_url"]
+        kind = ("listing" if r["page"] is not None else "commit_list" if u.endswith("/commits")
+                else "commit_detail" if re.search(r"/commits/[^/]+$", u) else "other")
+        a = acc[(r["org"], kind, r["status"])]
+        a[0] += 1
+        a[1].add(u)
+        a[2] += 1 if not r["body"] else 0
+        a[3] = r["fetched_at"] if a[3] is None or r["fetched_at"] > a[3] else a[3]
+    return {k: (v[0], len(v[1]), v[2], v[3]) for k, v in acc.items()}
