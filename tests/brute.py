@@ -530,3 +530,154 @@ def api_status(data_dir):
         a[2] += 1 if not r["body"] else 0
         a[3] = r["fetched_at"] if a[3] is None or r["fetched_at"] > a[3] else a[3]
     return {k: (v[0], len(v[1]), v[2], v[3]) for k, v in acc.items()}
+
+
+def month_of(t):
+    d = utc_day(t)
+    return d.replace(day=1)
+
+
+def new_authors_monthly(commits):
+    active, first = defaultdict(set), {}
+    for c in commits.values():
+        ca = c["commit_author"]
+        if c["repo"] is None or ca is None or ca[1] is None or ca[2] is None:
+            continue
+        a, m = email_key(ca[1]), month_of(ca[2])
+        active[(c["repo"], m)].add(a)
+        first[(c["repo"], a)] = min(first.get((c["repo"], a), m), m)
+    new = defaultdict(int)
+    for (repo, a), m in first.items():
+        new[(repo, m)] += 1
+    return {k: (len(v), new.get(k, 0), len(v) - new.get(k, 0)) for k, v in active.items()}
+
+
+def hour_of_week(commits):
+    acc = defaultdict(lambda: [0, set(), 0])
+    for c in commits.values():
+        ca = c["commit_author"]
+        if ca is None or ca[2] is None:
+            continue
+        t = ca[2].astimezone(UTC)
+        a = acc[(t.isoweekday(), t.hour)]
+        a[0] += 1
+        if ca[1] is not None:
+            a[1].add(email_key(ca[1]))
+        if ca[0] is not None and ca[0].strip(" ").endswith("[bot]"):
+            a[2] += 1
+    return {k: (v[0], len(v[1]), v[2]) for k, v in acc.items()}
+
+
+def author_activity(commits):
+    acc = defaultdict(lambda: [set(), 0, set(), set(), []])
+    for c in commits.values():
+        ca = c["commit_author"]
+        if ca is None or ca[1] is None:
+            continue
+        a = acc[email_key(ca[1])]
+        if ca[0] is not None:
+            a[0].add(ca[0].strip(" "))
+        a[1] += 1
+        if c["repo"] is not None:
+            a[2].add(c["repo"])
+        if ca[2] is not None:
+            a[3].add(utc_day(ca[2]))
+            a[4].append(ca[2])
+    return {k: (sorted(v[0]), v[1], len(v[2]), len(v[3]), min(v[4], default=None), max(v[4], default=None))
+            for k, v in acc.items()}
+
+
+def extension_churn(flat):
+    acc = defaultdict(lambda: [0, set(), 0, 0, 0])
+    for (i, repo, pos, name, status, add, dele, ch, ext, d, date) in flat:
+        if date is None or ext is None:
+            continue
+        a = acc[(month_of(date), ext)]
+        a[0] += 1
+        a[1].add(i)
+        a[2] += add or 0
+        a[3] += dele or 0
+        a[4] += ch or 0
+    return {k: (v[0], len(v[1]), v[2], v[3], v[4]) for k, v in acc.items()}
+
+
+def status_mix(flat):
+    acc, totals = defaultdict(lambda: [0, set()]), defaultdict(int)
+    for (i, repo, pos, name, status, *_rest) in flat:
+        acc[(repo, status)][0] += 1
+        acc[(repo, status)][1].add(i)
+        totals[repo] += 1
+    return {k: (v[0], len(v[1]), v[0] / totals[k[0]]) for k, v in acc.items()}
+
+
+def late(data_dir, days=7):
+    acc = defaultdict(lambda: [0, 0, 0, None])
+    for coord, r in topic_records(data_dir).items():
+        c = clean(text_of(r["value"]))
+        if c[3] is None or c[0] is None or c[0][2] is None:
+            continue
+        lag = (r["timestamp"] - c[0][2]).total_seconds()
+        a = acc[(c[3], month_of(r["timestamp"]))]
+        a[0] += 1
+        a[1] += lag > days * 86400
+        a[2] += lag < 0
+        a[3] = lag if a[3] is None else max(a[3], lag)
+    return {k: (v[0], v[1], v[2], v[3] / 3600.0) for k, v in acc.items()}
+
+
+def author_types(data_dir):
+    out = {}
+    for sha, doc in winning_docs(data_dir).items():
+        a = doc.get("author")
+        out[sha] = a.get("type") if isinstance(a, dict) else None
+    return out
+
+
+def bot_share(commits, types):
+    acc = defaultdict(lambda: [0, 0])
+    for i, c in commits.items():
+        ca = c["commit_author"]
+        if c["repo"] is None or ca is None or ca[2] is None:
+            continue
+        a = acc[(c["repo"], month_of(ca[2]))]
+        a[0] += 1
+        a[1] += types.get(i) == "Bot"
+    return {k: (v[0], v[1], v[1] / v[0]) for k, v in acc.items()}
+
+
+def message_terms(commits, msgs, k=10):
+    per = defaultdict(lambda: defaultdict(lambda: [set(), 0]))
+    for i, c in commits.items():
+        m = msgs.get(i, (None,))[0]
+        if c["repo"] is None or m is None:
+            continue
+        subject = m.split("\n", 1)[0].lower()
+        for t in re.split(r"[^\w]+|_", subject):
+            if len(t) >= 3:
+                per[c["repo"]][t][0].add(i)
+                per[c["repo"]][t][1] += 1
+    out = {}
+    for repo, terms in per.items():
+        rows_ = sorted(((t, len(v[0]), v[1]) for t, v in terms.items()), key=lambda r: (-r[1], r[0]))
+        for rank, r in enumerate(rows_[:k], start=1):
+            out[(repo, rank)] = r
+    return out
+
+
+def drift(data_dir):
+    acc = defaultdict(set)
+    for coord, (text, _) in history(data_dir).items():
+        doc = load_object(text)
+        if doc is None:
+            continue
+        for key in doc:
+            acc[("top", key)].add(coord)
+        if isinstance(doc.get("commit"), dict):
+            for key in doc["commit"]:
+                acc[("commit", key)].add(coord)
+        if isinstance(doc.get("files"), list):
+            for f in doc["files"]:
+                if isinstance(f, dict):
+                    for key in f:
+                        acc[("file", key)].add(coord)
+    return {k: len(v) for k, v in acc.items()}
