@@ -681,3 +681,186 @@ def drift(data_dir):
                     for key in f:
                         acc[("file", key)].add(coord)
     return {k: len(v) for k, v in acc.items()}
+
+
+def problems(value):
+    if value is None:
+        return ["null_value"]
+    out = []
+    try:
+        bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        out.append("not_utf8")
+    doc = load_object(text_of(value))
+    if doc is None:
+        return out + ["not_object"]
+    if "message" in doc and doc.get("sha") is None:
+        return out + ["error_body"]
+    if doc.get("sha") is None:
+        out.append("no_sha")
+    url = doc.get("url")
+    if url is None:
+        out.append("no_url")
+    elif repo_name(as_str(url)) is None:
+        out.append("bad_url")
+    commit = doc.get("commit")
+    author = commit.get("author") if isinstance(commit, dict) else None
+    date = author.get("date") if isinstance(author, dict) else None
+    if date is None:
+        out.append("no_date")
+    elif as_instant(date) is None:
+        out.append("bad_date")
+    st = doc.get("stats")
+    if isinstance(st, dict) and any(st.get(f) is not None and as_int(st.get(f)) is None
+                                    for f in ("additions", "deletions", "total")):
+        out.append("bad_stats")
+    fs = doc.get("files")
+    if fs is not None and (not isinstance(fs, list) or any(not isinstance(f, dict) for f in fs)):
+        out.append("bad_files")
+    return out
+
+
+REJECT = ["null_value", "not_object", "error_body", "no_sha", "no_url", "bad_url"]
+
+
+def quarantine(data_dir):
+    out = {}
+    for k, r in topic_records(data_dir).items():
+        ps = problems(r["value"])
+        reasons = [p for p in ps if p in REJECT]
+        if reasons:
+            out[k] = (text_of(r["value"]), reasons[0])
+    return out
+
+
+def latest_landings(data_dir):
+    latest = {}
+    for r in rows(data_dir, "api_responses"):
+        u = r["request_url"]
+        if u not in latest or r["fetched_at"] > latest[u]["fetched_at"]:
+            latest[u] = r
+    return latest
+
+
+def json_array(body):
+    try:
+        v = json.loads(body) if body else None
+    except ValueError:
+        return None
+    return v if isinstance(v, list) else None
+
+
+def walk(data_dir):
+    """{(org, base): (kept [(url, page)], complete)} for enabled targets."""
+    latest = latest_landings(data_dir)
+    out = {}
+    for org, base in {(r["org"], r["base_url"]) for r in rows(data_dir, "harvest_orgs") if r["enabled"]}:
+        url, page, seen, kept, complete = f"{base}orgs/{org}/repos?per_page=100", 1, set(), [], False
+        while url in latest and latest[url]["status"] == 200 and url not in seen:
+            seen.add(url)
+            kept.append((url, page))
+            nxt = next_link(latest[url]["link"])
+            if nxt is None:
+                complete = True
+                break
+            url, page = nxt, page + 1
+        out[(org, base)] = (kept, complete)
+    return out
+
+
+def listing_status(data_dir):
+    latest = latest_landings(data_dir)
+    out = {}
+    for (org, base), (kept, complete) in walk(data_dir).items():
+        names = []
+        for url, _ in kept:
+            for item in json_array(latest[url]["body"]) or []:
+                names.append(item.get("name") if isinstance(item, dict) and isinstance(item.get("name"), str) else None)
+        prefix = f"{base}orgs/{org}/repos"
+        kept_urls = {u for u, _ in kept}
+        stale = {u for u in latest if u.startswith(prefix) and u not in kept_urls}
+        out[(org, base)] = (len(kept), len(names), len({n for n in names if n is not None}), complete, len(stale))
+    return out
+
+
+def listed(data_dir):
+    latest = latest_landings(data_dir)
+    out = []
+    for (org, base), (kept, _) in walk(data_dir).items():
+        for url, page in kept:
+            for pos, item in enumerate(json_array(latest[url]["body"]) or []):
+                name = item.get("name") if isinstance(item, dict) and isinstance(item.get("name"), str) else None
+                out.append((org, base, page, pos, name))
+    return out
+
+
+def commit_list_status(data_dir):
+    latest = latest_landings(data_dir)
+    out = {}
+    for org, base, page, pos, name in listed(data_dir):
+        if name is None:
+            continue
+        u = f"{base}repos/{org}/{name}/commits"
+        r = latest.get(u)
+        if r is None:
+            out[(org, name)] = (u, None, None, None, False, "missing")
+            continue
+        arr = json_array(r["body"]) if r["status"] == 200 else None
+        n = len(arr) if arr is not None else None
+        first = arr[0].get("url") if arr and isinstance(arr[0], dict) else None
+        state = "ok" if n else "empty" if n == 0 else "error"
+        out[(org, name)] = (u, r["status"], n, first, next_link(r["link"]) is not None, state)
+    return out
+
+
+def rejects(data_dir):
+    latest = latest_landings(data_dir)
+    needed = {}
+    for (org, base), (kept, _) in walk(data_dir).items():
+        needed.setdefault(f"{base}orgs/{org}/repos?per_page=100", (org, "listing_page"))
+        for url, _ in kept:
+            nxt = next_link(latest[url]["link"])
+            if nxt:
+                needed.setdefault(nxt, (org, "listing_page"))
+    for org, base, page, pos, name in listed(data_dir):
+        if name is None:
+            continue
+        u = f"{base}repos/{org}/{name}/commits"
+        needed.setdefault(u, (org, "commit_list"))
+        r = latest.get(u)
+        if r is not None and r["status"] == 200:
+            arr = json_array(r["body"])
+            if arr:
+                first = arr[0].get("url") if isinstance(arr[0], dict) else None
+                if first:
+                    needed.setdefault(first, (org, "commit_detail"))
+    out = {}
+    for u, (org, kind) in needed.items():
+        r = latest.get(u)
+        if r is None:
+            out[u] = (org, kind, "missing", None)
+        elif r["status"] != 200:
+            out[u] = (org, kind, "http_status", r["status"])
+        elif kind == "commit_detail" and load_object(r["body"]) is None:
+            out[u] = (org, kind, "not_object", 200)
+        elif kind != "commit_detail" and json_array(r["body"]) is None:
+            out[u] = (org, kind, "not_array", 200)
+    return out
+
+
+def refetch_history(data_dir):
+    per = defaultdict(list)
+    for r in rows(data_dir, "api_responses"):
+        per[r["request_url"]].append(r)
+    out = {}
+    for u, rs in per.items():
+        if len(rs) < 2:
+            continue
+        landings = {}
+        for r in rs:
+            landings.setdefault(r["fetched_at"], r)
+        order = sorted(landings)
+        last = landings[order[-1]]
+        out[u] = (last["org"], len(landings), len(rs) - len(landings), [landings[t]["status"] for t in order],
+                  last["status"], order[0], order[-1])
+    return out
