@@ -49,3 +49,40 @@ def api_refetch_history(responses: DataFrame) -> DataFrame:
         "request_url", "org", "landings", (F.col("rows") - F.col("landings")).alias("dup_rows"),
         F.transform("h", lambda x: x["status"]).alias("statuses"),
         "latest_status", "first_fetched", "last_fetched")
+
+
+# Reference SQL (DuckDB) for api_status_summary, over a view named api_responses.
+API_STATUS_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_responses)
+SELECT org,
+       CASE WHEN page IS NOT NULL THEN 'listing'
+            WHEN request_url LIKE '%/commits' THEN 'commit_list'
+            WHEN regexp_matches(request_url, '/commits/[^/]+$') THEN 'commit_detail'
+            ELSE 'other' END AS kind,
+       status,
+       count(*) AS responses,
+       count(DISTINCT request_url) AS urls,
+       count(*) FILTER (WHERE body IS NULL OR body = '') AS empty_body,
+       max(fetched_at) AS latest
+FROM r
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for api_refetch_history, over a view named api_responses.
+API_REFETCH_HISTORY_SQL = """
+WITH l AS (
+  SELECT request_url, fetched_at, count(*) AS n, any_value(status) AS status, any_value(org) AS org
+  FROM api_responses GROUP BY request_url, fetched_at
+)
+SELECT request_url,
+       arg_max(org, fetched_at) AS org,
+       count(*) AS landings,
+       (sum(n) - count(*))::BIGINT AS dup_rows,
+       list(status ORDER BY fetched_at) AS statuses,
+       arg_max(status, fetched_at) AS latest_status,
+       min(fetched_at) AS first_fetched,
+       max(fetched_at) AS last_fetched
+FROM l
+GROUP BY request_url
+HAVING sum(n) > 1
+"""

@@ -121,3 +121,21 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise FileExistsError(dst)
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), dst_path):
         raise OSError(f"could not move {src} to {dst}")
+
+
+# Reference SQL (DuckDB) for the rolling archive report with N = 3, over views
+# named commit_records and archive_records.
+ARCHIVE_ROLLING_FILES_SQL = """
+WITH fresh AS (
+  SELECT DISTINCT c.topic, c."partition", c."offset"
+  FROM commit_records c
+  WHERE c.topic = 'forge.commits.raw'
+    AND NOT EXISTS (SELECT 1 FROM archive_records a
+                    WHERE a.topic = c.topic AND a."partition" = c."partition" AND a."offset" = c."offset")
+), numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1) // 3 AS file_no FROM fresh
+)
+SELECT topic, "partition", file_no, min("offset") AS first_offset, max("offset") AS last_offset, count(*)::INT AS n
+FROM numbered
+GROUP BY ALL
+"""

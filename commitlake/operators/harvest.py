@@ -265,3 +265,54 @@ def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
         F.min_by(F.struct("org", "kind", "reason", "status"), F.struct("kind", "org")).alias("r")).select(
         F.col("r.org").alias("org"), F.col("r.kind").alias("kind"), "request_url",
         F.col("r.reason").alias("reason"), F.col("r.status").alias("status"))
+
+
+# Reference SQL (DuckDB) for harvest_listing_status, over views named
+# harvest_orgs and api_responses: a recursive walk along next links.
+HARVEST_LISTING_STATUS_SQL = r"""
+WITH RECURSIVE
+latest AS (
+  SELECT * FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY request_url ORDER BY fetched_at DESC) = 1
+),
+targets AS (SELECT DISTINCT org, base_url FROM harvest_orgs WHERE enabled),
+links AS (
+  SELECT request_url, status, body,
+         nullif(regexp_extract(link, '<([^>]*)>\s*;\s*rel\s*=\s*"?next"?(?:\s*[;,]|\s*$)', 1), '') AS next_url
+  FROM latest
+),
+walk(org, base_url, url, page, seen) AS (
+  SELECT t.org, t.base_url, l.request_url, 1, [l.request_url]
+  FROM targets t JOIN links l ON l.request_url = t.base_url || 'orgs/' || t.org || '/repos?per_page=100'
+  WHERE l.status = 200
+  UNION ALL
+  SELECT w.org, w.base_url, n.request_url, w.page + 1, list_append(w.seen, n.request_url)
+  FROM walk w
+  JOIN links cur ON cur.request_url = w.url
+  JOIN links n ON n.request_url = cur.next_url
+  WHERE n.status = 200 AND NOT list_contains(w.seen, n.request_url)
+),
+kept AS (
+  SELECT w.org, w.base_url, w.page, l.body, l.next_url,
+         w.page = max(w.page) OVER (PARTITION BY w.org, w.base_url) AS is_last
+  FROM walk w JOIN links l ON l.request_url = w.url
+),
+names AS (
+  SELECT org, base_url, unnest(from_json(body, '[{"name":"VARCHAR"}]')).name AS name
+  FROM kept WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+per_target AS (
+  SELECT t.org, t.base_url,
+         (SELECT count(*) FROM kept k WHERE k.org = t.org AND k.base_url = t.base_url)::INT AS pages,
+         (SELECT count(*) FROM names n WHERE n.org = t.org AND n.base_url = t.base_url) AS repos,
+         (SELECT count(DISTINCT name) FROM names n WHERE n.org = t.org AND n.base_url = t.base_url) AS distinct_repos,
+         coalesce((SELECT bool_and(k.next_url IS NULL) FROM kept k
+                   WHERE k.org = t.org AND k.base_url = t.base_url AND k.is_last), false) AS complete,
+         (SELECT count(DISTINCT l.request_url) FROM latest l
+          WHERE starts_with(l.request_url, t.base_url || 'orgs/' || t.org || '/repos')
+            AND l.request_url NOT IN (SELECT w.url FROM walk w WHERE w.org = t.org AND w.base_url = t.base_url)
+         ) AS stale_pages
+  FROM targets t
+)
+SELECT * FROM per_target
+"""

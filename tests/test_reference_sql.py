@@ -1,0 +1,45 @@
+"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+
+import duckdb
+import pytest
+
+from commitlake.operators import api, archive, harvest as harvest_ops
+from commitlake.plans import archive as archive_plans
+from commitlake.plans import harvest
+from helpers import plain
+
+TABLES = ["commit_records", "archive_records", "api_responses", "harvest_orgs"]
+
+
+def _duck(data_dir, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(rows):
+    return sorted((tuple(plain(v) if not isinstance(v, tuple) else v for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.mark.parametrize("job,sql", [
+    (harvest.api_status_summary, api.API_STATUS_SUMMARY_SQL),
+    (harvest.api_refetch_history, api.API_REFETCH_HISTORY_SQL),
+    (harvest.harvest_listing_status, harvest_ops.HARVEST_LISTING_STATUS_SQL),
+])
+def test_against_sql(spark, data_dir, job, sql):
+    got = _norm([plain(r) for r in job(spark, data_dir).collect()])
+    want = _norm(_duck(data_dir, sql))
+    assert got == want
+
+
+def test_rolling_files_against_sql(spark, data_dir, scratch):
+    got = _norm([plain(r) for r in archive_plans.archive_rolling_files(spark, data_dir, 3,
+                                                                       archive_path=f"{scratch}/a").collect()])
+    assert got == _norm(_duck(data_dir, archive.ARCHIVE_ROLLING_FILES_SQL))
