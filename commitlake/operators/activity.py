@@ -24,6 +24,7 @@ from commitlake.functions.columns import (
     utc_hour,
     week_start,
 )
+from commitlake.operators.quantiles import exact_percentiles
 from commitlake.operators.topk import top_k_per_group
 
 
@@ -216,12 +217,10 @@ def commit_gap_per_repo(commits: DataFrame) -> DataFrame:
     across = ends.select("repo", seconds_between(F.col("first"), F.lag("last").over(wb)).alias("gap")).where(
         F.col("gap").isNotNull())
     gaps = inner.unionByName(across)
-    return gaps.groupBy("repo").agg(
-        F.count(F.lit(1)).alias("gaps"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").cast("double").alias("median_gap_s"),
-        F.avg("gap").alias("mean_gap_s"),
-        F.max("gap").alias("max_gap_s"),
-    )
+    stats = gaps.groupBy("repo").agg(
+        F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap_s"), F.max("gap").alias("max_gap_s"))
+    median = exact_percentiles(gaps, ["repo"], "gap", {"median_gap_s": 0.5}).drop("n")
+    return stats.join(median, "repo").select("repo", "gaps", "median_gap_s", "mean_gap_s", "max_gap_s")
 
 
 # Extra field read from each commit's winning raw document: the author account type.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import month_start, seconds_between, utc_date
+from commitlake.operators.quantiles import exact_percentiles
 
 
 def late_commits(records: DataFrame, days: int = 7) -> DataFrame:
@@ -23,15 +24,11 @@ def late_commits(records: DataFrame, days: int = 7) -> DataFrame:
 def ingestion_lag_by_day(records: DataFrame) -> DataFrame:
     """Exact nearest-rank lag percentiles per (topic, day of record time).
 
-    ``percentile_disc`` merges partial per-value counts, so a busy day is
-    combined across tasks rather than sorted by one.
+    The selection never gathers a day's lags in one place (see
+    ``quantiles.exact_percentiles``), so a busy day costs the same as a quiet one.
     """
     r = records.where(F.col("commit_author.date").isNotNull()).select(
         "topic", utc_date("timestamp").alias("day"),
         seconds_between(F.col("timestamp"), F.col("commit_author.date")).alias("lag_s"))
-    return r.groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_s)").cast("double").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lag_s)").cast("double").alias("p90"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag_s)").cast("double").alias("p99"),
-    )
+    q = exact_percentiles(r, ["topic", "day"], "lag_s", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return q.select("topic", "day", F.col("n").alias("records"), "p50", "p90", "p99")

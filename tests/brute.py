@@ -864,3 +864,45 @@ def refetch_history(data_dir):
         out[u] = (last["org"], len(landings), len(rs) - len(landings), [landings[t]["status"] for t in order],
                   last["status"], order[0], order[-1])
     return out
+
+
+def sessions(data_dir, gap=1800):
+    first = {}
+    for coord, r in sorted(topic_records(data_dir).items()):
+        c = clean(text_of(r["value"]))
+        if c[4] is not None and c[4] not in first:
+            first[c[4]] = c
+    per = defaultdict(list)
+    for i, c in first.items():
+        ca = c[0]
+        if ca is None or ca[1] is None or ca[2] is None:
+            continue
+        per[email_key(ca[1])].append((ca[2], i, c[3]))
+    out = {}
+    for a, cs in per.items():
+        cs.sort()
+        cur = [cs[0]]
+        for x in cs[1:]:
+            if (x[0] - cur[-1][0]).total_seconds() <= gap:
+                cur.append(x)
+            else:
+                out[(a, cur[0][0])] = (cur[-1][0], len(cur), len({y[2] for y in cur if y[2] is not None}))
+                cur = [x]
+        out[(a, cur[0][0])] = (cur[-1][0], len(cur), len({y[2] for y in cur if y[2] is not None}))
+    return out
+
+
+def partition_progress(data_dir):
+    per = defaultdict(dict)
+    for (t, p, o), r in topic_records(data_dir).items():
+        per[(t, p)][o] = r["timestamp"]
+    out = {}
+    for k, offs in per.items():
+        late, best = 0, None
+        for o in sorted(offs):
+            ts = offs[o]
+            if best is not None and ts < best:
+                late += 1
+            best = ts if best is None or ts > best else best
+        out[k] = (len(offs), min(offs), max(offs), max(offs.values()), late)
+    return out
