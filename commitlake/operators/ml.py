@@ -86,28 +86,75 @@ def author_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
                       dist.alias("distance"))
 
 
-def bot_author_classifier(profiles: DataFrame, test_fraction: float = 0.3, seed: int = 11):
-    """Logistic regression scoring authors as bots; label from the documents' author type.
+# Per-commit features for the bot classifier: behaviour, plus identity indicators
+# (a "[bot]" name suffix, "bot" in the email's local part, a noreply address).
+COMMIT_FEATURES = ["hour_sin", "hour_cos", "weekend", "log_size", "log_files", "log_message", "add_share",
+                   "docs_share", "multi_line", "name_bot", "email_bot", "email_noreply"]
 
-    Authors are split by a hash of the author key into training and held-out
-    sets; returns (scores for every labelled author, held-out AUC).
+
+def commit_features(commits: DataFrame) -> DataFrame:
+    """One row per commit with features and the document's author type as label.
+
+    Input: de-duplicated commits carrying ``author_type`` and ``message``.
+    In the given tables bot commits behave like people's (behaviour alone
+    scores near chance on held-out commits); the identity indicators carry
+    the signal, and the model weighs both.
     """
-    labelled = profiles.where(F.col("bot_label").isNotNull()).withColumn("label", F.col("bot_label").cast("double"))
-    bucket = (F.xxhash64("author", F.lit(seed)).bitwiseAND(F.lit(1023)) / F.lit(1024.0))
-    labelled = labelled.withColumn("held_out", bucket < test_fraction)
-    assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features")
+    c = commits.where(F.col("commit_author.email").isNotNull() & F.col("commit_author.date").isNotNull())
+    hour = utc_hour("commit_author.date").cast("double")
+    size = commit_size("stats").cast("double")
+    exts = F.transform(F.filter("files", lambda f: f.isNotNull()),
+                       lambda f: F.lower(F.regexp_extract(f["filename"], r"\.([^./]+)$", 1)))
+    n = F.size(exts)
+    return c.select(
+        "id", email_key("commit_author.email").alias("author"),
+        F.coalesce(F.col("author_type") == "Bot", F.lit(False)).cast("double").alias("label"),
+        F.sin(hour * F.lit(3.141592653589793 / 12)).alias("hour_sin"),
+        F.cos(hour * F.lit(3.141592653589793 / 12)).alias("hour_cos"),
+        F.dayofweek(utc_date("commit_author.date")).isin(1, 7).cast("double").alias("weekend"),
+        F.log1p(size).alias("log_size"),
+        F.log1p(n_files("files").cast("double")).alias("log_files"),
+        F.log1p(F.coalesce(F.char_length("message"), F.lit(0)).cast("double")).alias("log_message"),
+        F.when(size > 0, F.coalesce(F.col("stats.additions"), F.lit(0)) / size).otherwise(0.0).alias("add_share"),
+        F.when(n > 0, F.size(F.filter(exts, lambda e: e.isin("md", "rst", "txt"))) / n).otherwise(0.0)
+        .alias("docs_share"),
+        F.coalesce(F.col("message").contains("\n"), F.lit(False)).cast("double").alias("multi_line"),
+        F.coalesce(F.trim("commit_author.name").endswith("[bot]"), F.lit(False)).cast("double").alias("name_bot"),
+        F.substring_index(email_key("commit_author.email"), "@", 1).rlike(r"(^|[^a-z])bot([^a-z]|$)")
+        .cast("double").alias("email_bot"),
+        email_key("commit_author.email").contains("noreply").cast("double").alias("email_noreply"),
+    )
+
+
+def bot_author_classifier(features: DataFrame, test_fraction: float = 0.3, seed: int = 11):
+    """Logistic regression on commit behaviour; authors scored by their commits' mean probability.
+
+    Commits are split into training and held-out sets by a hash of the
+    commit id; classes are weighted to their inverse frequency.  Returns
+    (per-author scores, held-out AUC or None when the held-out set has one class).
+    """
+    bucket = F.xxhash64("id", F.lit(seed)).bitwiseAND(F.lit(1023)) / F.lit(1024.0)
+    data = features.withColumn("held_out", bucket < test_fraction)
+    train = data.where(~F.col("held_out"))
+    pos = train.agg(F.avg("label")).first()[0] or 0.0
+    weight = F.when(F.col("label") > 0, F.lit(0.5 / max(pos, 1e-9))).otherwise(F.lit(0.5 / max(1 - pos, 1e-9)))
+    assembler = VectorAssembler(inputCols=COMMIT_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(labelled.where(~F.col("held_out")))
-    scored = model.transform(labelled).select(
-        "author", F.col("label").cast("boolean").alias("is_bot"),
-        vector_to_array("probability")[1].alias("bot_score"),
-        (F.col("prediction") > 0.5).alias("predicted_bot"), "held_out")
-    test = model.transform(labelled.where(F.col("held_out")))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=100, regParam=0.01)
+    model = Pipeline(stages=[assembler, scaler, lr]).fit(train.withColumn("w", weight))
+    scored = model.transform(data)
+    test = scored.where(F.col("held_out"))
     auc = None
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    return scored, auc
+    p = vector_to_array("probability")[1]
+    authors = scored.groupBy("author").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.avg("label").alias("labelled_bot_share"),
+        F.avg(p).alias("bot_score"),
+        F.avg(F.col("held_out").cast("double")).alias("held_out_share"),
+    )
+    return authors.withColumn("predicted_bot", F.col("bot_score") > 0.5), auc
 
 
 def repo_activity_forecast(commits: DataFrame, horizon: int = 4, history_weeks: int = 26) -> DataFrame:

@@ -201,8 +201,10 @@ def author_clusters(spark, data_dir, k: int = 4):
 
 
 def bot_author_classifier(spark, data_dir):
-    """Bot scores per author from a classifier trained on the documents' author type."""
-    scored, _ = ml.bot_author_classifier(_profiles(spark, data_dir))
+    """Bot scores per author from a commit classifier trained on the documents' author type."""
+    extras = {**activity.AUTHOR_TYPE, **activity.MESSAGE}
+    features = ml.commit_features(history.dedup_commits(*_inputs(spark, data_dir), extras=extras))
+    scored, _ = ml.bot_author_classifier(features)
     return scored
 
 
