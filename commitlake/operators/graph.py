@@ -14,11 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import email_key
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round and cut its lineage (reliable checkpoint)."""
-    return df.checkpoint(eager=True)
+from commitlake.operators.lineage import cut_lineage
 
 
 def author_identity_merge(commits: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -32,15 +28,15 @@ def author_identity_merge(commits: DataFrame, max_rounds: int = 100) -> DataFram
     c = commits.where(F.col("commit_author.email").isNotNull()).select(
         email_key("commit_author.email").alias("email"), F.trim("commit_author.name").alias("name"))
     valid_name = F.col("name").isNotNull() & (F.col("name") != "") & ~F.col("name").endswith("[bot]")
-    edges = _cut(c.where(valid_name).distinct())
+    edges = cut_lineage(c.where(valid_name).distinct())
     emails = c.select("email").distinct()
-    labels = _cut(emails.select("email", F.col("email").alias("label")))
+    labels = cut_lineage(emails.select("email", F.col("email").alias("label")))
     for _ in range(max_rounds):
         name_label = edges.join(labels, "email").groupBy("name").agg(F.min("label").alias("label"))
         from_names = edges.join(name_label, "name").groupBy("email").agg(F.min("label").alias("nl"))
         new = labels.join(from_names, "email", "left").select(
             "email", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved"))
-        new = _cut(new)
+        new = cut_lineage(new)
         moved = new.where(F.col("moved")).limit(1).count()
         labels = new.select("email", "label")
         if moved == 0:
@@ -87,7 +83,7 @@ def _jump(state: DataFrame, rounds: int) -> DataFrame:
             F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("h2")).alias("hops"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("d2")).alias("done"),
         )
-        state = _cut(nxt)
+        state = cut_lineage(nxt)
     return state
 
 
@@ -100,23 +96,23 @@ def file_rename_chains(commits: DataFrame) -> DataFrame:
     path and ``hops`` = nodes on its walk before the repeat minus one, i.e.
     its distance to the cycle plus the cycle length minus one.
     """
-    edges = _cut(rename_edges(commits))
+    edges = cut_lineage(rename_edges(commits))
     longest = edges.groupBy("repo").count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, math.ceil(math.log2(longest + 1)) + 1)
     sources = edges.select("repo", F.col("path").alias("cur"), F.lit(False).alias("src_done"))
     init = edges.select("repo", "path", F.col("next").alias("cur"), F.lit(1).alias("hops"))
     init = init.join(sources, ["repo", "cur"], "left").select(
         "repo", "path", "cur", "hops", F.col("src_done").isNull().alias("done"))
-    walked = _jump(_cut(init), rounds)
+    walked = _jump(cut_lineage(init), rounds)
     ended = walked.where("done").select("repo", "path", F.col("cur").alias("final_path"), "hops")
     looping = walked.where(~F.col("done"))
     # after enough rounds every looping walk stands on its cycle
-    on_cycle = _cut(looping.select("repo", F.col("cur").alias("path")).distinct())
+    on_cycle = cut_lineage(looping.select("repo", F.col("cur").alias("path")).distinct())
     cyc_edges = edges.join(on_cycle, ["repo", "path"], "left_semi")
     lab = cyc_edges.select("repo", "path", F.col("next").alias("cur"), F.least("path", "next").alias("lab"))
     for _ in range(rounds):
         other = lab.select("repo", F.col("path").alias("cur"), F.col("cur").alias("c2"), F.col("lab").alias("l2"))
-        lab = _cut(lab.join(other, ["repo", "cur"]).select(
+        lab = cut_lineage(lab.join(other, ["repo", "cur"]).select(
             "repo", "path", F.col("c2").alias("cur"), F.least("lab", "l2").alias("lab")))
     cycle_len = lab.groupBy("repo", "lab").agg(F.count(F.lit(1)).alias("cycle_len"))
     cycle_of = lab.select("repo", "path", "lab").join(cycle_len, ["repo", "lab"])
@@ -130,7 +126,7 @@ def file_rename_chains(commits: DataFrame) -> DataFrame:
                  F.when(F.col("in_c").isNotNull(), F.col("path")).otherwise(F.col("next")).alias("cur"),
                  F.when(F.col("in_c").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
                  (F.col("in_c").isNotNull() | F.col("next_in_c").isNotNull()).alias("done"))
-    tails = _jump(_cut(t), rounds)
+    tails = _jump(cut_lineage(t), rounds)
     entry = tails.select("repo", "path", F.col("hops").alias("tail"), F.col("cur").alias("entry"))
     looped = entry.join(cycle_of.select("repo", F.col("path").alias("entry"), "cycle_len"), ["repo", "entry"])
     looped = looped.select("repo", "path", F.lit(None).cast("string").alias("final_path"),

@@ -1,4 +1,4 @@
-"""Per-group pandas steps for the few places built-in operators cannot express.
+"""Per-group pandas steps where built-in operators cannot express the step.
 
 Spark hands each group to these functions as one Arrow batch.  The module is
 pickled by value, so executors need only pandas, not this package.
@@ -14,41 +14,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-WALK_SCHEMA = "org string, base_url string, request_url string, page int, final boolean, complete boolean"
-
-
-def walk_listing(rows: pd.DataFrame) -> pd.DataFrame:
-    """Follow next links from page 1 over one organisation's listing landings."""
-    org, base = rows["org"].iloc[0], rows["base_url"].iloc[0]
-    landed = {u: (s, n if isinstance(n, str) else None)
-              for u, s, n in zip(rows["request_url"], rows["status"], rows["next_url"]) if isinstance(u, str)}
-    first = rows["first_url"].iloc[0]
-    out, seen, url, page, complete = [], set(), first, 1, False
-    while True:
-        hit = landed.get(url)
-        if hit is None or hit[0] != 200 or url in seen:
-            complete = False
-            break
-        seen.add(url)
-        out.append((url, page))
-        nxt = hit[1]
-        if nxt is None:
-            complete = True
-            break
-        url, page = nxt, page + 1
-    n = len(out)
-    return pd.DataFrame(
-        {
-            "org": pd.Series([org] * n, dtype="object"),
-            "base_url": pd.Series([base] * n, dtype="object"),
-            "request_url": pd.Series([u for u, _ in out], dtype="object"),
-            "page": pd.Series([p for _, p in out], dtype="int32"),
-            "final": pd.Series([i == n - 1 for i in range(n)], dtype="bool"),
-            "complete": pd.Series([complete] * n, dtype="bool"),
-        }
-    )
-
-
 def partition_progress_step(key, batches, state):
     """Fold one micro-batch of a topic partition into its progress state.
 

@@ -7,19 +7,20 @@ the HTTP calls have already happened: every response is a row of the landed
 responses table, and the harvest is a chain of equi-joins on ``request_url``
 over the latest landing of each URL.
 
-Only the listing walk is sequential by nature (page n+1 is named by page n).
-It runs per organisation inside one ``applyInPandas`` group holding just that
-organisation's listing URLs and next links - a few rows per hundred
-repositories, no bodies - so it costs one shuffle and no driver loop.
+Only the listing walk is sequential by nature (page n+1 is named by page n);
+it runs as pointer doubling, in log2(pages) rounds of joins (see
+``walk_listings``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import next_page_url
-from commitlake.operators.grouped import WALK_SCHEMA, walk_listing
+from commitlake.operators.lineage import cut_lineage
 
 
 
@@ -40,22 +41,23 @@ def commit_list_url(base, org, name):
     return F.concat(base, F.lit("repos/"), org, F.lit("/"), name, F.lit("/commits"))
 
 
-def latest_landings(responses: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+def latest_landings(responses: DataFrame) -> DataFrame:
     """The latest landing (greatest fetched_at) of each request_url.
 
-    With ``urls`` (a DataFrame with a ``request_url`` column), only those URLs
-    are resolved: the join and the choice of landing share one partitioning
-    on ``request_url``, so the responses cross a single shuffle.
+    Resolved once per job: the result is hash-partitioned on request_url,
+    so every later lookup joins against it without moving it again.
+    Columns: request_url, status, link, body, org (of the landing), page.
     """
-    r = responses
-    if urls is not None:
-        r = r.join(urls.select("request_url").distinct(), "request_url", "left_semi")
-    cols = [c for c in r.columns if c != "request_url"]
-    latest = r.groupBy("request_url").agg(F.max_by(F.struct(*cols), "fetched_at").alias("l"))
+    cols = ["status", "link", "body", "org", "page"]
+    latest = responses.groupBy("request_url").agg(F.max_by(F.struct(*cols), "fetched_at").alias("l"))
     return latest.select("request_url", *[F.col("l")[c].alias(c) for c in cols])
 
 
-def target_listing_landings(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
+def _lookup(latest: DataFrame) -> DataFrame:
+    return latest.select("request_url", "status", "link", "body")
+
+
+def target_listing_landings(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
     """Latest landing of every listing URL of every target.
 
     A listing URL of a target starts with ``{base}orgs/{org}/repos``.  The
@@ -63,16 +65,11 @@ def target_listing_landings(harvest_orgs: DataFrame, responses: DataFrame) -> Da
     Columns: org, base_url, request_url, status, link, body.
     """
     t = targets(harvest_orgs)
-    listing = responses.select(
-        "request_url", "status", "link", "body", "fetched_at",
-        F.regexp_extract("request_url", r"/orgs/([^/?#]+)/repos", 1).alias("url_org"),
-    ).where(F.col("url_org") != "")
+    listing = _lookup(latest).withColumn(
+        "url_org", F.regexp_extract("request_url", r"/orgs/([^/?#]+)/repos", 1)).where(F.col("url_org") != "")
     per_target = listing.join(t, listing["url_org"] == t["org"]).where(
         F.col("request_url").startswith(listing_prefix(F.col("base_url"), F.col("org"))))
-    latest = per_target.groupBy("org", "base_url", "request_url").agg(
-        F.max_by(F.struct("status", "link", "body"), "fetched_at").alias("l"))
-    return latest.select("org", "base_url", "request_url",
-                         *[F.col("l")[c].alias(c) for c in ("status", "link", "body")])
+    return per_target.select("org", "base_url", "request_url", "status", "link", "body")
 
 
 def walk_listings(harvest_orgs: DataFrame, landings: DataFrame) -> DataFrame:
@@ -81,23 +78,48 @@ def walk_listings(harvest_orgs: DataFrame, landings: DataFrame) -> DataFrame:
     Columns: org, base_url, request_url, page (1-based), final (last kept
     page), complete (the last kept page has no next link).  A target whose
     page 1 is missing or failed gets no row.
-    """
-    walk_in = landings.select(
-        "org", "base_url", "request_url", "status",
-        next_page_url("link").alias("next_url"),
-        first_page_url(F.col("base_url"), F.col("org")).alias("first_url"),
-    )
-    # every target takes part, also one whose page 1 never landed
-    firsts = targets(harvest_orgs).select(
-        "org", "base_url", F.lit(None).cast("string").alias("request_url"),
-        F.lit(None).cast("int").alias("status"), F.lit(None).cast("string").alias("next_url"),
-        first_page_url(F.col("base_url"), F.col("org")).alias("first_url"))
-    return walk_in.unionByName(firsts).groupBy("org", "base_url").applyInPandas(walk_listing, WALK_SCHEMA)
-
 
-def kept_listing_pages(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
+    The walk is pointer doubling over the listing landings: ``jump`` maps a
+    page to the page 2^k links ahead (null when the walk ends sooner), and
+    the set reached from page 1 doubles each round, so a listing of P pages
+    takes log2(P) rounds of small joins.  A next link pointing back to a
+    reached page ends the walk, as a repeat.
+    """
+    key = ["org", "base_url"]
+    ok = landings.where(F.col("status") == 200).select(
+        *key, F.col("request_url").alias("node"), next_page_url("link").alias("next"))
+    landed = ok.select(*key, F.col("node").alias("next"), F.lit(True).alias("_ok"))
+    jump = ok.join(landed, key + ["next"], "left").select(
+        *key, "node", F.when(F.col("_ok"), F.col("next")).alias("jump"))
+    firsts = targets(harvest_orgs).select(*key, first_page_url(F.col("base_url"), F.col("org")).alias("node"))
+    reached = firsts.join(ok.select(*key, "node"), key + ["node"], "left_semi").withColumn("d", F.lit(0))
+    # rounds are bounded by the landed listing URLs per target; counting them
+    # needs only the URLs, so this small job never touches response bodies
+    longest = landings.select(*key, "request_url").groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+    rounds = max(1, math.ceil(math.log2(longest + 1)))
+    for k in range(rounds):
+        step = reached.join(jump, key + ["node"]).where(F.col("jump").isNotNull()).select(
+            *key, F.col("jump").alias("node"), (F.col("d") + F.lit(1 << k)).alias("d"))
+        reached = reached.unionByName(step).groupBy(*key, "node").agg(F.min("d").alias("d"))
+        if k % 4 == 3:
+            reached = cut_lineage(reached)
+        if k + 1 < rounds:
+            twice = jump.select(*key, F.col("node").alias("jump"), F.col("jump").alias("_j2"))
+            jump = jump.join(twice, key + ["jump"], "left").select(*key, "node", F.col("_j2").alias("jump"))
+            # the jump table's plan doubles each round: cut it every other round
+            if k % 2 == 1:
+                jump = cut_lineage(jump)
+    last = Window.partitionBy(*key)
+    out = reached.join(ok, key + ["node"]).select(
+        *key, F.col("node").alias("request_url"), (F.col("d") + 1).cast("int").alias("page"),
+        (F.col("d") == F.max("d").over(last)).alias("final"), "next")
+    complete = F.max(F.when(F.col("final"), F.col("next").isNull())).over(last)
+    return out.select(*key, "request_url", "page", "final", F.coalesce(complete, F.lit(False)).alias("complete"))
+
+
+def kept_listing_pages(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
     """Kept listing pages with their landing: walk columns plus status, link, body."""
-    landings = target_listing_landings(harvest_orgs, responses)
+    landings = target_listing_landings(harvest_orgs, latest)
     walked = walk_listings(harvest_orgs, landings)
     return walked.join(landings.select("org", "base_url", "request_url", "status", "link", "body"),
                        ["org", "base_url", "request_url"])
@@ -123,7 +145,7 @@ def listed_repositories(kept: DataFrame) -> DataFrame:
 
 
 def org_repositories(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    repos = listed_repositories(kept_listing_pages(harvest_orgs, responses))
+    repos = listed_repositories(kept_listing_pages(harvest_orgs, latest_landings(responses)))
     counts = repos.where(F.col("name").isNotNull()).groupBy("org", "base_url", "name").agg(
         F.count(F.lit(1)).alias("_n"))
     out = repos.join(counts, ["org", "base_url", "name"], "left")
@@ -132,7 +154,7 @@ def org_repositories(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def listing_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    landings = target_listing_landings(harvest_orgs, responses)
+    landings = target_listing_landings(harvest_orgs, latest_landings(responses))
     walked = walk_listings(harvest_orgs, landings)
     kept = walked.join(landings.select("org", "base_url", "request_url", "body"), ["org", "base_url", "request_url"])
     repos = listed_repositories(kept)
@@ -154,7 +176,7 @@ def listing_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def commit_lists(repos: DataFrame, responses: DataFrame) -> DataFrame:
+def commit_lists(repos: DataFrame, latest: DataFrame) -> DataFrame:
     """Each listed repository joined to the latest landing of its commit list.
 
     Columns: org, base_url, page, pos, name, list_url, status, link, body,
@@ -163,14 +185,13 @@ def commit_lists(repos: DataFrame, responses: DataFrame) -> DataFrame:
     r = repos.where(F.col("name").isNotNull()).select(
         "org", "base_url", "page", "pos", "name",
         commit_list_url(F.col("base_url"), F.col("org"), F.col("name")).alias("request_url"))
-    landed = latest_landings(responses.drop("org", "page"), r)
-    out = r.join(landed, "request_url", "left")
+    out = r.join(_lookup(latest), "request_url", "left")
     n = F.when(F.col("status") == 200, F.json_array_length("body"))
     return out.select("org", "base_url", "page", "pos", "name", F.col("request_url").alias("list_url"),
                       "status", "link", "body", n.cast("int").alias("n_commits"))
 
 
-def first_k_commits(lists: DataFrame, responses: DataFrame, k: int) -> DataFrame:
+def first_k_commits(lists: DataFrame, latest: DataFrame, k: int) -> DataFrame:
     """Elements 0..k-1 of each usable commit list, joined to their detail landing.
 
     Columns: org, base_url, page, pos, name, rank, commit_url, landed,
@@ -182,10 +203,7 @@ def first_k_commits(lists: DataFrame, responses: DataFrame, k: int) -> DataFrame
         F.posexplode(F.slice(F.from_json("body", "array<struct<url: string>>"), 1, k)).alias("rank", "e"))
     urls = urls.select("org", "base_url", "page", "pos", "name", F.col("rank").cast("int").alias("rank"),
                        F.col("e")["url"].alias("commit_url"))
-    landed = latest_landings(responses.drop("org", "page"),
-                             urls.select(F.col("commit_url").alias("request_url")).where(
-                                 F.col("request_url").isNotNull()))
-    out = urls.join(landed.withColumnRenamed("request_url", "commit_url"), "commit_url", "left")
+    out = urls.join(_lookup(latest).withColumnRenamed("request_url", "commit_url"), "commit_url", "left")
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
     return out.select(
         "org", "base_url", "page", "pos", "name", "rank", "commit_url", ok.alias("landed"), "status",
@@ -196,9 +214,10 @@ def first_k_commits(lists: DataFrame, responses: DataFrame, k: int) -> DataFrame
 
 def harvest(harvest_orgs: DataFrame, responses: DataFrame, k: int = 1) -> DataFrame:
     """Commit documents for the first ``k`` listed commits of each listed repository."""
-    repos = listed_repositories(kept_listing_pages(harvest_orgs, responses))
-    lists = commit_lists(repos, responses)
-    return first_k_commits(lists, responses, k)
+    latest = latest_landings(responses)
+    repos = listed_repositories(kept_listing_pages(harvest_orgs, latest))
+    lists = commit_lists(repos, latest)
+    return first_k_commits(lists, latest, k)
 
 
 def harvest_first_commits(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -212,12 +231,12 @@ def harvest_first_k_commits(harvest_orgs: DataFrame, responses: DataFrame, k: in
 
 
 def repo_commit_list_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    repos = listed_repositories(kept_listing_pages(harvest_orgs, responses))
+    latest = latest_landings(responses)
+    repos = listed_repositories(kept_listing_pages(harvest_orgs, latest))
     distinct = repos.where(F.col("name").isNotNull()).select("org", "base_url", "name").distinct()
     r = distinct.select("org", "base_url", "name",
                         commit_list_url(F.col("base_url"), F.col("org"), F.col("name")).alias("request_url"))
-    landed = latest_landings(responses.drop("org", "page"), r)
-    out = r.join(landed, "request_url", "left")
+    out = r.join(_lookup(latest), "request_url", "left")
     is_array = (F.col("status") == 200) & F.json_array_length("body").isNotNull()
     n = F.when(is_array, F.json_array_length("body"))
     first = F.when(is_array, F.get_json_object("body", "$[0].url"))
@@ -233,7 +252,8 @@ def repo_commit_list_status(harvest_orgs: DataFrame, responses: DataFrame) -> Da
 
 def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every response the harvest needed but could not use, with a reason."""
-    landings = target_listing_landings(harvest_orgs, responses)
+    latest = latest_landings(responses)
+    landings = target_listing_landings(harvest_orgs, latest)
     walked = walk_listings(harvest_orgs, landings)
     t = targets(harvest_orgs)
     # listing pages needed: page 1 of each target, and the page named by each kept page's next link
@@ -242,7 +262,7 @@ def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
     pages_needed = t.select("org", first_page_url(F.col("base_url"), F.col("org")).alias("request_url")).unionByName(
         named).distinct()
     repos = listed_repositories(kept)
-    lists = commit_lists(repos, responses)
+    lists = commit_lists(repos, latest)
     lists_needed = lists.select("org", F.col("list_url").alias("request_url")).distinct()
     first_urls = lists.where(F.col("n_commits") > 0).select(
         "org", F.get_json_object("body", "$[0].url").alias("request_url")).where(
@@ -250,8 +270,7 @@ def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
     needed = (pages_needed.withColumn("kind", F.lit("listing_page"))
               .unionByName(lists_needed.withColumn("kind", F.lit("commit_list")))
               .unionByName(first_urls.withColumn("kind", F.lit("commit_detail"))))
-    landed = latest_landings(responses.drop("org", "page"), needed)
-    out = needed.join(landed, "request_url", "left")
+    out = needed.join(_lookup(latest), "request_url", "left")
     body_ok = F.when(F.col("kind") == "commit_detail", F.json_object_keys("body").isNotNull()).otherwise(
         F.json_array_length("body").isNotNull())
     reason = (F.when(F.col("status").isNull(), "missing")

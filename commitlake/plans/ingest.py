@@ -9,7 +9,7 @@ from commitlake.functions.columns import decode_text
 from commitlake.operators import archive, harvest, merge, publish
 from commitlake.operators.clean import clean_commits, clean_records, require_repo
 from commitlake.schemas import COORDINATES
-from commitlake.session import run_folder
+from commitlake.session import checkpoint_root, run_folder
 from commitlake.sources import tables
 from commitlake.sources.topics import FolderTopics, header_value
 from commitlake.streaming.jobs import RAW_TOPIC, StreamRun, start_archiver, start_cleaner
@@ -26,6 +26,7 @@ def publish_raw_commits(spark: SparkSession, data_dir: str, topic_path: str | No
     Partitions are those the raw topic already has; offsets continue after
     each partition's highest one.  Returns the appended records.
     """
+    checkpoint_root(spark)
     records = tables.commit_records(spark, data_dir)
     harvested = harvest.harvest_first_commits(tables.harvest_orgs(spark, data_dir),
                                               tables.api_responses(spark, data_dir))
@@ -43,6 +44,7 @@ def end_to_end_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     clean-topic JSON the cleaner wrote for it, and whether the archive holds
     its text.
     """
+    checkpoint_root(spark)
     run = StreamRun(root or run_folder(spark, "end_to_end_ingest"))
     records = tables.commit_records(spark, data_dir)
     archived = tables.archive_records(spark, data_dir)

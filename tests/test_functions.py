@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from commitlake.functions import columns as C
 from commitlake.schemas import CLEAN_COLUMNS

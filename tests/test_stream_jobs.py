@@ -1,12 +1,10 @@
 """Streaming jobs' final results against brute-force versions, and ingest laws."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
 import brute
 from helpers import plain
-from commitlake.operators import graph
 from commitlake.operators.clean import clean_commits
 from commitlake.plans import archive as archive_plans
 from commitlake.plans import commits, ingest

@@ -1,6 +1,5 @@
 """Topic transports: Kafka options, folder topics and source headers."""
 
-from pyspark.sql import functions as F
 
 from commitlake.sources.tables import stream_glob
 from commitlake.sources.topics import FolderTopics, KafkaTopics, header_value, with_source_header
