@@ -15,7 +15,8 @@ def build_session(master: str | None = None, app_name: str = "commitlake", **con
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
-    skewed join partitions; the UI stays off.  Extra settings pass through.
+    skewed join partitions; streaming state is kept in RocksDB; the UI stays
+    off.  Extra settings pass through (``a__b=v`` sets ``a.b``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "commitlake", **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # streaming state (seen coordinates, ids, windows) lives off-heap in RocksDB
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update({k.replace("__", "."): str(v) for k, v in conf.items()})
     for key, value in settings.items():
