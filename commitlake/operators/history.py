@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from commitlake.functions.columns import clean_columns, decode_text, parse_commit
-from commitlake.schemas import CLEAN_COLUMNS, COORDINATES, RAW_COMMIT
+from commitlake.schemas import CLEAN_COLUMNS, COORDINATES, FILE_CHANGE, RAW_COMMIT
 
 
 def history_text(commit_records: DataFrame, archive_records: DataFrame) -> DataFrame:
@@ -119,6 +119,11 @@ def dedup_commits(commit_records: DataFrame, archive_records: DataFrame, extras:
     parsed = parse_history(history_text(commit_records, archive_records), schema)
     extra_cols = [fn(F.col("doc")).alias(name) for name, (_, fn) in extras.items()]
     cleaned = parsed.select(*COORDINATES, "timestamp", *clean_columns("doc"), *extra_cols)
+    if schema["files"].dataType != RAW_COMMIT["files"].dataType:
+        # extras widened the file elements: the clean column keeps the declared fields
+        declared = [f.name for f in FILE_CHANGE.fields]
+        cleaned = cleaned.withColumn("files", F.transform(
+            "files", lambda f: F.when(f.isNotNull(), F.struct(*[f[n].alias(n) for n in declared]))))
     content = ["repo", "commit_author", "stats", "files", *extras]
     by_id = commits_by_id(cleaned, content)
     return by_id.select(

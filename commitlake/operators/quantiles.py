@@ -8,8 +8,8 @@ task.  Here the selection runs in two passes:
    monotone in the value (about 16 per power of two), a table of at most a
    few thousand rows per group;
 2. cumulative bin counts locate, for each wanted rank, the one bin holding
-   it; only that bin's values are kept, reduced to (value, count) pairs with
-   map-side combining, and ranked.
+   it; only that bin's (value, count) pairs - combined map-side in the same
+   aggregation that produced the bin counts - are ranked.
 
 The result equals the nearest-rank definition: the smallest value v such
 that at least p of the group's values are at most v.
@@ -33,8 +33,10 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, ps:
     """One row per group: ``n`` and a column per entry of ``ps`` (name -> fraction)."""
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    binned = vals.withColumn("_b", _bin(F.col("_v")))
-    counts = binned.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    # one aggregation feeds every later step, so its shuffle is shared and the
+    # input is read once: distinct (value, count) pairs per group and bin
+    pairs = vals.withColumn("_b", _bin(F.col("_v"))).groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    counts = pairs.groupBy(*g, "_b").agg(F.sum("_vc").alias("_c"))
     w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.select(*g, "_b", "_c", F.sum("_c").over(w).alias("_cum"),
                         F.sum("_c").over(Window.partitionBy(*g)).alias("_n"))
@@ -46,14 +48,11 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, ps:
     targets = targets.where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
     targets = targets.select(*g, "_b", "_n", "_name", (F.col("_rank") - F.col("_before")).alias("_in_bin"))
     # only values in a bin holding a wanted rank go on, as distinct (value, count) pairs
-    hot_bins = targets.select(*g, "_b").distinct()
-    in_bins = binned.join(hot_bins, g + ["_b"], "left_semi").groupBy(*g, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_vc"))
+    in_bins = pairs.join(targets.select(*g, "_b"), g + ["_b"], "left_semi")
     wv = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = in_bins.select(*g, "_b", "_v", F.sum("_vc").over(wv).alias("_upto"),
                             (F.sum("_vc").over(wv) - F.col("_vc")).alias("_below"))
     picked = targets.join(ranked, g + ["_b"]).where(
         (F.col("_below") < F.col("_in_bin")) & (F.col("_in_bin") <= F.col("_upto")))
-    wide = picked.groupBy(*g).pivot("_name", list(ps)).agg(F.first("_v"))
-    sizes = cum.groupBy(*g).agg(F.first("_n").alias("n"))
-    return sizes.join(wide, g, "left").select(*g, "n", *list(ps))
+    wide = picked.groupBy(*g, F.col("_n").alias("n")).pivot("_name", list(ps)).agg(F.first("_v"))
+    return wide.select(*g, "n", *list(ps))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commitlake.operators import activity, approx, files, graph, history, lag, ml, validate
 from commitlake.operators.clean import clean_commits as _clean_commits
 from commitlake.operators.clean import clean_records
+from commitlake.plans.commit_table import commit_table
 from commitlake.schemas import COORDINATES
 from commitlake.session import checkpoint_root
 from commitlake.sources import tables
@@ -32,11 +33,13 @@ def replay_archive_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per commit id across topics and archive, with sightings."""
-    return history.dedup_commits(*_inputs(spark, data_dir))
+    return _commits(spark, data_dir).select(
+        "id", "repo", "commit_author", "stats", "files", "copies", "first_seen", "last_seen")
 
 
 def _commits(spark, data_dir):
-    return history.dedup_commits(*_inputs(spark, data_dir))
+    """The shared de-duplicated commit table (built once per input state)."""
+    return commit_table(spark, data_dir)
 
 
 def _flat(spark, data_dir):
@@ -171,12 +174,12 @@ def approx_daily_distinct_files(spark, data_dir):
 
 def bot_commit_share(spark, data_dir):
     """Per (repo, month): share of commits whose author account is a bot."""
-    return activity.bot_commit_share(history.dedup_commits(*_inputs(spark, data_dir), extras=activity.AUTHOR_TYPE))
+    return activity.bot_commit_share(_commits(spark, data_dir))
 
 
 def commit_message_terms(spark, data_dir, k: int = 10):
     """Most frequent subject terms per repository."""
-    return activity.commit_message_terms(history.dedup_commits(*_inputs(spark, data_dir), extras=activity.MESSAGE), k)
+    return activity.commit_message_terms(_commits(spark, data_dir), k)
 
 
 def author_identity_merge(spark, data_dir):
@@ -188,11 +191,11 @@ def author_identity_merge(spark, data_dir):
 def file_rename_chains(spark, data_dir):
     """Current name of every renamed-away path, per repository."""
     checkpoint_root(spark)
-    return graph.file_rename_chains(history.dedup_commits(*_inputs(spark, data_dir), extras=graph.RENAMES))
+    return graph.file_rename_chains(_commits(spark, data_dir))
 
 
 def _profiles(spark, data_dir):
-    return ml.author_profiles(history.dedup_commits(*_inputs(spark, data_dir), extras=activity.AUTHOR_TYPE))
+    return ml.author_profiles(_commits(spark, data_dir))
 
 
 def author_clusters(spark, data_dir, k: int = 4):
@@ -202,8 +205,7 @@ def author_clusters(spark, data_dir, k: int = 4):
 
 def bot_author_classifier(spark, data_dir):
     """Bot scores per author from a commit classifier trained on the documents' author type."""
-    extras = {**activity.AUTHOR_TYPE, **activity.MESSAGE}
-    features = ml.commit_features(history.dedup_commits(*_inputs(spark, data_dir), extras=extras))
+    features = ml.commit_features(_commits(spark, data_dir))
     scored, _ = ml.bot_author_classifier(features)
     return scored
 
