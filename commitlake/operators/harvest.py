@@ -44,13 +44,14 @@ def commit_list_url(base, org, name):
 def latest_landings(responses: DataFrame) -> DataFrame:
     """The latest landing (greatest fetched_at) of each request_url.
 
-    Resolved once per job: the result is hash-partitioned on request_url,
-    so every later lookup joins against it without moving it again.
+    Resolved once per job and checkpointed, so the several lookups of a
+    harvest read it instead of aggregating the responses again.
     Columns: request_url, status, link, body, org (of the landing), page.
     """
     cols = ["status", "link", "body", "org", "page"]
     latest = responses.groupBy("request_url").agg(F.max_by(F.struct(*cols), "fetched_at").alias("l"))
-    return latest.select("request_url", *[F.col("l")[c].alias(c) for c in cols])
+    # materialised once: every step of a harvest looks URLs up in it
+    return cut_lineage(latest.select("request_url", *[F.col("l")[c].alias(c) for c in cols]))
 
 
 def _lookup(latest: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitlake.operators.lineage import cut_lineage
+
 BINS_PER_OCTAVE = 16
 
 
@@ -33,9 +35,10 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, ps:
     """One row per group: ``n`` and a column per entry of ``ps`` (name -> fraction)."""
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # one aggregation feeds every later step, so its shuffle is shared and the
-    # input is read once: distinct (value, count) pairs per group and bin
+    # one aggregation feeds every later step: distinct (value, count) pairs per
+    # group and bin, materialised once so the input is read once
     pairs = vals.withColumn("_b", _bin(F.col("_v"))).groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    pairs = cut_lineage(pairs)
     counts = pairs.groupBy(*g, "_b").agg(F.sum("_vc").alias("_c"))
     w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.select(*g, "_b", "_c", F.sum("_c").over(w).alias("_cum"),
