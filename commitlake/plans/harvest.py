@@ -52,3 +52,26 @@ def api_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_refetch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing history of every URL landed more than once."""
     return api.api_refetch_history(tables.api_responses(spark, data_dir))
+
+
+def harvest_topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target organisation: harvested commits already in the history, and new ones.
+
+    A harvest republishes every first-listed commit, ingested or not; this
+    report shows how much of a harvest the raw history (topics and archive)
+    already holds, by commit id, before publishing it again.
+    """
+    from pyspark.sql import functions as F
+
+    from commitlake.plans.commit_table import commit_table
+
+    docs = harvest.harvest_first_commits(*_inputs(spark, data_dir))
+    known = commit_table(spark, data_dir).select(F.col("id").alias("sha"), F.lit(True).alias("_known"))
+    joined = docs.join(known, "sha", "left")
+    return joined.groupBy("org").agg(
+        F.count(F.lit(1)).alias("harvested"),
+        F.count_distinct("sha").alias("distinct_commits"),
+        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("already_ingested"),
+        F.count_if(F.col("_known").isNull() & F.col("sha").isNotNull()).alias("new_commits"),
+        F.count_if(F.col("sha").isNull()).alias("without_sha"),
+    )

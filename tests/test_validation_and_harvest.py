@@ -48,3 +48,33 @@ def test_rejects(spark, data_dir):
 def test_refetch_history(spark, data_dir):
     got = {r.request_url: plain(r)[1:] for r in harvest.api_refetch_history(spark, data_dir).collect()}
     assert got == brute.refetch_history(data_dir)
+
+
+def test_harvest_topic_coverage(spark, data_dir):
+    known = set(brute.dedup_commits(data_dir))
+    per = {}
+    for (org, _, _), (_, _, sha, _) in brute.harvest_first_commits(data_dir).items():
+        a = per.setdefault(org, [0, set(), 0, 0, 0])
+        a[0] += 1
+        if sha is None:
+            a[4] += 1
+            continue
+        a[1].add(sha)
+        a[2 if sha in known else 3] += 1
+    want = {o: (a[0], len(a[1]), a[2], a[3], a[4]) for o, a in per.items()}
+    got = {r.org: tuple(r)[1:] for r in harvest.harvest_topic_coverage(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_data_quality_daily(spark, data_dir):
+    import datetime as dt
+
+    counts, totals = {}, {}
+    for (topic, _, _), r in brute.topic_records(data_dir).items():
+        day = r["timestamp"].astimezone(dt.timezone.utc).date()
+        codes = brute.problems(r["value"]) or ["ok"]
+        totals[(topic, day)] = totals.get((topic, day), 0) + 1
+        for c in codes:
+            counts[(topic, day, c)] = counts.get((topic, day, c), 0) + 1
+    got = {(r.topic, r.day, r.code): (r.records, r.share) for r in commits.data_quality_daily(spark, data_dir).collect()}
+    assert got == {k: (v, v / totals[k[:2]]) for k, v in counts.items()}
