@@ -34,7 +34,8 @@ def publish_raw_commits(spark: SparkSession, data_dir: str, topic_path: str | No
     new = publish.records_to_publish(spark, harvested, heads, RAW_TOPIC)
     path = topic_path or f"{run_folder(spark, 'publish_raw_commits')}/raw_topic"
     publish.append_to_folder_topic(new, path)
-    return FolderTopics([path]).read(spark)
+    return FolderTopics([path]).read(spark).select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
 def end_to_end_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
