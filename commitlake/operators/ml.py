@@ -52,10 +52,13 @@ def author_profiles(commits: DataFrame) -> DataFrame:
         F.stddev_pop("hour").alias("hour_spread"),
         F.count_distinct("day").alias("active_days"),
         F.count_distinct("repo").alias("repos"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("exts")))).alias("ext_variety"),
         F.avg(F.exists("exts", lambda e: e.isin("md", "rst", "txt")).cast("double")).alias("docs_share"),
         F.max(F.col("is_bot").cast("int")).alias("bot_label"),
     )
+    # distinct extensions per author from exploded rows (combined map-side), never a list per author
+    variety = c.select("author", F.explode("exts").alias("ext")).groupBy("author").agg(
+        F.count_distinct("ext").alias("ext_variety"))
+    agg = agg.join(variety, "author", "left")
     return agg.select(
         "author", "commits", "bot_label",
         F.log1p("commits").alias("log_commits"),
@@ -65,7 +68,7 @@ def author_profiles(commits: DataFrame) -> DataFrame:
         F.coalesce("hour_spread", F.lit(0.0)).alias("hour_spread"),
         (F.col("active_days") / F.col("commits")).alias("active_days_share"),
         F.col("repos").cast("double").alias("repos"),
-        F.col("ext_variety").cast("double").alias("ext_variety"),
+        F.coalesce(F.col("ext_variety"), F.lit(0)).cast("double").alias("ext_variety"),
         F.coalesce("docs_share", F.lit(0.0)).alias("docs_share"),
     )
 
