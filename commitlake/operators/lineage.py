@@ -1,14 +1,23 @@
-"""Cutting the lineage of iterative jobs."""
+"""Cutting the lineage of iterative and multi-branch jobs."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the session's checkpoint folder and restart lineage there.
 
-    Iterative jobs call this once per round: plans stay small, and a lost
-    executor recomputes one round rather than the whole iteration.
+    Later steps read the checkpoint instead of recomputing the plan:
+    iterative jobs keep plans small, multi-branch jobs compute a shared input
+    once, and a lost executor recomputes one step rather than the whole
+    chain.  The rows are persisted while the checkpoint is written, so the
+    plan is evaluated once rather than once for the count and again for the
+    files; the persisted copy is released afterwards.
     """
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -22,9 +22,10 @@ def _brute(rows):
     return out
 
 
-def _run(spark, rows):
+def _run(spark, rows, max_window_values=0):
     df = spark.createDataFrame(rows, "g string, v double")
-    return {r.g: (r.n,) + tuple(r[k] for k in PS) for r in exact_percentiles(df, ["g"], "v", PS).collect()}
+    out = exact_percentiles(df, ["g"], "v", PS, max_window_values=max_window_values)
+    return {r.g: (r.n,) + tuple(r[k] for k in PS) for r in out.collect()}
 
 
 def test_skewed_and_tied(spark):
@@ -33,6 +34,7 @@ def test_skewed_and_tied(spark):
     rows += [("neg", -rnd.random() * 1e6) for _ in range(300)] + [("one", 42.0)]
     rows += [("ties", 7.0) for _ in range(50)]
     assert _run(spark, rows) == _brute(rows)
+    assert _run(spark, rows, max_window_values=10**9) == _brute(rows)
 
 
 @settings(max_examples=6, deadline=None)
