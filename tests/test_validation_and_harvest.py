@@ -78,3 +78,23 @@ def test_data_quality_daily(spark, data_dir):
             counts[(topic, day, c)] = counts.get((topic, day, c), 0) + 1
     got = {(r.topic, r.day, r.code): (r.records, r.share) for r in commits.data_quality_daily(spark, data_dir).collect()}
     assert got == {k: (v, v / totals[k[:2]]) for k, v in counts.items()}
+
+
+def test_harvest_first_k(spark, data_dir):
+    latest = brute.latest_landings(data_dir)
+    want = {}
+    for org, base, page, pos, name in brute.listed(data_dir):
+        if name is None:
+            continue
+        lst = latest.get(f"{base}repos/{org}/{name}/commits")
+        arr = brute.json_array(lst["body"]) if lst is not None and lst["status"] == 200 else None
+        for rank, e in enumerate((arr or [])[:3]):
+            url = e.get("url") if isinstance(e, dict) else None
+            det = latest.get(url)
+            landed = det is not None and det["status"] == 200
+            doc = brute.load_object(det["body"]) if landed else None
+            sha = brute.as_str(doc.get("sha")) if doc else None
+            want[(org, page, pos, rank)] = (name, url, landed, sha, det["body"] if landed else None)
+    got = {(r.org, r.page, r.pos, r.rank): (r.repo, r.commit_url, r.landed, r.sha, r.body)
+           for r in harvest.harvest_first_k_commits(spark, data_dir).collect()}
+    assert got == want
