@@ -51,7 +51,7 @@ def api_refetch_history(responses: DataFrame) -> DataFrame:
         "latest_status", "first_fetched", "last_fetched")
 
 
-# Reference SQL (DuckDB) for api_status_summary, over a view named api_responses.
+# DuckDB SQL stating the expected result of api_status_summary, over a view named api_responses.
 API_STATUS_SUMMARY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM api_responses)
 SELECT org,
@@ -68,7 +68,7 @@ FROM r
 GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for api_refetch_history, over a view named api_responses.
+# DuckDB SQL stating the expected result of api_refetch_history, over a view named api_responses.
 API_REFETCH_HISTORY_SQL = """
 WITH l AS (
   SELECT request_url, fetched_at, count(*) AS n, any_value(status) AS status, any_value(org) AS org

@@ -123,7 +123,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-# Reference SQL (DuckDB) for the rolling archive report with N = 3, over views
+# DuckDB SQL stating the expected result of the rolling archive report with N = 3, over views
 # named commit_records and archive_records.
 ARCHIVE_ROLLING_FILES_SQL = """
 WITH fresh AS (

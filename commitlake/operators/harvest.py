@@ -287,7 +287,7 @@ def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("r.reason").alias("reason"), F.col("r.status").alias("status"))
 
 
-# Reference SQL (DuckDB) for harvest_listing_status, over views named
+# DuckDB SQL stating the expected result of harvest_listing_status, over views named
 # harvest_orgs and api_responses: a recursive walk along next links.
 HARVEST_LISTING_STATUS_SQL = r"""
 WITH RECURSIVE

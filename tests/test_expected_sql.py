@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with SQL statements of their expected result, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
