@@ -92,6 +92,7 @@ def test_parse_rules(spark):
 def test_clean_json_wire_format(spark):
     from commitlake.operators.clean import clean_text
 
+    # made-up commit documents: a full one, a non-JSON one, and an escaped letter
     docs = [
         '{"sha":"a","url":"https://h/repos/o/r/commits/a","commit":{"author":{"name":"Zoë","email":"Z@x",'
         '"date":"2022-11-01T10:00:00.123456Z"}},"stats":{"additions":1,"deletions":2,"total":3},'
@@ -111,6 +112,7 @@ def test_clean_json_wire_format(spark):
 
 
 def test_decode_replaces_invalid_utf8(spark):
+    # deliberately invalid UTF-8 bytes, made up for the test
     df = spark.createDataFrame([(b"ok \xff\xfe!",), (None,)], "v binary")
     got = df.select(C.decode_text("v"), C.is_utf8("v")).collect()
     assert got[0][0] == b"ok \xff\xfe!".decode("utf-8", "replace") and got[0][1] is False
