@@ -52,66 +52,82 @@ def commit_files_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commits_per_repo_day(spark, data_dir):
+    """Daily commits, line changes and distinct authors per repository."""
     return activity.commits_per_repo_day(_commits(spark, data_dir))
 
 
 def repo_activity_summary(spark, data_dir):
+    """One row per repository: commits, authors, change volume, files touched, active period, bot commits."""
     return activity.repo_activity_summary(_commits(spark, data_dir))
 
 
 def top_authors_per_repo(spark, data_dir, k: int = 5):
+    """The k most active authors of each repository by commits, then additions."""
     return activity.top_authors_per_repo(_commits(spark, data_dir), k)
 
 
 def author_activity(spark, data_dir):
+    """Per author: names used, commits, repositories, active days and active period."""
     return activity.author_activity(_commits(spark, data_dir))
 
 
 def commit_size_histogram(spark, data_dir):
+    """Commits and files per repository in fixed buckets of changed lines."""
     return activity.commit_size_histogram(_commits(spark, data_dir))
 
 
 def weekly_active_authors(spark, data_dir):
+    """Active and first-time authors per repository per ISO week."""
     return activity.weekly_active_authors(_commits(spark, data_dir))
 
 
 def new_authors_per_month(spark, data_dir):
+    """New against returning authors per repository per month."""
     return activity.new_authors_per_month(_commits(spark, data_dir))
 
 
 def author_hour_of_week(spark, data_dir):
+    """Commits, authors and bot commits per UTC weekday and hour."""
     return activity.author_hour_of_week(_commits(spark, data_dir))
 
 
 def large_commits(spark, data_dir, k: int = 10):
+    """The k largest commits of each repository by changed lines."""
     return activity.large_commits(_commits(spark, data_dir), k)
 
 
 def repo_churn_rolling_30d(spark, data_dir):
+    """Daily churn with 30-day rolling churn and commit counts per repository."""
     return activity.repo_churn_rolling_30d(_commits(spark, data_dir))
 
 
 def author_streaks(spark, data_dir):
+    """Each author's longest run of consecutive active days."""
     return activity.author_streaks(_commits(spark, data_dir))
 
 
 def commit_gap_per_repo(spark, data_dir):
+    """Median, mean and longest time between consecutive commits per repository."""
     return activity.commit_gap_per_repo(_commits(spark, data_dir))
 
 
 def file_hotspots(spark, data_dir, k: int = 20):
+    """The k most frequently changed files of each repository, with churn and authors."""
     return files.file_hotspots(_flat(spark, data_dir), k)
 
 
 def extension_churn(spark, data_dir):
+    """Change volume per file extension and month."""
     return files.extension_churn(_flat(spark, data_dir))
 
 
 def file_status_mix(spark, data_dir):
+    """File changes per repository and status, with shares."""
     return files.file_status_mix(_flat(spark, data_dir))
 
 
 def co_changed_file_pairs(spark, data_dir, min_together: int = 3):
+    """File pairs of a repository changed together in at least min_together commits."""
     return files.co_changed_file_pairs(_flat(spark, data_dir), min_together)
 
 
@@ -144,10 +160,12 @@ def quarantine_bad_records(spark, data_dir, clean_out: str | None = None, quaran
 
 
 def late_commits(spark, data_dir, days: int = 7):
+    """Records authored long before (or after) they reached the topic, per repository and month."""
     return lag.late_commits(_clean_commits_with_time(spark, data_dir), days)
 
 
 def ingestion_lag_by_day(spark, data_dir):
+    """Exact nearest-rank percentiles of authoring-to-publishing delay per topic and day."""
     return lag.ingestion_lag_by_day(_clean_commits_with_time(spark, data_dir))
 
 
@@ -158,18 +176,22 @@ def _clean_commits_with_time(spark, data_dir):
 
 
 def approx_distinct_authors_per_repo(spark, data_dir):
+    """Estimated distinct authors per repository and month (HyperLogLog)."""
     return approx.approx_distinct_authors_per_repo(_commits(spark, data_dir))
 
 
 def approx_change_quantiles_per_repo(spark, data_dir):
+    """Approximate median and 95th percentile of commit size per repository."""
     return approx.approx_change_quantiles_per_repo(_commits(spark, data_dir))
 
 
 def approx_top_files(spark, data_dir, k: int = 100):
+    """The k most changed repository/file paths across all repositories."""
     return approx.approx_top_files(_flat(spark, data_dir), k)
 
 
 def approx_daily_distinct_files(spark, data_dir):
+    """Estimated distinct file paths changed per day (HyperLogLog)."""
     return approx.approx_daily_distinct_files(_flat(spark, data_dir))
 
 
