@@ -93,3 +93,27 @@ def test_cyclic_next_links_stop(spark):
     ]
     rows = harvest.listing_status(*_frames(spark, loop)).collect()
     assert [(r.pages, r.repos, r.complete) for r in rows] == [(2, 2, False)]
+
+
+def _paged_landings(names, size):
+    """Made-up landings of one listing split into pages of ``size``, with commit lists and details."""
+    pages = [names[i:i + size] for i in range(0, len(names), size)] or [[]]
+    out = []
+    for n, chunk in enumerate(pages, start=1):
+        link = f'<{_listing(n + 1)}>; rel="next"' if n < len(pages) else None
+        body = "[" + ",".join('{"name":"%s"}' % x for x in chunk) + "]"
+        out.append(_resp(_listing(n), body=body, page=n, link=link))
+    for x in names:
+        out.append(_resp(B + f"repos/acme/{x}/commits", body=f'[{{"url":"{B}repos/acme/{x}/commits/{x}1"}}]'))
+        out.append(_resp(B + f"repos/acme/{x}/commits/{x}1", body=f'{{"sha":"{x}1"}}'))
+    return out
+
+
+def test_page_size_does_not_change_the_harvest(spark):
+    names = [f"r{i:02d}" for i in range(11)]
+    results = []
+    for size in (1, 3, 4, 100):
+        rows = harvest.harvest_first_commits(*_frames(spark, _paged_landings(names, size))).collect()
+        results.append(sorted((r.repo, r.sha) for r in rows))
+        assert len({(r.page, r.pos) for r in rows}) == len(names)
+    assert all(r == results[0] for r in results) and len(results[0]) == len(names)
