@@ -49,14 +49,22 @@ def repo_name(url) -> Column:
     return F.try_element_at(parts, (marker + 2).cast("int"))
 
 
+def is_json_object(text) -> Column:
+    """True when the text is one complete JSON object (false for truncated text)."""
+    return F.json_object_keys(_col(text)).isNotNull()
+
+
 def parse_commit(text, schema=RAW_COMMIT) -> Column:
     """Parse a commit document with a fixed schema, permissively.
 
     Keys are case-sensitive, the last of repeated keys wins, undeclared fields
     are ignored and a field of the wrong type becomes null without nulling
-    its siblings.  Text that is not a JSON object gives all-null fields.
+    its siblings.  Text that is not one complete JSON object gives null:
+    the completeness check keeps a truncated document from yielding the
+    fields read before the cut, whatever the schema reads.
     """
-    return F.from_json(_col(text), schema)
+    t = _col(text)
+    return F.when(is_json_object(t), F.from_json(t, schema))
 
 
 # An ISO-8601 instant: date, time, optional fraction, and Z or a +hh:mm offset.

@@ -21,10 +21,11 @@ def with_text(records: DataFrame, keep=COORDINATES) -> DataFrame:
 def clean_text(df: DataFrame, text_col: str = "text", keep=COORDINATES) -> DataFrame:
     """Parse a text column as a raw commit and project the clean columns.
 
-    The parse is materialised once in its own projection, so each clean
-    column reads the parsed struct instead of repeating the parse.
+    The parse is produced by a generator (``inline`` of a one-element
+    array): filters written later on clean columns cannot be pushed below
+    it, so they read the parsed struct instead of copying the parse.
     """
-    parsed = df.select(*keep, parse_commit(text_col, RAW_COMMIT).alias("doc"))
+    parsed = df.select(*keep, F.inline(F.array(F.struct(parse_commit(text_col, RAW_COMMIT).alias("doc")))))
     return parsed.select(*keep, *clean_columns("doc"))
 
 

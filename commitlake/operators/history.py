@@ -58,8 +58,13 @@ def _merge_types(a, b):
 
 
 def parse_history(history: DataFrame, schema=RAW_COMMIT) -> DataFrame:
-    """Parse each history row's text once; keeps coordinates and timestamp."""
-    return history.select(*COORDINATES, "timestamp", parse_commit("text", schema).alias("doc"))
+    """Parse each history row's text once; keeps coordinates and timestamp.
+
+    The parse sits in a generator, so later filters are not pushed below it
+    (which would copy the parse into each filter).
+    """
+    doc = F.inline(F.array(F.struct(parse_commit("text", schema).alias("doc"))))
+    return history.select(*COORDINATES, "timestamp", doc)
 
 
 def history_clean(commit_records: DataFrame, archive_records: DataFrame) -> DataFrame:

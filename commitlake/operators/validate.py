@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import clean_columns, decode_text, instant, is_utf8, parse_commit, repo_name
+from commitlake.functions.columns import clean_columns, decode_text, instant, is_utf8, repo_name
 from commitlake.schemas import COORDINATES, RAW_COMMIT
 
 PROBLEM_CODES = [
@@ -45,12 +45,15 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
     """
     text = records.select(*COORDINATES, *keep, F.col("value").isNull().alias("is_null"),
                           is_utf8("value").alias("utf8"), decode_text("value").alias("raw_value"))
-    parsed = text.select(
-        "*",
-        F.json_object_keys("raw_value").alias("keys"),
-        parse_commit("raw_value", RAW_COMMIT).alias("doc"),
-        F.from_json("raw_value", _RAW_TEXT_SCHEMA).alias("raw"),
+    # the parses sit in a generator so that filters on the checks are not
+    # pushed below it, which would copy every parse into the filter
+    keyed = text.select("*", F.inline(F.array(F.struct(F.json_object_keys("raw_value").alias("keys")))))
+    complete = F.col("keys").isNotNull()
+    parses = F.struct(
+        F.when(complete, F.from_json("raw_value", RAW_COMMIT)).alias("doc"),
+        F.when(complete, F.from_json("raw_value", _RAW_TEXT_SCHEMA)).alias("raw"),
     )
+    parsed = keyed.select("*", F.inline(F.array(parses)))
     doc, raw = F.col("doc"), F.col("raw")
     is_object = F.col("keys").isNotNull()
     error_body = is_object & F.array_contains("keys", "message") & raw["sha"].isNull()

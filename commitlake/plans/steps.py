@@ -46,7 +46,7 @@ def parsed_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_of_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """(sha, url, repo) of each distinct record: the repository name derived from the URL."""
     r = tables.commit_records(spark, data_dir)
-    doc = r.select(*COORDINATES, F.from_json(decode_text("value"), "sha string, url string").alias("d"))
+    doc = r.select(*COORDINATES, parse_commit(decode_text("value"), "sha string, url string").alias("d"))
     return doc.select(*COORDINATES, "d.sha", "d.url", repo_name("d.url").alias("repo")).distinct()
 
 

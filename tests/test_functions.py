@@ -74,6 +74,9 @@ def test_parse_rules(spark):
     assert _clean_one(spark, '{"SHA":"a"}')["id"] is None
     assert _clean_one(spark, '[{"sha":"a"}]')["id"] is None
     assert _clean_one(spark, '{"sha":"a","sha":"b"}')["id"] == "b"
+    # made-up document cut off inside a field the schema reads: no partial result
+    cut = _clean_one(spark, '{"sha":"a","url":"https://h/repos/o/r/c/a","commit":{"author":{"name":"x","email"')
+    assert (cut["id"], cut["repo"], cut["commit_author"]) == (None, None, None)
     r = _clean_one(spark, '{"sha":"x","stats":{"additions":"3","deletions":2,"total":3000000000}}')
     assert (r["id"], tuple(r["stats"])) == ("x", (None, 2, None))
     r = _clean_one(spark, '{"sha":"x","files":{"a":1}}')
