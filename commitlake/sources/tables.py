@@ -30,28 +30,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields far fewer tasks than there are cores.
+# Tables at most this large may be spread before parsing; the spread then moves
+# at most this many bytes, whatever the cluster size.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
 
-    Raw documents feed a CPU-heavy JSON parse.  A small table stored as one
-    Parquet row group scans as a single task and would parse on one core;
-    such a scan is spread round-robin first.  A large table already scans in
-    many splits and is left untouched, so this never adds a shuffle at scale.
+
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Spread a small table's scan over the cores before the JSON parse.
+
+    Raw documents feed a CPU-heavy parse.  A small table stored as one
+    Parquet row group scans as a single task and would parse on one core.
+    When the scan yields far fewer tasks than there are cores and the table
+    holds at most ``SPREAD_MAX_BYTES``, its rows are spread round-robin
+    first; larger tables are left untouched, so the spread never moves more
+    than that bound.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if df.rdd.getNumPartitions() * 2 <= cores and table_bytes(spark, path) <= SPREAD_MAX_BYTES:
         return df.repartition(cores)
     return df
 
 
 def commit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic records: key, value (bytes), topic, partition, offset, timestamp, timestampType."""
-    return spread_small_scan(spark, read_table(spark, data_dir, COMMIT_RECORDS))
+    path = table_path(data_dir, COMMIT_RECORDS)
+    return spread_small_scan(spark, spark.read.parquet(path), path)
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw archive rows: topic, partition, offset, key and value as text."""
-    return spread_small_scan(spark, read_table(spark, data_dir, ARCHIVE_RECORDS))
+    path = table_path(data_dir, ARCHIVE_RECORDS)
+    return spread_small_scan(spark, spark.read.parquet(path), path)
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
