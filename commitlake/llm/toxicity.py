@@ -17,7 +17,7 @@ from commitlake.sources.tables import read_table
 CHAIN = 64  # tokens per sequence; a text is cut into as many as it takes
 PREFIX = 5
 TRIMMED = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”„…"
-SAMPLE = 20_000  # most labelled documents that a model learns from
+SAMPLE = 8_000  # most labelled documents that a model learns from
 TAGS = 2  # clean, toxic
 
 
