@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from commitlake.llm.texts import documents, stored
 
-GROUP_ROWS = 20_000  # documents rounded together
+GROUP_ROWS = 2_000  # documents rounded together
 FAN_IN = 64  # groups whose leftovers are combined at a time
 MOST_COPIES = 2
 
