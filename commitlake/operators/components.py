@@ -7,7 +7,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.operators.lineage import cut_lineage
+from commitlake.operators.lineage import stored
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -24,23 +24,23 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     picks = random.Random(17)
     e = edges.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a <> b")
-    e = cut_lineage(e.union(e.select("b", "a")).distinct())
+    e = stored(e.union(e.select("b", "a")).distinct(), "components")
     joined = []
-    while e.limit(1).count():
+    while not e.isEmpty():
         mask = F.lit(picks.getrandbits(63))
         first = e.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(mask)).alias("m"))
-        to = cut_lineage(first.select(F.col("a").alias("node"), F.least(
-            "m", F.col("a").bitwiseXOR(mask)).bitwiseXOR(mask).alias("root")))
+        to = stored(first.select(F.col("a").alias("node"), F.least(
+            "m", F.col("a").bitwiseXOR(mask)).bitwiseXOR(mask).alias("root")), "components")
         joined.append(to)
         e = e.join(to.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
         e = e.join(to.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
-        e = cut_lineage(e.where("ra <> rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct())
+        e = stored(e.where("ra <> rb").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct(), "components")
     if not joined:
         return e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = joined.pop()
     while joined:
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
         roots = joined.pop().join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-    roots = cut_lineage(roots)
+    roots = stored(roots, "components")
     least = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(least, "root").select("node", "component")
