@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from commitlake.sources.tables import read_table
 
 QUERY_BLOCK, VECTOR_BLOCK = 4096, 16384
-TOGETHER = 64  # queries whose dense score arrays are held at once
+TOGETHER = 8  # queries whose dense score arrays are filled together, so that they stay in the cache
 
 
 def postings(vectors: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -36,18 +36,23 @@ def best_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Da
     queries, vectors = queries.sort_values("id"), vectors.sort_values("id")
     ids, n = vectors["id"].to_numpy(np.int64), len(vectors)
     index = postings(vectors["v"].to_list())
+    largest = [max((float(np.abs(v).max()) * math.sqrt(len(v)) for v in side["v"] if len(v)), default=0.0) for side in (queries, vectors)]
+    kind = np.int32 if largest[0] * largest[1] < 2**31 else np.int64
+    index = {term: (at, w.astype(kind)) for term, (at, w) in index.items()}
     out = []
     for start in range(0, len(queries), TOGETHER):
         some = queries.iloc[start:start + TOGETHER]
         own = some["id"].to_numpy(np.int64)
-        scores = np.zeros((len(some), n), np.int64)
+        scores, product = np.zeros((len(some), n), kind), np.empty((len(some), n), kind)
         for term, (rows, weights) in postings(some["v"].to_list()).items():
             if term in index:
                 at, w = index[term]
-                if len(at) == n:
-                    scores[rows] += weights[:, None] * w
+                if len(at) == n:  # every vector has the term: no scatter needed
+                    each = np.zeros((len(some), 1), kind)
+                    each[rows, 0] = weights
+                    scores += np.multiply(each, w, out=product)
                 else:
-                    scores[np.ix_(rows, at)] += weights[:, None] * w
+                    scores[np.ix_(rows, at)] += weights[:, None].astype(kind) * w
         others = ids[None, :] != own[:, None]
         for q in range(len(some)):
             kept = np.flatnonzero(others[q])
