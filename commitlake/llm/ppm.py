@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm.texts import as_array, documents, held_out, slices, stored, sums, words
+from commitlake.llm.texts import as_array, documents, held_out, slices, sums, words
+from commitlake.operators.lineage import stored
 
 ORDER = 5  # bytes of context
 RARE = 2**-23  # share of the training bytes (or words) below which a count stays out of workers' memory
@@ -163,7 +164,14 @@ def trie_of(counts: DataFrame) -> Trie:
     levels = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("depth")
     cut = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)")
     kept = grams_.select("gram", "n", levels).groupBy("depth", cut.alias("gram")).agg(F.sum("n").alias("n"))
-    return build_trie(kept.where(F.col("n") >= least).toPandas())
+
+    def build(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trie = build_trie(pd.concat([pd.DataFrame({"depth": [], "gram": [], "n": []}, dtype="int64"), *parts]))
+        yield pd.DataFrame({"keys": [trie.keys.tobytes()], "values": [trie.values.tobytes()]})
+
+    # one task builds the bounded table, so the driver only passes it on
+    table = kept.where(F.col("n") >= least).repartition(1).mapInPandas(build, "keys binary, values binary").first()
+    return Trie(np.frombuffer(table["keys"], np.int64), np.frombuffer(table["values"], np.float32))
 
 
 def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
