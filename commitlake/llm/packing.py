@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from commitlake.llm.texts import as_array, documents, slices, stored, sums, words
+from commitlake.llm.texts import as_array, documents, slices, sums, words
+from commitlake.operators.lineage import stored
 
 LENGTH = 4096
 END_ID = 1

@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.session import run_folder
 from commitlake.sources.tables import read_table
 
 SLICE_BYTES = 4_000_000
@@ -21,18 +20,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps read the files instead of computing the rows again, and
-    survive the loss of any executor.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, job)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that no model learns from (null ids do not)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
