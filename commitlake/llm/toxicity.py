@@ -12,20 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake.llm.texts import as_array, documents, held_out, slices, sums, words
+from commitlake.operators.lineage import stored
 from commitlake.sources.tables import read_table
 
 CHAIN = 64  # tokens per sequence; a text is cut into as many as it takes
-PREFIX = 5
+PREFIXES = 4, 5, 6  # letters of a word's beginning
 TRIMMED = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”„…"
 SAMPLE = 8_000  # most labelled documents that a model learns from
+MARKED = 0.03  # least share of the toxic documents that a marking feature needs
 TAGS = 2  # clean, toxic
 
 
 def features(distinct: pa.Array) -> list[pa.Array]:
-    """Of each distinct token: the word without case and outer punctuation, and its beginning (marked ``^``)."""
+    """Of each distinct token: the word without case and outer punctuation, and its beginnings (marked ``^``)."""
     word = pc.utf8_trim(pc.utf8_lower(distinct.cast(pa.string())), characters=TRIMMED)
-    start = pc.binary_join_element_wise(pa.scalar("^"), pc.utf8_slice_codeunits(word, 0, PREFIX), pa.scalar(""))
-    return [word, start]
+    return [word, *(pc.binary_join_element_wise("^", pc.utf8_slice_codeunits(word, 0, n), "") for n in PREFIXES)]
 
 
 @dataclass
@@ -102,8 +103,9 @@ def fit(tokens: np.ndarray, index: list[np.ndarray], names: list[str], tags: np.
 def toxic_features(labelled: DataFrame) -> tuple[set[str], list[str]]:
     """Features that mark toxic documents, and all features of the sample that more than one document has.
 
-    A feature marks them if no clean document has it and chance would not
-    explain its toxic ones: their likelihood, times the number of features, is
+    A feature marks them if no clean document has it, at least ``MARKED`` of
+    the toxic ones do (near copies alone could share a rarer one), and chance
+    would not explain them: their likelihood, times the number of features, is
     below one in twenty.
     """
 
@@ -112,14 +114,15 @@ def toxic_features(labelled: DataFrame) -> tuple[set[str], list[str]]:
         return pa.array([pc.unique(pa.concat_arrays([f.cast(pa.string()) for f in features(pc.unique(pc.list_flatten(
             pc.ascii_split_whitespace(texts.slice(i, 1)))))])).to_pylist() for i in range(len(texts))], pa.list_(pa.string()))
 
-    share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    if not 0 < share < 1:
+    n, n_toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < n_toxic < n:
         return set(), []
     counts = (labelled.select("toxic", F.explode(of("text")).alias("name")).groupBy("name")
               .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     found = counts.toPandas()
     found = found[~found["name"].isin(["", "^"])]
-    marks = found[(found["toxic"] == found["n"]) & (found["n"] * np.log(share) + np.log(len(found)) < np.log(0.05))]
+    by_chance = found["n"] * np.log(n_toxic / n) + np.log(len(found)) >= np.log(0.05)
+    marks = found[(found["toxic"] == found["n"]) & (found["n"] >= MARKED * n_toxic) & ~by_chance]
     return set(marks["name"]), found["name"].to_list()
 
 
@@ -192,12 +195,15 @@ def toxicity(text: Column, model: ChainModel, spark: SparkSession) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """(text, toxic) of about ``most`` labelled documents outside the held-out third, drawn by a hash of the id."""
+    """(text, toxic) of about ``most`` labelled documents outside the held-out third, drawn by a hash of the id.
+
+    Equal texts count once, as toxic if one of them is.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id", 3, 1)).select("doc_id", "toxic")
     share = min(1.0, most / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return sample.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    return stored(sample.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity")
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
