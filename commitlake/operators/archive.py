@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import decode_text
-from commitlake.schemas import COORDINATES
+from commitlake.schemas import ARCHIVE_RECORD, COORDINATES
 
 RAW_TOPIC = "forge.commits.raw"
 
@@ -49,7 +49,7 @@ def write_archive(rows: DataFrame, path: str, max_records_per_file: int | None =
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COORDINATES, "key", "value")
+    return spark.read.schema(ARCHIVE_RECORD).parquet(path).select(*COORDINATES, "key", "value")
 
 
 def rank_offsets(df: DataFrame, block: int = RANK_BLOCK) -> DataFrame:

@@ -67,5 +67,5 @@ def require_repo(clean: DataFrame) -> DataFrame:
     """
     where = F.format_string("record %s/%s/%s has no repository in its url",
                             F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    checked = F.when(F.col("repo").isNull(), F.raise_error(where).cast("string")).otherwise(F.col("repo"))
-    return clean.withColumn("repo", checked)
+    # a filter runs whatever columns the job reads
+    return clean.where(F.when(F.col("repo").isNull(), F.raise_error(where).cast("boolean")).otherwise(F.lit(True)))

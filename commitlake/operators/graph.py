@@ -14,37 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import email_key
+from commitlake.operators.components import connected_components
 from commitlake.operators.lineage import cut_lineage
 
 
-def author_identity_merge(commits: DataFrame, max_rounds: int = 100) -> DataFrame:
+def author_identity_merge(commits: DataFrame) -> DataFrame:
     """Email keys merged into persons when used with the same name, transitively.
 
-    Connected components of the bipartite email-name graph by min-label
-    propagation: every round, a name takes the least label of its emails and
-    an email the least label of its names.  Rounds needed grow with the
-    component diameter, not with the data size.
+    Connected components of the graph that links every email with its names;
+    a person is called by the least email.
     """
     c = commits.where(F.col("commit_author.email").isNotNull()).select(
         email_key("commit_author.email").alias("email"), F.trim("commit_author.name").alias("name"))
     valid_name = F.col("name").isNotNull() & (F.col("name") != "") & ~F.col("name").endswith("[bot]")
     edges = cut_lineage(c.where(valid_name).distinct())
-    emails = c.select("email").distinct()
-    labels = cut_lineage(emails.select("email", F.col("email").alias("label")))
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, "email").groupBy("name").agg(F.min("label").alias("label"))
-        from_names = edges.join(name_label, "name").groupBy("email").agg(F.min("label").alias("nl"))
-        new = labels.join(from_names, "email", "left").select(
-            "email", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved"))
-        new = cut_lineage(new)
-        moved = new.where(F.col("moved")).limit(1).count()
-        labels = new.select("email", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    node = F.xxhash64(F.lit("email"), "email")
+    groups = connected_components(edges.select(node.alias("a"), F.xxhash64(F.lit("name"), "name").alias("b")))
+    labels = c.select("email").distinct().withColumn("node", node).join(groups, "node", "left").select(
+        "email", F.coalesce("component", "node").alias("component"))
+    persons = labels.groupBy("component").agg(F.min("email").alias("person"), F.count(F.lit(1)).alias("component_size"))
     names = edges.groupBy("email").agg(F.array_sort(F.collect_set("name")).alias("names"))
-    out = labels.join(sizes, "label").join(names, "email", "left")
-    return out.select("email", F.col("label").alias("person"), "component_size",
+    out = labels.join(persons, "component").join(names, "email", "left")
+    return out.select("email", "person", "component_size",
                       F.coalesce("names", F.array().cast("array<string>")).alias("names"))
 
 

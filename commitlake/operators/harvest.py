@@ -73,45 +73,43 @@ def target_listing_landings(harvest_orgs: DataFrame, latest: DataFrame) -> DataF
     return per_target.select("org", "base_url", "request_url", "status", "link", "body")
 
 
-def walk_listings(harvest_orgs: DataFrame, landings: DataFrame) -> DataFrame:
+def walk_listings(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
     """Pages kept by following next links from page 1, per target.
 
     Columns: org, base_url, request_url, page (1-based), final (last kept
     page), complete (the last kept page has no next link).  A target whose
     page 1 is missing or failed gets no row.
 
-    The walk is pointer doubling over the listing landings: ``jump`` maps a
+    A next link may lead to any landed URL, whatever its form.  The walk is
+    pointer doubling over URLs and links, without bodies: ``jump`` maps a
     page to the page 2^k links ahead (null when the walk ends sooner), and
     the set reached from page 1 doubles each round, so a listing of P pages
     takes log2(P) rounds of small joins.  A next link pointing back to a
     reached page ends the walk, as a repeat.
     """
     key = ["org", "base_url"]
-    ok = landings.where(F.col("status") == 200).select(
-        *key, F.col("request_url").alias("node"), next_page_url("link").alias("next"))
-    landed = ok.select(*key, F.col("node").alias("next"), F.lit(True).alias("_ok"))
-    jump = ok.join(landed, key + ["next"], "left").select(
-        *key, "node", F.when(F.col("_ok"), F.col("next")).alias("jump"))
+    ok = latest.where(F.col("status") == 200).select(
+        F.col("request_url").alias("node"), next_page_url("link").alias("next"))
+    landed = ok.select(F.col("node").alias("next"), F.lit(True).alias("_ok"))
+    jump = ok.where(F.col("next").isNotNull()).join(landed, "next").select("node", F.col("next").alias("jump"))
     firsts = targets(harvest_orgs).select(*key, first_page_url(F.col("base_url"), F.col("org")).alias("node"))
-    reached = firsts.join(ok.select(*key, "node"), key + ["node"], "left_semi").withColumn("d", F.lit(0))
-    # rounds are bounded by the landed listing URLs per target; counting them
-    # needs only the URLs, so this small job never touches response bodies
-    longest = landings.select(*key, "request_url").groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(longest + 1)))
+    reached = firsts.join(ok.select("node"), "node", "left_semi").withColumn("d", F.lit(0))
+    # no walk is longer than the number of links
+    rounds = max(1, math.ceil(math.log2(jump.count() + 1)))
     for k in range(rounds):
-        step = reached.join(jump, key + ["node"]).where(F.col("jump").isNotNull()).select(
+        step = reached.join(jump, "node").select(
             *key, F.col("jump").alias("node"), (F.col("d") + F.lit(1 << k)).alias("d"))
         reached = reached.unionByName(step).groupBy(*key, "node").agg(F.min("d").alias("d"))
         if k % 4 == 3:
             reached = cut_lineage(reached)
         if k + 1 < rounds:
-            twice = jump.select(*key, F.col("node").alias("jump"), F.col("jump").alias("_j2"))
-            jump = jump.join(twice, key + ["jump"], "left").select(*key, "node", F.col("_j2").alias("jump"))
+            twice = jump.select(F.col("node").alias("jump"), F.col("jump").alias("_j2"))
+            jump = jump.join(twice, "jump").select("node", F.col("_j2").alias("jump"))
             # the jump table's plan doubles each round: cut it every other round
             if k % 2 == 1:
                 jump = cut_lineage(jump)
     last = Window.partitionBy(*key)
-    out = reached.join(ok, key + ["node"]).select(
+    out = reached.join(ok, "node").select(
         *key, F.col("node").alias("request_url"), (F.col("d") + 1).cast("int").alias("page"),
         (F.col("d") == F.max("d").over(last)).alias("final"), "next")
     complete = F.max(F.when(F.col("final"), F.col("next").isNull())).over(last)
@@ -120,10 +118,7 @@ def walk_listings(harvest_orgs: DataFrame, landings: DataFrame) -> DataFrame:
 
 def kept_listing_pages(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
     """Kept listing pages with their landing: walk columns plus status, link, body."""
-    landings = target_listing_landings(harvest_orgs, latest)
-    walked = walk_listings(harvest_orgs, landings)
-    return walked.join(landings.select("org", "base_url", "request_url", "status", "link", "body"),
-                       ["org", "base_url", "request_url"])
+    return walk_listings(harvest_orgs, latest).join(_lookup(latest), "request_url")
 
 
 # Fields read from each repository object of a listing page.
@@ -155,12 +150,13 @@ def org_repositories(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def listing_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    landings = target_listing_landings(harvest_orgs, latest_landings(responses))
-    walked = walk_listings(harvest_orgs, landings)
-    kept = walked.join(landings.select("org", "base_url", "request_url", "body"), ["org", "base_url", "request_url"])
+    latest = latest_landings(responses)
+    landings = target_listing_landings(harvest_orgs, latest)
+    walked = walk_listings(harvest_orgs, latest)
+    kept = walked.join(_lookup(latest).select("request_url", "body"), "request_url")
     repos = listed_repositories(kept)
     per_repo = repos.groupBy("org", "base_url").agg(
-        F.count(F.lit(1)).alias("repos"), F.count_distinct("name").alias("distinct_repos"))
+        F.count("name").alias("repos"), F.count_distinct("name").alias("distinct_repos"))
     per_page = walked.groupBy("org", "base_url").agg(
         F.count(F.lit(1)).cast("int").alias("pages"), F.max("complete").alias("complete"))
     stale = landings.join(walked.select("org", "base_url", "request_url"), ["org", "base_url", "request_url"],

@@ -20,6 +20,14 @@ def clean_commits_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_repo(clean_commits(tables.commit_records(spark, data_dir)))
 
 
+def with_published(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Coordinates of the topic's records and of those that earlier runs appended under ``path``."""
+    known = records.select("topic", "partition", "offset")
+    if not tables.table_bytes(spark, path):
+        return known
+    return known.union(spark.read.parquet(path).select("topic", "partition", "offset"))
+
+
 def publish_raw_commits(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
     """Append every harvested commit document to the raw topic as a keyless record.
 
@@ -30,9 +38,9 @@ def publish_raw_commits(spark: SparkSession, data_dir: str, topic_path: str | No
     records = tables.commit_records(spark, data_dir)
     harvested = harvest.harvest_first_commits(tables.harvest_orgs(spark, data_dir),
                                               tables.api_responses(spark, data_dir))
-    heads = publish.partition_heads(records, RAW_TOPIC)
-    new = publish.records_to_publish(spark, harvested, heads, RAW_TOPIC)
     path = topic_path or f"{run_folder(spark, 'publish_raw_commits')}/raw_topic"
+    heads = publish.partition_heads(with_published(spark, records, path), RAW_TOPIC)
+    new = publish.records_to_publish(spark, harvested, heads, RAW_TOPIC)
     publish.append_to_folder_topic(new, path)
     return FolderTopics([path]).read(spark).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
@@ -51,7 +59,7 @@ def end_to_end_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     archived = tables.archive_records(spark, data_dir)
     harvested = harvest.harvest_first_commits(tables.harvest_orgs(spark, data_dir),
                                               tables.api_responses(spark, data_dir))
-    heads = publish.partition_heads(records, RAW_TOPIC)
+    heads = publish.partition_heads(with_published(spark, records, run.sink("raw_new")), RAW_TOPIC)
     new = publish.records_to_publish(spark, harvested.withColumnRenamed("repo", "name"), heads, RAW_TOPIC,
                                      order_cols=("org", "page", "pos", "name"))
     # the published rows keep their harvest position next to the topic columns

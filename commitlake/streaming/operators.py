@@ -85,15 +85,14 @@ def new_repo_alerts(records: DataFrame) -> DataFrame:
 def author_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Activity sessions per author: commits at most ``gap_seconds`` apart.
 
-    A session window closes when no commit follows within its gap; the gap is
-    widened by one microsecond so that commits exactly ``gap_seconds`` apart
-    share a session.
+    A session window closes when no commit follows within its gap; commits
+    exactly ``gap_seconds`` apart share a session.
     """
     commits = first_per_id(records).where(
         F.col("commit_author.email").isNotNull() & F.col("commit_author.date").isNotNull())
     c = commits.select(email_key("commit_author.email").alias("author"), "id", "repo",
                        F.col("commit_author.date").alias("date"))
-    gap = f"{gap_seconds} seconds 1 microsecond"
+    gap = f"{gap_seconds} seconds"
     s = c.groupBy("author", F.session_window("date", gap).alias("s")).agg(
         F.min("date").alias("session_start"), F.max("date").alias("session_end"),
         F.count(F.lit(1)).alias("commits"), F.collect_set("repo").alias("_repos"))
