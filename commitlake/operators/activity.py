@@ -79,7 +79,7 @@ def top_authors_per_repo(commits: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_k_per_group(
         per_author, ["repo"],
         [F.col("commits").desc(), F.col("additions").desc(), F.col("author").asc()],
-        k, salt_cols=["author"],
+        k,
     )
     return ranked.select("repo", F.col("rank").cast("int"), "author", "name", "commits", "additions")
 
@@ -158,7 +158,7 @@ def large_commits(commits: DataFrame, k: int = 10) -> DataFrame:
         F.col("commit_author.date").alias("author_date"),
     )
     ranked = top_k_per_group(
-        c, ["repo"], [F.col("size").desc(), F.col("n_files").desc(), F.col("id").asc()], k, salt_cols=["id"])
+        c, ["repo"], [F.col("size").desc(), F.col("n_files").desc(), F.col("id").asc()], k)
     return ranked.select("repo", F.col("rank").cast("int"), "id", "size", "n_files", "author", "author_date")
 
 
@@ -257,6 +257,5 @@ def commit_message_terms(commits: DataFrame, k: int = 10, min_length: int = 3) -
         F.char_length("term") >= min_length)
     per_term = terms.groupBy("repo", "term").agg(
         F.count_distinct("id").alias("commits"), F.count(F.lit(1)).alias("occurrences"))
-    ranked = top_k_per_group(per_term, ["repo"], [F.col("commits").desc(), F.col("term").asc()], k,
-                             salt_cols=["term"])
+    ranked = top_k_per_group(per_term, ["repo"], [F.col("commits").desc(), F.col("term").asc()], k)
     return ranked.select("repo", F.col("rank").cast("int"), "term", "commits", "occurrences")

@@ -47,7 +47,7 @@ def file_hotspots(flat: DataFrame, k: int = 20) -> DataFrame:
     )
     ranked = top_k_per_group(
         per_file, ["repo"],
-        [F.col("commits").desc(), F.col("churn").desc(), F.col("filename").asc()], k, salt_cols=["filename"])
+        [F.col("commits").desc(), F.col("churn").desc(), F.col("filename").asc()], k)
     return ranked.select("repo", F.col("rank").cast("int"), "filename", "commits", "churn", "authors", "last_changed")
 
 

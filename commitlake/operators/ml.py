@@ -160,19 +160,20 @@ def bot_author_classifier(features: DataFrame, test_fraction: float = 0.3, seed:
     return authors.withColumn("predicted_bot", F.col("bot_score") > 0.5), auc
 
 
-def repo_activity_forecast(commits: DataFrame, horizon: int = 4, history_weeks: int = 26) -> DataFrame:
+def repo_activity_forecast(commits: DataFrame, horizon: int = 4) -> DataFrame:
     """Weekly commit counts per repository forecast ``horizon`` weeks ahead.
 
-    Each repository's last ``history_weeks`` weeks (zero-filled) are fitted
-    with an ordinary least-squares line, computed from grouped sums; the
-    forecast is the line extended, floored at zero.
+    All repositories are forecast for the same weeks, those after the newest
+    week that has a commit.  Each one's whole history up to then, silent weeks
+    as zero, is fitted with an ordinary least-squares line, computed from
+    grouped sums; the forecast is the line extended, floored at zero.
     """
     c = commits.where(F.col("repo").isNotNull() & F.col("commit_author.date").isNotNull()).select(
         "repo", "id", week_start(utc_date("commit_author.date")).alias("week"))
     weekly = c.groupBy("repo", "week").agg(F.count("id").alias("n"))
-    last = weekly.groupBy("repo").agg(F.max("week").alias("last_week"), F.min("week").alias("first_week"))
-    start = F.greatest("first_week", F.date_sub("last_week", 7 * (history_weeks - 1)))
-    grid = last.select("repo", "last_week", F.explode(F.sequence(start, F.col("last_week"), F.expr("INTERVAL 7 DAYS")))
+    newest = F.lit(weekly.agg(F.max("week")).first()[0]).cast("date")
+    span = weekly.groupBy("repo").agg(F.min("week").alias("first_week")).withColumn("last_week", newest)
+    grid = span.select("repo", "last_week", F.explode(F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS")))
                        .alias("week"))
     series = grid.join(weekly, ["repo", "week"], "left").select(
         "repo", "last_week", "week", F.coalesce("n", F.lit(0)).cast("double").alias("y"),

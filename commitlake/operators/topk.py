@@ -1,39 +1,16 @@
-"""Top-k rows per group that stays balanced when one group is huge.
-
-A plain ``row_number() OVER (PARTITION BY group ORDER BY ...)`` sends every
-row of a group to one task, so a repository holding a third of all commits
-would be ranked by a single core.  Here rows are first ranked within
-``(group, salt)`` slices, where the salt is a hash of a row key; only the best
-``k`` of each slice survive, and the final ranking per group sees at most
-``k * salt_buckets`` rows.  The result is exact: a row in the global top k
-is in the top k of its slice.
-"""
+"""The best rows of each group."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 64
-
 
-def top_k_per_group(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column],
-    k: int,
-    salt_cols: list[str] | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    rank_col: str = "rank",
-) -> DataFrame:
-    """Rows ranked 1..k per group by ``order_cols`` (which must be a total order).
+def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int) -> DataFrame:
+    """Rows ranked 1..k per group by ``order_cols`` (which must be a total order), in column ``rank``.
 
-    ``salt_cols`` pick the columns hashed into the salt (default: all columns).
+    Spark keeps only each task's best ``k`` rows of a group before it shuffles
+    them, so a huge group sends ``k`` rows per task.
     """
-    salt_source = [F.col(c) for c in (salt_cols or df.columns)]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(salt_buckets)))
-    per_slice = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
-    survivors = salted.withColumn("_r", F.row_number().over(per_slice)).where(F.col("_r") <= k)
-    per_group = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    ranked = survivors.withColumn(rank_col, F.row_number().over(per_group)).where(F.col(rank_col) <= k)
-    return ranked.drop("_salt", "_r")
+    ranking = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    return df.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)

@@ -56,10 +56,11 @@ def repo_counts_watermarked(records: DataFrame, lateness: str = "2 hours") -> Da
     """Hourly per-repository counts, each window emitted once after it closes.
 
     Records later than ``lateness`` behind the newest record time seen are
-    dropped, which bounds the state to the open windows.
+    dropped, which bounds the state to the open windows.  Coordinates are
+    remembered for as long, so a copy must follow its record within it.
     """
-    clean = clean_stream(records.withWatermark("timestamp", lateness), keep=["timestamp"])
-    clean = clean.where(F.col("repo").isNotNull())
+    clean = clean_records(records.withWatermark("timestamp", lateness), keep=COORDINATES + ["timestamp"])
+    clean = clean.dropDuplicatesWithinWatermark(COORDINATES).where(F.col("repo").isNotNull())
     agg = clean.groupBy("repo", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("stats.additions"), F.lit(0)).cast("long").alias("additions"),

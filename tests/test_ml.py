@@ -35,3 +35,16 @@ def test_forecast_extends_a_linear_history(spark):
     df = spark.createDataFrame(rows, "id string, repo string, commit_author struct<name: string, email: string, date: timestamp>")
     out = {r.weeks_ahead: r.forecast_commits for r in ml.repo_activity_forecast(df, horizon=4).collect()}
     assert out == pytest.approx({h: 11.0 + h for h in range(1, 5)})
+
+
+def test_forecast_weeks_are_common_and_silence_counts(spark):
+    monday = dt.datetime(2022, 1, 3, 12, tzinfo=dt.timezone.utc)
+    # made-up history: one repository commits once and falls silent, another goes on for 40 weeks
+    rows = [("q", "quiet", ("n", "e@x", monday))]
+    rows += [(f"b{w}", "busy", ("n", "e@x", monday + dt.timedelta(weeks=w))) for w in range(40)]
+    df = spark.createDataFrame(rows, "id string, repo string, commit_author struct<name: string, email: string, date: timestamp>")
+    out = ml.repo_activity_forecast(df).collect()
+    weeks = {monday.date() + dt.timedelta(weeks=39 + h) for h in range(1, 5)}
+    assert {r.repo: {x.week for x in out if x.repo == r.repo} for r in out} == {"quiet": weeks, "busy": weeks}
+    assert {r.weeks_fitted for r in out} == {40}
+    assert all(r.forecast_commits == pytest.approx(1.0 if r.repo == "busy" else 0.0, abs=1e-6) for r in out)

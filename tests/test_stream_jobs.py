@@ -130,3 +130,13 @@ def test_rename_chains_real(spark, sf01):
         return cur, hops
 
     assert got == {k: walk(*k) for k in nxt}
+
+
+def test_watermarked_counts_hold_each_closed_hour_once(spark, sf01, scratch):
+    got = [tuple(r) for r in jobs.stream_repo_counts_watermarked(spark, sf01, root=f"{scratch}/w").select(
+        "repo", "window_start", "records", "additions", "deletions").collect()]
+    hourly = jobs.stream_repo_hourly_counts(spark, sf01, root=f"{scratch}/h")
+    newest = spark.read.parquet(f"{sf01}/commit_records.parquet").agg(F.max("timestamp")).first()[0]
+    closed = hourly.where(F.col("window_start") + F.expr("INTERVAL 3 HOURS") <= F.lit(newest))
+    want = [tuple(r) for r in closed.select("repo", "window_start", "records", "additions", "deletions").collect()]
+    assert sorted(got) == sorted(want) and want

@@ -1,4 +1,4 @@
-"""Salted top-k per group equals a plain sort per group, also with one huge group."""
+"""Top-k per group equals a plain sort per group, also with one huge group."""
 
 import random
 
@@ -25,8 +25,10 @@ def test_skewed_group(spark):
     rows = [("hot", rnd.randint(0, 50), i) for i in range(3000)] + [(f"g{i % 7}", rnd.randint(0, 50), i)
                                                                       for i in range(3000, 3100)]
     df = spark.createDataFrame(rows, "g string, v int, i int")
-    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], 5, salt_cols=["i"], salt_buckets=16)
+    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], 5)
     assert {tuple(r) for r in got.select("g", "rank", "v", "i").collect()} == _brute(rows, 5)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Exchange") < plan.rindex("WindowGroupLimit")
 
 
 @settings(max_examples=8, deadline=None)
@@ -36,5 +38,5 @@ def test_matches_sort(spark, pairs, k):
     if not rows:
         return
     df = spark.createDataFrame(rows, "g string, v int, i int")
-    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], k, salt_cols=["i"], salt_buckets=3)
+    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], k)
     assert {tuple(r) for r in got.select("g", "rank", "v", "i").collect()} == _brute(rows, k)
