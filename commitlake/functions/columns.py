@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from commitlake.schemas import RAW_COMMIT
+from commitlake.schemas import ANY_JSON, RAW_COMMIT
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -49,9 +50,52 @@ def repo_name(url) -> Column:
     return F.try_element_at(parts, (marker + 2).cast("int"))
 
 
-def is_json_object(text) -> Column:
-    """True when the text is one complete JSON object (false for truncated text)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+# Standard JSON: no single quotes, no NaN.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _read_type(t: DataType) -> DataType:
+    """The type to read a field with: text as a variant, which remembers the kind of its JSON value."""
+    if isinstance(t, StringType):
+        return VariantType()
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _read_type(f.dataType)) for f in t.fields])
+    return ArrayType(_read_type(t.elementType)) if isinstance(t, ArrayType) else t
+
+
+def _as_declared(c: Column, t: DataType, any_value: bool = False) -> Column:
+    """A value read with ``_read_type`` as its declared type; text fields take JSON strings only, or ``any_value``."""
+    if isinstance(t, StringType):
+        return c.cast("string") if any_value else F.when(F.schema_of_variant(c) == "STRING", c.cast("string"))
+    if isinstance(t, StructType):
+        fields = [_as_declared(c[f.name], f.dataType, ANY_JSON.items() <= f.metadata.items()).alias(f.name)
+                  for f in t.fields]
+        return F.when(c.isNotNull(), F.struct(*fields))
+    return F.transform(c, lambda e: _as_declared(e, t.elementType)) if isinstance(t, ArrayType) else c
+
+
+def parse_object(text: Column, schema: StructType) -> Column:
+    """A JSON object with its declared fields; null unless the text is exactly one complete object.
+
+    A field of another type is null.  The text is read as the only element of
+    an array, so truncated text and text with anything after the object fail.
+    """
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_read_type(schema)), JSON_OPTIONS)
+    # the outer transform() names the parsed array, which is then read once
+    return F.get(F.transform(F.array(one), lambda d: F.when(F.size(d) == 1, _as_declared(F.get(d, F.lit(0)), schema))), F.lit(0))
+
+
+def parse_elements(elements: Column, schema: StructType) -> Column:
+    """JSON texts as objects, each parsed alone: what is no object is null and spoils no other."""
+    return F.transform(elements, lambda e: parse_object(e, schema))
+
+
+def parse_array(text, schema: StructType) -> Column:
+    """A JSON array of objects; elements of another type are null."""
+    t = _col(text)
+    whole = F.from_json(t, ArrayType(_read_type(schema)), JSON_OPTIONS)
+    return F.coalesce(_as_declared(whole, ArrayType(schema)),
+                      parse_elements(F.from_json(t, "array<string>", JSON_OPTIONS), schema))
 
 
 def parse_commit(text, schema=RAW_COMMIT) -> Column:
@@ -59,16 +103,32 @@ def parse_commit(text, schema=RAW_COMMIT) -> Column:
 
     Keys are case-sensitive, the last of repeated keys wins, undeclared fields
     are ignored and a field of the wrong type becomes null without nulling
-    its siblings.  Text that is not one complete JSON object gives null:
-    the completeness check keeps a truncated document from yielding the
-    fields read before the cut, whatever the schema reads.
+    its siblings; numbers are not turned into text.  In an array of objects,
+    an element of another type is null alone.  Text that is not one complete
+    JSON object gives null.
     """
     t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, schema))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    lists = {f.name: f.dataType.elementType for f in schema.fields
+             if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType)}
+    doc = parse_object(t, schema)
+    if not lists:
+        return doc
+
+    def mended(d: Column) -> Column:
+        # one element of another type nulls the whole array: only then are its elements read one by one
+        def array(name: str) -> Column:
+            return F.from_json(t, StructType([StructField(name, ArrayType(StringType()))]), JSON_OPTIONS)[name]
+
+        return F.when(d.isNotNull(), F.struct(*(
+            (F.coalesce(d[f.name], parse_elements(array(f.name), lists[f.name])) if f.name in lists else d[f.name])
+            .alias(f.name) for f in schema.fields)))
+
+    return F.get(F.transform(F.array(doc), mended), F.lit(0))
 
 
-# An ISO-8601 instant: date, time, optional fraction, and Z or a +hh:mm offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# An ISO-8601 instant: date, time, optional seconds and fraction, and Z or a +hh:mm offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 EPOCH_SECONDS = r"^-?\d{1,12}$"
 
 
@@ -79,8 +139,10 @@ def instant(text) -> Column:
     instant and gives null, so no session time zone is ever applied.
     """
     t = _col(text)
+    with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
+        F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 6)))
     return (F.when(t.rlike(EPOCH_SECONDS), F.timestamp_seconds(t.cast("long")))
-            .when(t.rlike(ISO_INSTANT), F.try_to_timestamp(t)))
+            .when(t.rlike(ISO_INSTANT), F.try_to_timestamp(with_seconds)))
 
 
 def author_struct(author) -> Column:

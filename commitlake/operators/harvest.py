@@ -18,12 +18,12 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from commitlake.functions.columns import next_page_url
+from commitlake.functions.columns import instant, next_page_url, parse_array, parse_commit
 from commitlake.operators.lineage import cut_lineage
 
 
-
 def targets(harvest_orgs: DataFrame) -> DataFrame:
     """Distinct enabled (org, base_url) pairs."""
     return harvest_orgs.where(F.col("enabled")).select("org", "base_url").distinct()
@@ -122,8 +122,11 @@ def kept_listing_pages(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 # Fields read from each repository object of a listing page.
-_REPO_ITEM = ("array<struct<name: string, full_name: string, private: boolean, fork: boolean, "
-              "default_branch: string, pushed_at: timestamp>>")
+_REPO_ITEM = StructType([
+    StructField("name", StringType()), StructField("full_name", StringType()), StructField("private", BooleanType()),
+    StructField("fork", BooleanType()), StructField("default_branch", StringType()), StructField("pushed_at", StringType()),
+])
+_URL_ITEM = StructType([StructField("url", StringType())])
 
 
 def listed_repositories(kept: DataFrame) -> DataFrame:
@@ -134,10 +137,10 @@ def listed_repositories(kept: DataFrame) -> DataFrame:
     lists nothing.
     """
     arr = kept.where(F.json_array_length("body").isNotNull()).select(
-        "org", "base_url", "page", F.posexplode(F.from_json("body", _REPO_ITEM)).alias("pos", "r"))
+        "org", "base_url", "page", F.posexplode(parse_array("body", _REPO_ITEM)).alias("pos", "r"))
     return arr.select("org", "base_url", "page", F.col("pos").cast("int").alias("pos"),
-                      *[F.col("r")[c].alias(c) for c in
-                        ("name", "full_name", "private", "fork", "default_branch", "pushed_at")])
+                      *[F.col("r")[c].alias(c) for c in ("name", "full_name", "private", "fork", "default_branch")],
+                      F.when(F.col("r")["pushed_at"].contains("T"), instant(F.col("r")["pushed_at"])).alias("pushed_at"))
 
 
 def org_repositories(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -197,14 +200,14 @@ def first_k_commits(lists: DataFrame, latest: DataFrame, k: int) -> DataFrame:
     usable = lists.where(F.col("n_commits") > 0)
     urls = usable.select(
         "org", "base_url", "page", "pos", "name",
-        F.posexplode(F.slice(F.from_json("body", "array<struct<url: string>>"), 1, k)).alias("rank", "e"))
+        F.posexplode(F.slice(parse_array("body", _URL_ITEM), 1, k)).alias("rank", "e"))
     urls = urls.select("org", "base_url", "page", "pos", "name", F.col("rank").cast("int").alias("rank"),
                        F.col("e")["url"].alias("commit_url"))
     out = urls.join(_lookup(latest).withColumnRenamed("request_url", "commit_url"), "commit_url", "left")
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
     return out.select(
         "org", "base_url", "page", "pos", "name", "rank", "commit_url", ok.alias("landed"), "status",
-        F.when(ok, F.from_json("body", "sha string")["sha"]).alias("sha"),
+        F.when(ok, parse_commit("body", "sha string")["sha"]).alias("sha"),
         F.when(ok, F.col("body")).alias("body"),
     )
 
@@ -250,11 +253,9 @@ def repo_commit_list_status(harvest_orgs: DataFrame, responses: DataFrame) -> Da
 def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every response the harvest needed but could not use, with a reason."""
     latest = latest_landings(responses)
-    landings = target_listing_landings(harvest_orgs, latest)
-    walked = walk_listings(harvest_orgs, landings)
     t = targets(harvest_orgs)
     # listing pages needed: page 1 of each target, and the page named by each kept page's next link
-    kept = walked.join(landings, ["org", "base_url", "request_url"])
+    kept = kept_listing_pages(harvest_orgs, latest)
     named = kept.select("org", next_page_url("link").alias("request_url")).where(F.col("request_url").isNotNull())
     pages_needed = t.select("org", first_page_url(F.col("base_url"), F.col("org")).alias("request_url")).unionByName(
         named).distinct()

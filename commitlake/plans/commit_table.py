@@ -6,7 +6,8 @@ that inside each report would parse the raw documents once per report, and
 again for every branch of a report's plan.  Instead the table is written once
 as Parquet under the session's checkpoint folder and read back with column
 pruning.  Its folder is named by a fingerprint of the input files (paths,
-sizes, modification times), so changed inputs build a new table.
+sizes, modification times) and the parse rules, so a change to either builds a
+new table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from commitlake.sources import tables
 # Raw-document fields kept next to the clean columns for the reports that need them.
 EXTRAS = {**activity.AUTHOR_TYPE, **activity.MESSAGE, **graph.RENAMES}
 
+# Raise it whenever documents are parsed or de-duplicated by other rules, so that no older table is read.
+RULES = 2
+
 
 def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every file under ``path``."""
@@ -39,7 +43,7 @@ def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def fingerprint(spark: SparkSession, data_dir: str) -> str:
-    h = hashlib.sha256()
+    h = hashlib.sha256(repr((RULES, sorted((name, ddl) for name, (ddl, _) in EXTRAS.items()))).encode())
     for name in (tables.COMMIT_RECORDS, tables.ARCHIVE_RECORDS):
         for entry in _files(spark, tables.table_path(data_dir, name)):
             h.update(repr(entry).encode())

@@ -73,13 +73,16 @@ FILE_CHANGE = StructType(
 
 FILES = ArrayType(FILE_CHANGE)
 
-# The author as read from a raw document: the date stays text until converted
-# by rule (see functions.columns.instant), so no session time zone leaks in.
+# Marks a text field that takes any JSON value, not strings only.
+ANY_JSON = {"any_json": True}
+
+# The author as read from a raw document: the date, text or a number, stays text
+# until converted by rule (see functions.columns.instant), so no session time zone leaks in.
 RAW_AUTHOR = StructType(
     [
         StructField("name", StringType()),
         StructField("email", StringType()),
-        StructField("date", StringType()),
+        StructField("date", StringType(), metadata=ANY_JSON),
     ]
 )
 

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import parse_commit
 from commitlake.operators import archive, validate
 from commitlake.operators.clean import clean_text
 from commitlake.schemas import CLEAN_COMMIT, COORDINATES
@@ -248,8 +247,3 @@ def stream_archive_rolling(spark: SparkSession, data_dir: str, n: int = 3, root:
     return files.groupBy("topic", "partition", "batch_id", "file").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).cast("int").alias("n"))
-
-
-def clean_values_to_commits(values: DataFrame) -> DataFrame:
-    """Parse clean-topic JSON values back into typed clean commit columns."""
-    return values.select(parse_commit("value", CLEAN_COMMIT).alias("c")).select("c.*")

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 UTC = dt.timezone.utc
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$")
 
 
 def rows(data_dir, table, columns=None):
@@ -47,15 +47,7 @@ def as_int(v):
 
 
 def as_str(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return json.dumps(v)
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return v if isinstance(v, str) else None
 
 
 def as_instant(v):
@@ -68,7 +60,7 @@ def as_instant(v):
     m = ISO.match(v)
     if not m:
         return None
-    y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
+    y, mo, d, h, mi, s = (int(m.group(i) or 0) for i in range(1, 7))
     frac = m.group(7) or ""
     micros = int((frac[1:] + "000000")[:6]) if frac else 0
     zone = m.group(8)
@@ -696,7 +688,7 @@ def problems(value):
         return out + ["not_object"]
     if "message" in doc and doc.get("sha") is None:
         return out + ["error_body"]
-    if doc.get("sha") is None:
+    if as_str(doc.get("sha")) is None:
         out.append("no_sha")
     url = doc.get("url")
     if url is None:

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from commitlake.functions import columns as C
 from commitlake.schemas import CLEAN_COLUMNS
 
@@ -81,7 +83,19 @@ def test_parse_rules(spark):
     assert (r["id"], tuple(r["stats"])) == ("x", (None, 2, None))
     r = _clean_one(spark, '{"sha":"x","files":{"a":1}}')
     assert r["files"] is None and r["id"] == "x"
+    # text fields take strings only
+    r = _clean_one(spark, '{"sha":123,"url":["u"],"commit":{"author":{"name":{"a":1},"email":"e"}}}')
+    assert (r["id"], r["repo"], r["commit_author"]["name"], r["commit_author"]["email"]) == (None, None, None, "e")
+    # an element that is no object is null alone, and a wrong type inside an element too
+    r = _clean_one(spark, '{"sha":"x","files":["f",{"filename":"a","additions":"5","changes":2},{"filename":7},null]}')
+    assert [f and tuple(f) for f in r["files"]] == [None, ("a", None, None, 2, None), (None,) * 5, None]
+    r = _clean_one(spark, '{"sha":"x","files":[{"filename":"a","additions":"5","changes":2}],"stats":{"total":1.5}}')
+    assert (tuple(r["files"][0]), tuple(r["stats"])) == (("a", None, None, 2, None), (None, None, None))
+    for text in ('{"sha":"a"} xyz', "{'sha':'a'}", '{"sha":"a",\'url\':1}', '{"sha":"a"},{"sha":"b"}', '{"sha":"a","n":NaN}'):
+        assert _clean_one(spark, text)["id"] is None, text
+    assert _clean_one(spark, ' {"sha":"a"}\n')["id"] == "a"
     for raw, expect in [
+        ('"2022-11-01T10:00Z"', dt.datetime(2022, 11, 1, 10, 0)), ('"2022-11-01T12:00+02:00"', dt.datetime(2022, 11, 1, 10, 0)),
         ('"2022-11-01T12:00:00+02:00"', dt.datetime(2022, 11, 1, 10, 0)),
         ("1667296800", dt.datetime(2022, 11, 1, 10, 0)),
         ('"2022-11-01T10:00:00.123456Z"', dt.datetime(2022, 11, 1, 10, 0, 0, 123456)),
@@ -92,6 +106,17 @@ def test_parse_rules(spark):
         assert r["commit_author"]["date"] == expect, raw
 
 
+def test_parents_that_are_no_objects(spark):
+    from commitlake.operators.documents import commit_parent_edges
+
+    # made-up commit with one odd parent
+    text = '{"sha":"a","parents":["x",{"sha":"p"},{"sha":5}]}'
+    archived = spark.createDataFrame([("t", 0, 0, None, text)], "topic string, partition int, offset long, key string, value string")
+    records = archived.withColumn("timestamp", F.lit(None).cast("timestamp")).limit(0)
+    edges = commit_parent_edges(records, archived).collect()
+    assert [tuple(e) for e in edges] == [("a", "p", 1, True)]
+
+
 def test_clean_json_wire_format(spark):
     from commitlake.operators.clean import clean_text
 

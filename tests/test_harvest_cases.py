@@ -86,6 +86,22 @@ def test_org_repositories_marks_repeats(spark):
                    (2, 2, "e", False)}
 
 
+def test_odd_elements_of_a_listing(spark):
+    # made-up page: a numeric name, an element that is no object, and dates of several forms
+    body = ('[{"name":1,"pushed_at":"2024-01-01"},"x",{"name":"b","private":"yes","pushed_at":"2024-01-01T00:00:00Z"},'
+            '{"name":"c","pushed_at":1700000000}]')
+    rows = harvest.org_repositories(*_frames(spark, [_resp(_listing(1), body=body)])).orderBy("pos").collect()
+    assert [(r.pos, r.name, r.private, r.pushed_at is not None) for r in rows] == [
+        (0, None, None, False), (1, None, None, False), (2, "b", None, True), (3, "c", None, False)]
+
+
+def test_rejects_follow_links_to_another_path(spark):
+    other = B + "organizations/7/repos?page=2"
+    pages = [_resp(_listing(1), body="[]", link=f'<{other}>; rel="next"'), _resp(other, body='[{"name":"z"}]')]
+    got = [(r.kind, r.request_url) for r in harvest.harvest_rejects(*_frames(spark, pages)).collect()]
+    assert got == [("commit_list", B + "repos/acme/z/commits")]
+
+
 def test_cyclic_next_links_stop(spark):
     loop = [
         _resp(_listing(1), body='[{"name":"a"}]', link=f'<{_listing(2)}>; rel="next"'),
