@@ -6,7 +6,7 @@ null_value  the value is null (no other code applies)
 not_utf8    the bytes are not valid UTF-8 (checks go on with U+FFFD text)
 not_object  not a complete JSON object
 error_body  an object with a ``message`` field and no sha
-no_sha      sha missing or null
+no_sha      sha missing, null or not a string
 no_url      url missing or null
 bad_url     url yields no repository name
 no_date     commit.author.date missing or null
@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import clean_columns, decode_text, instant, is_utf8, repo_name
-from commitlake.schemas import COORDINATES, RAW_COMMIT
+from commitlake.functions.columns import clean_columns, decode_text, instant, is_utf8, parse_commit, repo_name
+from commitlake.schemas import COORDINATES
 
 PROBLEM_CODES = [
     "null_value", "not_utf8", "not_object", "error_body", "no_sha", "no_url", "bad_url",
@@ -45,17 +45,16 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
     """
     text = records.select(*COORDINATES, *keep, F.col("value").isNull().alias("is_null"),
                           is_utf8("value").alias("utf8"), decode_text("value").alias("raw_value"))
-    # the parses sit in a generator so that filters on the checks are not
-    # pushed below it, which would copy every parse into the filter
-    keyed = text.select("*", F.inline(F.array(F.struct(F.json_object_keys("raw_value").alias("keys")))))
-    complete = F.col("keys").isNotNull()
-    parses = F.struct(
-        F.when(complete, F.from_json("raw_value", RAW_COMMIT)).alias("doc"),
-        F.when(complete, F.from_json("raw_value", _RAW_TEXT_SCHEMA)).alias("raw"),
+    # the parses sit in generators so that filters on the checks are not
+    # pushed below them, which would copy every parse into the filter
+    parsed = text.select("*", F.inline(F.array(F.struct(parse_commit("raw_value").alias("doc")))))
+    is_object = F.col("doc").isNotNull()
+    details = F.struct(
+        F.when(is_object, F.json_object_keys("raw_value")).alias("keys"),
+        F.when(is_object, F.from_json("raw_value", _RAW_TEXT_SCHEMA)).alias("raw"),
     )
-    parsed = keyed.select("*", F.inline(F.array(parses)))
+    parsed = parsed.select("*", F.inline(F.array(details)))
     doc, raw = F.col("doc"), F.col("raw")
-    is_object = F.col("keys").isNotNull()
     error_body = is_object & F.array_contains("keys", "message") & raw["sha"].isNull()
     go_on = is_object & ~error_body
     files_raw = raw["files"]
@@ -71,9 +70,9 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
         ("not_utf8", ~F.col("is_null") & ~F.col("utf8")),
         ("not_object", ~F.col("is_null") & ~is_object),
         ("error_body", error_body),
-        ("no_sha", go_on & raw["sha"].isNull()),
+        ("no_sha", go_on & doc["sha"].isNull()),
         ("no_url", go_on & raw["url"].isNull()),
-        ("bad_url", go_on & raw["url"].isNotNull() & repo_name(raw["url"]).isNull()),
+        ("bad_url", go_on & raw["url"].isNotNull() & repo_name(doc["url"]).isNull()),
         ("no_date", go_on & date_raw.isNull()),
         ("bad_date", go_on & date_raw.isNotNull() & instant(date_raw).isNull()),
         ("bad_stats", go_on & bad_stats),

@@ -13,7 +13,7 @@ from commitlake.operators.clean import clean_commits as _clean_commits
 from commitlake.operators.clean import clean_records
 from commitlake.plans.commit_table import commit_table
 from commitlake.schemas import COORDINATES
-from commitlake.session import checkpoint_root
+from commitlake.session import checkpoint_root, run_folder
 from commitlake.sources import tables
 
 
@@ -142,21 +142,19 @@ def data_quality_daily(spark, data_dir):
 
 
 def quarantine_bad_records(spark, data_dir, clean_out: str | None = None, quarantine_out: str | None = None):
-    """Split records into cleaned accepted rows and quarantined raw rows.
+    """Write accepted records, cleaned, and rejected raw records with a reason; return the rejected ones.
 
-    With output paths, both sides are written (Parquet, appended) from one
-    checked pass; the returned DataFrame is the quarantined side.
+    Both outputs are Parquet and take only records whose coordinates they
+    lack, so a repeated or restarted run adds nothing twice.
     """
-    checked = validate.check_records(tables.commit_records(spark, data_dir), keep=())
-    if not (clean_out and quarantine_out):
-        return validate.split_records(checked)[1]
-    # both outputs come from one checked pass, persisted for the two writes
-    checked = checked.persist()
+    root = run_folder(spark, "quarantine_bad_records")
+    # both outputs come from one checked pass
+    checked = validate.check_records(tables.commit_records(spark, data_dir), keep=()).persist()
     accepted, rejected = validate.split_records(checked)
-    accepted.write.mode("append").parquet(clean_out)
-    rejected.write.mode("append").parquet(quarantine_out)
+    tables.append_new(accepted, clean_out or f"{root}/clean", COORDINATES)
+    written = tables.append_new(rejected, quarantine_out or f"{root}/quarantine", COORDINATES)
     checked.unpersist()
-    return spark.read.parquet(quarantine_out)
+    return written
 
 
 def late_commits(spark, data_dir, days: int = 7):

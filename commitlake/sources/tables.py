@@ -91,3 +91,13 @@ def stream_glob(path: str) -> str:
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path
+
+
+def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append to the Parquet table at ``path`` those rows whose key it lacks; return the whole table."""
+    spark = rows.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    held = spark.read.schema(rows.schema).parquet(path).select(*key)
+    rows.join(held, key, "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from commitlake.operators import clean, harvest
-from commitlake.plans import archive, ingest
+from commitlake.plans import archive, commits, ingest
 
 
 def test_publishing_again_continues_the_offsets(spark, sf01, scratch):
@@ -17,6 +17,15 @@ def test_archiving_again_adds_nothing(spark, sf01, scratch):
     assert archive.archive_raw_topic(spark, sf01, f"{scratch}/archive").count() == first
 
 
+def test_quarantine_writes_both_outputs_once(spark, sf01, scratch):
+    outputs = f"{scratch}/clean", f"{scratch}/bad"
+    for _ in range(2):
+        commits.quarantine_bad_records(spark, sf01, *outputs)
+        good, bad = (spark.read.parquet(path) for path in outputs)
+        records = spark.read.parquet(f"{sf01}/commit_records.parquet").select("topic", "partition", "offset").distinct()
+        assert good.count() + bad.count() == records.count() and bad.count() > 0
+
+
 def test_a_next_link_may_lead_to_another_path(spark):
     # made-up listing whose second page has a URL of another form
     first, second = "https://api.test/orgs/acme/repos?per_page=100", "https://api.test/organizations/7/repos?page=2"
