@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from commitlake.sources.tables import read_table
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
