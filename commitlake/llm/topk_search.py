@@ -38,7 +38,13 @@ def best_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Da
     index = postings(vectors["v"].to_list())
     largest = [max((float(np.abs(v).max()) * math.sqrt(len(v)) for v in side["v"] if len(v)), default=0.0) for side in (queries, vectors)]
     kind = np.int32 if largest[0] * largest[1] < 2**31 else np.int64
-    index = {term: (at, w.astype(kind)) for term, (at, w) in index.items()}
+    for term, (at, w) in index.items():
+        if len(at) * 4 > n:  # common terms get a weight for every row, as adding zeros is cheaper than scattering
+            full = np.zeros(n, kind)
+            full[at] = w
+            index[term] = None, full
+        else:
+            index[term] = at, w.astype(kind)
     out = []
     for start in range(0, len(queries), TOGETHER):
         some = queries.iloc[start:start + TOGETHER]
@@ -47,7 +53,7 @@ def best_in_block(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Da
         for term, (rows, weights) in postings(some["v"].to_list()).items():
             if term in index:
                 at, w = index[term]
-                if len(at) == n:  # every vector has the term: no scatter needed
+                if at is None:
                     each = np.zeros((len(some), 1), kind)
                     each[rows, 0] = weights
                     scores += np.multiply(each, w, out=product)
