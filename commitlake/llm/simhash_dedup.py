@@ -67,6 +67,16 @@ def cells(fps: DataFrame, max_bits: int) -> DataFrame:
     return fps.select(F.explode(keys).alias("bucket"), F.col("fp").alias("id"), F.col("fp").alias("sig"))
 
 
+def fingerprint_groups(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, component)`` of all distinct fingerprints ``fp`` that have a partner within ``max_bits``."""
+    entries = cells(nodes, max_bits)
+    close = distance("sig", "other") <= max_bits
+    stars = stored(star_links(entries, close).select(F.col("id").alias("a"), F.col("other").alias("b")), "simhash")
+    joined = connected_components(stars)
+    rest = cross_links(entries, joined, close).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+    return connected_components(stars.union(rest)).withColumnRenamed("node", "fp")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """Every document with its fingerprint and near-duplicate group.
@@ -84,27 +94,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     fps = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("fp")), "simhash")
     nodes = fps.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    entries = cells(nodes, max_bits)
-    close = distance("sig", "other") <= max_bits
-    stars = stored(star_links(entries, close).select(F.col("id").alias("a"), F.col("other").alias("b")), "simhash")
-    joined = connected_components(stars)
-    rest = cross_links(entries, joined, close).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-    groups = connected_components(stars.union(rest)).withColumnRenamed("node", "fp")
-    named = nodes.join(groups, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    named = nodes.join(fingerprint_groups(nodes, max_bits), "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_fp = named.join(least, "component").select("fp", "component_id")
     return fps.join(by_fp, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents of ``docs`` that are the first of their near-duplicate group, with all columns.
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
+                            max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` that are the first of their near-duplicate group, with all columns.
 
-    Rows without an id stay, as do all rows that share a kept id.
+    The first has the least id; of rows that share it, one stays.  Rows without
+    an id come last.
     """
-    groups = near_duplicates(docs, doc_id, text)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, F.col(doc_id) == F.col("_later"), "left_anti")
+    rows = stored(docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprints(F.col(text), shingle).alias("_fp")),
+                  "simhash")
+    groups = fingerprint_groups(rows.select(F.col("_fp").alias("fp")).distinct(), max_bits)
+    place = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row"))
+    firsts = rows.select(F.col("_fp").alias("fp"), place.alias("place")).join(groups, "fp", "left").groupBy(
+        F.coalesce("component", "fp")).agg(F.min("place").alias("place")).select("place._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
