@@ -19,6 +19,7 @@ CUES = ["account", "acct", "iban", "passport", "ssn", "tax id", "customer no", "
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+LOWER = {c: c + 32 for c in range(65, 91)}  # A-Z only
 DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
@@ -35,8 +36,7 @@ def anchors() -> ahocorasick.Automaton:
     for anchor, parser in [("@", "email"), ("+", "phone"), ("://", "url"), *((d, "digit") for d in "0123456789")]:
         found.add_word(anchor, parser)
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, "account")
+        found.add_word(cue, "account")
     found.make_automaton()
     return found
 
@@ -64,7 +64,7 @@ def spans(text: str) -> list[tuple[int, int, str]]:
     out: list[tuple[int, int, str]] = []
     free = dict.fromkeys([*KINDS, "run"], 0)  # where the next span of a kind may start
     later = []
-    for last, parser in anchors().iter(text):
+    for last, parser in anchors().iter(text.translate(LOWER)):  # same length, so places hold in the text itself
         if parser == "digit":
             if last >= free["card"] and (m := CARD.match(text, last)):
                 free["card"] = m.end()

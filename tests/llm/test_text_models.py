@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ def test_accounts_and_addresses():
         ("url", "https://host.test/a?b=1"), ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "12-345678")]
 
 
+@pytest.mark.parametrize("cue", ["Tax ID", "Customer ID", "User ID", "Member ID", "Customer No", "tax id", "IBAN", "PassPort"])
+def test_cues_in_any_case_announce_accounts(cue):
+    text = f"\u0130 {cue}: 12-3456789"  # made-up number, after a letter that grows in lower case
+    assert [(k, text[a:b]) for a, b, k in spans(text)] == [("account", "12-3456789")]
+
+
 def test_context_probabilities_sum_to_one():
     data, lengths = ppm.text_bytes(pa.array(["the cat sat on the mat", "the hat", ""]))
     gram = ppm.grams(data)[ppm.scored(lengths)]
