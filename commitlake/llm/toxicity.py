@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitlake.llm.simhash_dedup import without_near_duplicates
 from commitlake.llm.texts import as_array, documents, held_out, slices, sums, words
 from commitlake.operators.lineage import stored
 from commitlake.sources.tables import read_table
@@ -19,7 +20,6 @@ CHAIN = 64  # tokens per sequence; a text is cut into as many as it takes
 PREFIXES = 4, 5, 6  # letters of a word's beginning
 TRIMMED = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”„…"
 SAMPLE = 8_000  # most labelled documents that a model learns from
-MARKED = 0.03  # least share of the toxic documents that a marking feature needs
 TAGS = 2  # clean, toxic
 
 
@@ -103,10 +103,10 @@ def fit(tokens: np.ndarray, index: list[np.ndarray], names: list[str], tags: np.
 def toxic_features(labelled: DataFrame) -> tuple[set[str], list[str]]:
     """Features that mark toxic documents, and all features of the sample that more than one document has.
 
-    A feature marks them if no clean document has it, at least ``MARKED`` of
-    the toxic ones do (near copies alone could share a rarer one), and chance
-    would not explain them: their likelihood, times the number of features, is
-    below one in twenty.
+    A feature marks them if no clean document has it and chance would not
+    explain the toxic ones that do: their likelihood, times the number of
+    features, is below one in twenty.  Near copies are no evidence of their own,
+    so ``labelled`` should hold one of each group.
     """
 
     @F.arrow_udf("array<string>")
@@ -122,7 +122,7 @@ def toxic_features(labelled: DataFrame) -> tuple[set[str], list[str]]:
     found = counts.toPandas()
     found = found[~found["name"].isin(["", "^"])]
     by_chance = found["n"] * np.log(n_toxic / n) + np.log(len(found)) >= np.log(0.05)
-    marks = found[(found["toxic"] == found["n"]) & (found["n"] >= MARKED * n_toxic) & ~by_chance]
+    marks = found[(found["toxic"] == found["n"]) & ~by_chance]
     return set(marks["name"]), found["name"].to_list()
 
 
@@ -197,13 +197,16 @@ def toxicity(text: Column, model: ChainModel, spark: SparkSession) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
     """(text, toxic) of about ``most`` labelled documents outside the held-out third, drawn by a hash of the id.
 
-    Equal texts count once, as toxic if one of them is.
+    Equal texts count once, as toxic if one of them is; so do near copies of one label.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id", 3, 1)).select("doc_id", "toxic")
     share = min(1.0, most / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return stored(sample.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity")
+    texts = sample.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = stored(texts.withColumn("id", F.xxhash64("text")), "toxicity")
+    first = [without_near_duplicates(texts.where(F.col("toxic") == t), "id") for t in (0, 1)]
+    return stored(first[0].union(first[1]).select("text", "toxic"), "toxicity")
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -86,6 +86,11 @@ def test_held_out_toxic_documents_are_found(spark, data_root):
     assert right[0] > 0.99 and right[1] > 0.75
 
 
+def test_a_word_of_few_toxic_documents_marks_them(spark):
+    texts = [("zork" if i < 20 else "blib", 1) for i in range(1000)] + [("plain", 0)] * 1000  # made-up words
+    assert {"zork", "blib"} <= toxicity.toxic_features(spark.createDataFrame(texts, "text string, toxic int"))[0]
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
