@@ -17,7 +17,7 @@ from commitlake.sources.tables import read_table
 
 WIDTH = 20  # bytes of a turn's id: hash of role and text, then its number of words
 ID_BLOCK = 16  # bits of a conversation's number that stay within one block of a sequence's members
-TREE_KEYS = 50_000  # distinct conversations in one tree
+TREE_KEYS = 20_000  # about so many distinct conversations in one tree, at most
 NOTHING = sha256(b"").hexdigest()
 NODE = """conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long,
     ends_sha256 string, words long, shared binary, parent_shared binary"""
@@ -180,7 +180,7 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None, conv_
     if conversations is not None:
         every = every.union(conversations.select(F.col(conv_id).cast("long")))
     keys = stored(sequences(rows, every), "conversation-trie")
-    trees = math.ceil(keys.count() / tree_keys) or 1
+    trees = max(math.ceil(keys.count() / tree_keys), turns.sparkSession.sparkContext.defaultParallelism)
     nodes = stored(keys.repartitionByRange(trees, "key").sortWithinPartitions("key", "block").mapInPandas(tree_rows, NODE),
                    "conversation-trie")
 
