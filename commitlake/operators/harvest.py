@@ -15,6 +15,7 @@ it runs as pointer doubling, in log2(pages) rounds of joins (see
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,43 +42,55 @@ def commit_list_url(base, org, name):
     return F.concat(base, F.lit("repos/"), org, F.lit("/"), name, F.lit("/commits"))
 
 
-def latest_landings(responses: DataFrame) -> DataFrame:
-    """The latest landing (greatest fetched_at) of each request_url.
+@dataclass(frozen=True)
+class Landings:
+    """The latest landing of each request_url.
 
-    Resolved once per job and checkpointed, so the several lookups of a
-    harvest read it instead of aggregating the responses again.
-    Columns: request_url, status, link, body, org (of the landing), page.
+    ``latest`` tells which one it is (request_url, fetched_at, status, link).
+    Bodies, by far the largest column, stay in ``responses`` until some URLs
+    are looked up.
     """
-    cols = ["status", "link", "body", "org", "page"]
-    latest = responses.groupBy("request_url").agg(F.max_by(F.struct(*cols), "fetched_at").alias("l"))
-    # materialised once: every step of a harvest looks URLs up in it
-    return cut_lineage(latest.select("request_url", *[F.col("l")[c].alias(c) for c in cols]))
 
+    latest: DataFrame
+    responses: DataFrame
 
-def _lookup(latest: DataFrame) -> DataFrame:
-    return latest.select("request_url", "status", "link", "body")
+    def of(self, urls: DataFrame) -> DataFrame:
+        """``urls`` with the status, link and body of each request_url's latest landing; null where none landed."""
+        wanted = urls.select("request_url").distinct().join(self.latest, "request_url")
+        # the join lets only wanted bodies through to the shuffle; landings stored twice are equal rows
+        landed = self.responses.select("request_url", "fetched_at", "body").join(
+            wanted, ["request_url", "fetched_at"]).repartition("request_url").distinct()
+        return urls.join(landed.drop("fetched_at"), "request_url", "left")
 
 
-def target_listing_landings(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
-    """Latest landing of every listing URL of every target.
+def latest_landings(responses: DataFrame) -> Landings:
+    """Finds each URL's latest landing (greatest fetched_at), once for all steps of a harvest."""
+    latest = responses.groupBy("request_url").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by(F.struct("status", "link"), "fetched_at").alias("l"))
+    return Landings(cut_lineage(latest.select("request_url", "fetched_at", "l.status", "l.link")), responses)
+
+
+def target_listing_urls(harvest_orgs: DataFrame, landings: Landings) -> DataFrame:
+    """Every landed listing URL of every target.
 
     A listing URL of a target starts with ``{base}orgs/{org}/repos``.  The
     organisation is read from the URL for an equi-join with the targets.
-    Columns: org, base_url, request_url, status, link, body.
+    Columns: org, base_url, request_url.
     """
     t = targets(harvest_orgs)
-    listing = _lookup(latest).withColumn(
+    listing = landings.latest.select("request_url").withColumn(
         "url_org", F.regexp_extract("request_url", r"/orgs/([^/?#]+)/repos", 1)).where(F.col("url_org") != "")
     per_target = listing.join(t, listing["url_org"] == t["org"]).where(
         F.col("request_url").startswith(listing_prefix(F.col("base_url"), F.col("org"))))
-    return per_target.select("org", "base_url", "request_url", "status", "link", "body")
+    return per_target.select("org", "base_url", "request_url")
 
 
-def walk_listings(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
+def walk_listings(harvest_orgs: DataFrame, landings: Landings) -> DataFrame:
     """Pages kept by following next links from page 1, per target.
 
     Columns: org, base_url, request_url, page (1-based), final (last kept
-    page), complete (the last kept page has no next link).  A target whose
+    page), complete (the last kept page has no next link), next (the URL that
+    the page's next link names).  A target whose
     page 1 is missing or failed gets no row.
 
     A next link may lead to any landed URL, whatever its form.  The walk is
@@ -88,7 +101,7 @@ def walk_listings(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
     reached page ends the walk, as a repeat.
     """
     key = ["org", "base_url"]
-    ok = latest.where(F.col("status") == 200).select(
+    ok = landings.latest.where(F.col("status") == 200).select(
         F.col("request_url").alias("node"), next_page_url("link").alias("next"))
     landed = ok.select(F.col("node").alias("next"), F.lit(True).alias("_ok"))
     jump = ok.where(F.col("next").isNotNull()).join(landed, "next").select("node", F.col("next").alias("jump"))
@@ -113,12 +126,12 @@ def walk_listings(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
         *key, F.col("node").alias("request_url"), (F.col("d") + 1).cast("int").alias("page"),
         (F.col("d") == F.max("d").over(last)).alias("final"), "next")
     complete = F.max(F.when(F.col("final"), F.col("next").isNull())).over(last)
-    return out.select(*key, "request_url", "page", "final", F.coalesce(complete, F.lit(False)).alias("complete"))
+    return out.select(*key, "request_url", "page", "final", F.coalesce(complete, F.lit(False)).alias("complete"), "next")
 
 
-def kept_listing_pages(harvest_orgs: DataFrame, latest: DataFrame) -> DataFrame:
+def kept_listing_pages(harvest_orgs: DataFrame, landings: Landings) -> DataFrame:
     """Kept listing pages with their landing: walk columns plus status, link, body."""
-    return walk_listings(harvest_orgs, latest).join(_lookup(latest), "request_url")
+    return landings.of(walk_listings(harvest_orgs, landings))
 
 
 # Fields read from each repository object of a listing page.
@@ -153,16 +166,14 @@ def org_repositories(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def listing_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    latest = latest_landings(responses)
-    landings = target_listing_landings(harvest_orgs, latest)
-    walked = walk_listings(harvest_orgs, latest)
-    kept = walked.join(_lookup(latest).select("request_url", "body"), "request_url")
-    repos = listed_repositories(kept)
+    landings = latest_landings(responses)
+    walked = walk_listings(harvest_orgs, landings)
+    repos = listed_repositories(landings.of(walked))
     per_repo = repos.groupBy("org", "base_url").agg(
         F.count("name").alias("repos"), F.count_distinct("name").alias("distinct_repos"))
     per_page = walked.groupBy("org", "base_url").agg(
         F.count(F.lit(1)).cast("int").alias("pages"), F.max("complete").alias("complete"))
-    stale = landings.join(walked.select("org", "base_url", "request_url"), ["org", "base_url", "request_url"],
+    stale = target_listing_urls(harvest_orgs, landings).join(walked.select("org", "base_url", "request_url"), ["org", "base_url", "request_url"],
                           "left_anti").groupBy("org", "base_url").agg(F.count(F.lit(1)).alias("stale_pages"))
     t = targets(harvest_orgs)
     return t.join(per_page, ["org", "base_url"], "left").join(per_repo, ["org", "base_url"], "left").join(
@@ -176,7 +187,7 @@ def listing_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def commit_lists(repos: DataFrame, latest: DataFrame) -> DataFrame:
+def commit_lists(repos: DataFrame, landings: Landings) -> DataFrame:
     """Each listed repository joined to the latest landing of its commit list.
 
     Columns: org, base_url, page, pos, name, list_url, status, link, body,
@@ -185,43 +196,44 @@ def commit_lists(repos: DataFrame, latest: DataFrame) -> DataFrame:
     r = repos.where(F.col("name").isNotNull()).select(
         "org", "base_url", "page", "pos", "name",
         commit_list_url(F.col("base_url"), F.col("org"), F.col("name")).alias("request_url"))
-    out = r.join(_lookup(latest), "request_url", "left")
+    out = landings.of(r)
     n = F.when(F.col("status") == 200, F.json_array_length("body"))
     return out.select("org", "base_url", "page", "pos", "name", F.col("request_url").alias("list_url"),
                       "status", "link", "body", n.cast("int").alias("n_commits"))
 
 
-def first_k_commits(lists: DataFrame, latest: DataFrame, k: int) -> DataFrame:
+def first_k_commits(lists: DataFrame, landings: Landings, k: int) -> DataFrame:
     """Elements 0..k-1 of each usable commit list, joined to their detail landing.
 
     Columns: org, base_url, page, pos, name, rank, commit_url, landed,
-    status, sha, body.  Order is list position, never date.
+    is_object (the body is a JSON object), status, sha, body.  Order is list
+    position, never date.
     """
     usable = lists.where(F.col("n_commits") > 0)
     urls = usable.select(
         "org", "base_url", "page", "pos", "name",
         F.posexplode(F.slice(parse_array("body", _URL_ITEM), 1, k)).alias("rank", "e"))
     urls = urls.select("org", "base_url", "page", "pos", "name", F.col("rank").cast("int").alias("rank"),
-                       F.col("e")["url"].alias("commit_url"))
-    out = urls.join(_lookup(latest).withColumnRenamed("request_url", "commit_url"), "commit_url", "left")
+                       F.col("e")["url"].alias("request_url"))
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    # the generator keeps filters on the parsed document from copying the parse
+    doc = F.inline(F.array(F.struct(F.when(ok, parse_commit("body", "sha string")).alias("doc"))))
+    out = landings.of(urls).select("*", doc)
     return out.select(
-        "org", "base_url", "page", "pos", "name", "rank", "commit_url", ok.alias("landed"), "status",
-        F.when(ok, parse_commit("body", "sha string")["sha"]).alias("sha"),
-        F.when(ok, F.col("body")).alias("body"),
-    )
+        "org", "base_url", "page", "pos", "name", "rank", F.col("request_url").alias("commit_url"), ok.alias("landed"),
+        F.col("doc").isNotNull().alias("is_object"), "status", "doc.sha", F.when(ok, F.col("body")).alias("body"))
 
 
 def harvest(harvest_orgs: DataFrame, responses: DataFrame, k: int = 1) -> DataFrame:
     """Commit documents for the first ``k`` listed commits of each listed repository."""
-    latest = latest_landings(responses)
-    repos = listed_repositories(kept_listing_pages(harvest_orgs, latest))
-    lists = commit_lists(repos, latest)
-    return first_k_commits(lists, latest, k)
+    landings = latest_landings(responses)
+    repos = listed_repositories(kept_listing_pages(harvest_orgs, landings))
+    return first_k_commits(commit_lists(repos, landings), landings, k)
 
 
 def harvest_first_commits(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    h = harvest(harvest_orgs, responses, 1).where(F.col("landed"))
+    """The first listed commit of each listed repository whose document landed: a JSON object with status 200."""
+    h = harvest(harvest_orgs, responses, 1).where("is_object")
     return h.select("org", F.col("name").alias("repo"), "page", "pos", "commit_url", "sha", "body")
 
 
@@ -231,12 +243,12 @@ def harvest_first_k_commits(harvest_orgs: DataFrame, responses: DataFrame, k: in
 
 
 def repo_commit_list_status(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    latest = latest_landings(responses)
-    repos = listed_repositories(kept_listing_pages(harvest_orgs, latest))
+    landings = latest_landings(responses)
+    repos = listed_repositories(kept_listing_pages(harvest_orgs, landings))
     distinct = repos.where(F.col("name").isNotNull()).select("org", "base_url", "name").distinct()
     r = distinct.select("org", "base_url", "name",
                         commit_list_url(F.col("base_url"), F.col("org"), F.col("name")).alias("request_url"))
-    out = r.join(_lookup(latest), "request_url", "left")
+    out = landings.of(r)
     is_array = (F.col("status") == 200) & F.json_array_length("body").isNotNull()
     n = F.when(is_array, F.json_array_length("body"))
     first = F.when(is_array, F.get_json_object("body", "$[0].url"))
@@ -250,38 +262,67 @@ def repo_commit_list_status(harvest_orgs: DataFrame, responses: DataFrame) -> Da
                       state.alias("state"))
 
 
-def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every response the harvest needed but could not use, with a reason."""
-    latest = latest_landings(responses)
-    t = targets(harvest_orgs)
+def unusable_responses(harvest_orgs: DataFrame, landings: Landings, walked: DataFrame, repos: DataFrame) -> DataFrame:
+    """Every URL that a target's harvest needs and cannot use: org, kind, request_url, reason, status."""
     # listing pages needed: page 1 of each target, and the page named by each kept page's next link
-    kept = kept_listing_pages(harvest_orgs, latest)
-    named = kept.select("org", next_page_url("link").alias("request_url")).where(F.col("request_url").isNotNull())
-    pages_needed = t.select("org", first_page_url(F.col("base_url"), F.col("org")).alias("request_url")).unionByName(
-        named).distinct()
-    repos = listed_repositories(kept)
-    lists = commit_lists(repos, latest)
+    firsts = targets(harvest_orgs).select("org", first_page_url(F.col("base_url"), F.col("org")).alias("request_url"))
+    named = walked.where(F.col("next").isNotNull()).select("org", F.col("next").alias("request_url"))
+    lists = commit_lists(repos, landings)
     lists_needed = lists.select("org", F.col("list_url").alias("request_url")).distinct()
     first_urls = lists.where(F.col("n_commits") > 0).select(
         "org", F.get_json_object("body", "$[0].url").alias("request_url")).where(
         F.col("request_url").isNotNull()).distinct()
-    needed = (pages_needed.withColumn("kind", F.lit("listing_page"))
+    needed = (firsts.unionByName(named).distinct().withColumn("kind", F.lit("listing_page"))
               .unionByName(lists_needed.withColumn("kind", F.lit("commit_list")))
               .unionByName(first_urls.withColumn("kind", F.lit("commit_detail"))))
-    out = needed.join(_lookup(latest), "request_url", "left")
-    body_ok = F.when(F.col("kind") == "commit_detail", F.json_object_keys("body").isNotNull()).otherwise(
+    body_ok = F.when(F.col("kind") == "commit_detail", parse_commit("body", "sha string").isNotNull()).otherwise(
         F.json_array_length("body").isNotNull())
     reason = (F.when(F.col("status").isNull(), "missing")
               .when(F.col("status") != 200, "http_status")
               .when(~F.coalesce(body_ok, F.lit(False)),
                     F.when(F.col("kind") == "commit_detail", "not_object").otherwise("not_array")))
-    rejects = out.select("org", "kind", "request_url", reason.alias("reason"), "status").where(
-        F.col("reason").isNotNull())
+    checked = landings.of(needed).select("org", "kind", "request_url", "status", F.inline(F.array(F.struct(reason.alias("reason")))))
+    return checked.where(F.col("reason").isNotNull())
+
+
+def harvest_rejects(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every response the harvest needed but could not use, with a reason."""
+    landings = latest_landings(responses)
+    walked = walk_listings(harvest_orgs, landings)
+    rejects = unusable_responses(harvest_orgs, landings, walked, listed_repositories(landings.of(walked)))
     # a URL needed twice (e.g. by two organisations) is reported once
     return rejects.groupBy("request_url").agg(
         F.min_by(F.struct("org", "kind", "reason", "status"), F.struct("kind", "org")).alias("r")).select(
-        F.col("r.org").alias("org"), F.col("r.kind").alias("kind"), "request_url",
-        F.col("r.reason").alias("reason"), F.col("r.status").alias("status"))
+        "r.org", "r.kind", "request_url", "r.reason", "r.status")
+
+
+def next_requests(harvest_orgs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests that bring the landed responses up to date, each URL once.
+
+    These are, by precedence: responses that the harvest needs and cannot use,
+    with the reason; every page of the listings, as only those show new
+    repositories (``refresh``); and the commit lists of repositories that were
+    pushed to after their list landed (``outdated``).  Commit documents never
+    change, so those that landed are not asked for again.  ``landed_at`` is the
+    time of the URL's latest landing.
+    """
+    landings = latest_landings(responses)
+    walked = cut_lineage(walk_listings(harvest_orgs, landings))
+    repos = cut_lineage(listed_repositories(landings.of(walked)))
+    pushed = repos.where(F.col("name").isNotNull()).groupBy("org", "base_url", "name").agg(F.max("pushed_at").alias("pushed_at"))
+    lists = pushed.select("org", "pushed_at", commit_list_url(F.col("base_url"), F.col("org"), F.col("name")).alias("request_url"))
+    outdated = lists.join(landings.latest, "request_url").where(F.col("pushed_at") > F.col("fetched_at"))
+
+    def asked(df: DataFrame, place: int, kind, reason) -> DataFrame:
+        return df.select("request_url", "org", F.struct(F.lit(place).alias("place"), kind.alias("kind"), reason.alias("reason")).alias("why"))
+
+    unusable = unusable_responses(harvest_orgs, landings, walked, repos)
+    requests = (asked(unusable, 1, F.col("kind"), F.col("reason"))
+                .unionByName(asked(walked, 2, F.lit("listing_page"), F.lit("refresh")))
+                .unionByName(asked(outdated, 3, F.lit("commit_list"), F.lit("outdated"))))
+    once = requests.groupBy("request_url").agg(F.min("org").alias("org"), F.min("why").alias("why"))
+    return once.join(landings.latest, "request_url", "left").select(
+        "request_url", "org", "why.kind", "why.reason", F.col("fetched_at").alias("landed_at"))
 
 
 # DuckDB SQL stating the expected result of harvest_listing_status, over views named

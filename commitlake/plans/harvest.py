@@ -34,6 +34,11 @@ def harvest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.harvest_rejects(*_inputs(spark, data_dir))
 
 
+def next_harvest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for the next harvest: what failed, is missing or changed since it landed."""
+    return harvest.next_requests(*_inputs(spark, data_dir))
+
+
 def org_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository inventory: every element of every kept listing page."""
     return harvest.org_repositories(*_inputs(spark, data_dir))

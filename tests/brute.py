@@ -286,8 +286,9 @@ def harvest_first_commits(data_dir):
                     if det is None or det["status"] != 200:
                         continue
                     doc = load_object(det["body"])
-                    sha = as_str(doc.get("sha")) if doc else None
-                    out[(org, page, pos)] = (name, first, sha, det["body"])
+                    if doc is None:
+                        continue
+                    out[(org, page, pos)] = (name, first, as_str(doc.get("sha")), det["body"])
             nxt = next_link(latest[url]["link"])
             if nxt is None:
                 break
@@ -898,3 +899,27 @@ def partition_progress(data_dir):
             best = ts if best is None or ts > best else best
         out[k] = (len(offs), min(offs), max(offs), max(offs.values()), late)
     return out
+
+
+def next_requests(data_dir):
+    """{url: (org, kind, reason, landed_at)}: failed, listing pages, lists older than a push."""
+    latest = latest_landings(data_dir)
+    out = {u: (org, kind, reason) for u, (org, kind, reason, _) in rejects(data_dir).items()}
+    orgs = defaultdict(set)
+    for u, (org, _, _) in out.items():
+        orgs[u].add(org)
+    pushed = defaultdict(list)
+    for (org, base), (kept, _) in walk(data_dir).items():
+        for url, _ in kept:
+            orgs[url].add(org)
+            out.setdefault(url, (org, "listing_page", "refresh"))
+            for item in json_array(latest[url]["body"]) or []:
+                if isinstance(item, dict) and isinstance(item.get("name"), str):
+                    at = as_instant(item["pushed_at"]) if isinstance(item.get("pushed_at"), str) else None
+                    pushed[(org, f"{base}repos/{org}/{item['name']}/commits")] += [at] if at else []
+    for (org, url), times in pushed.items():
+        if times and url in latest and max(times) > latest[url]["fetched_at"]:
+            orgs[url].add(org)
+            out.setdefault(url, (org, "commit_list", "outdated"))
+    return {u: (min(orgs[u]), kind, reason, latest[u]["fetched_at"] if u in latest else None)
+            for u, (_, kind, reason) in out.items()}

@@ -133,3 +133,35 @@ def test_page_size_does_not_change_the_harvest(spark):
         results.append(sorted((r.repo, r.sha) for r in rows))
         assert len({(r.page, r.pos) for r in rows}) == len(names)
     assert all(r == results[0] for r in results) and len(results[0]) == len(names)
+
+
+def test_a_document_must_be_an_object(spark):
+    bodies = ("[]", "null", "", None, '{"sha":', '"x"', '{"sha":"1"} x', '{}')
+    landings = _paged_landings([str(i) for i in range(len(bodies))], 100)
+    frames = _frames(spark, [_resp(r[0], body=bodies[int(r[0][-2])]) if "/commits/" in r[0] else r
+                             for r in landings])
+    assert [r.repo for r in harvest.harvest_first_commits(*frames).collect()] == ["7"]
+    assert sorted((r.kind, r.reason) for r in harvest.harvest_rejects(*frames).collect()) == [("commit_detail", "not_object")] * 7
+
+
+def test_choosing_landings_reads_no_bodies(spark, scratch):
+    _frames(spark, LANDINGS)[1].write.parquet(f"{scratch}/responses")
+    responses = spark.read.parquet(f"{scratch}/responses")
+    landings = harvest.latest_landings(responses)
+    assert landings.latest.columns == ["request_url", "fetched_at", "status", "link"]
+    plan = landings.of(responses.select("request_url").limit(1))._jdf.queryExecution().optimizedPlan().toString()
+    # wanted URLs are joined to the bodies before these are dealt anew
+    shuffled = plan.split("RepartitionByExpression")[1]
+    assert "Join Inner" in shuffled and "body" in shuffled
+
+
+def test_next_requests(spark):
+    # made-up listing: one repository was pushed to after its list landed, one at that moment, one at an unknown time
+    pages = [_resp(_listing(1), body='[{"name":"new","pushed_at":"2022-01-01T00:00:01Z"},{"name":"same","pushed_at":"2022-01-01T00:00:00Z"},'
+                                     '{"name":"unknown"},{"name":"gone","pushed_at":"2022-01-02T00:00:00Z"}]')]
+    lists = [_resp(B + f"repos/acme/{n}/commits") for n in ("new", "same", "unknown")]
+    frames = _frames(spark, pages + lists, targets=(("acme", B, True), ("acme", B, True), ("off", B, False)))
+    got = {(r.request_url.replace(B, ""), r.org, r.kind, r.reason, r.landed_at is None) for r in harvest.next_requests(*frames).collect()}
+    assert got == {("orgs/acme/repos?per_page=100", "acme", "listing_page", "refresh", False),
+                   ("repos/acme/new/commits", "acme", "commit_list", "outdated", False),
+                   ("repos/acme/gone/commits", "acme", "commit_list", "missing", True)}

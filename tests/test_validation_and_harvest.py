@@ -98,3 +98,8 @@ def test_harvest_first_k(spark, data_dir):
     got = {(r.org, r.page, r.pos, r.rank): (r.repo, r.commit_url, r.landed, r.sha, r.body)
            for r in harvest.harvest_first_k_commits(spark, data_dir).collect()}
     assert got == want
+
+
+def test_next_harvest_requests(spark, data_dir):
+    got = {r.request_url: (r.org, r.kind, r.reason, plain(r.landed_at)) for r in harvest.next_harvest_requests(spark, data_dir).collect()}
+    assert got == brute.next_requests(data_dir) and {"refresh", "missing"} <= {r for _, _, r, _ in got.values()}
