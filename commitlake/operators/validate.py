@@ -33,8 +33,8 @@ PROBLEM_CODES = [
 # Codes that leave nothing to identify a commit or its repository.
 REJECT_CODES = ["null_value", "not_object", "error_body", "no_sha", "no_url", "bad_url"]
 
-# The declared fields read as text, to tell "absent" from "present but unreadable".
-_RAW_TEXT_SCHEMA = "sha string, url string, stats struct<additions: string, deletions: string, total: string>, files string"
+# The declared fields read as text or variant, to tell "absent" from "present but unreadable".
+_RAW_TEXT_SCHEMA = "sha string, url string, stats struct<additions: string, deletions: string, total: string>, files variant"
 
 
 def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
@@ -57,9 +57,8 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
     doc, raw = F.col("doc"), F.col("raw")
     error_body = is_object & F.array_contains("keys", "message") & raw["sha"].isNull()
     go_on = is_object & ~error_body
-    files_raw = raw["files"]
-    file_elements = F.from_json(files_raw, "array<string>")
-    bad_element = F.exists(file_elements, lambda e: e.isNull() | ~F.ltrim(e).startswith("{"))
+    # null if it is no array; elements that are no objects are null
+    files = F.try_variant_get(raw["files"], "$", "array<struct<filename: variant>>")
     stats_fields = ["additions", "deletions", "total"]
     bad_stats = F.lit(False)
     for name in stats_fields:
@@ -76,8 +75,8 @@ def check_records(records: DataFrame, keep=("timestamp",)) -> DataFrame:
         ("no_date", go_on & date_raw.isNull()),
         ("bad_date", go_on & date_raw.isNotNull() & instant(date_raw).isNull()),
         ("bad_stats", go_on & bad_stats),
-        ("bad_files", go_on & files_raw.isNotNull()
-         & (F.json_array_length(files_raw).isNull() | F.coalesce(bad_element, F.lit(False)))),
+        ("bad_files", go_on & raw["files"].isNotNull() & ~F.is_variant_null(raw["files"])
+         & F.coalesce(F.exists(files, lambda f: f.isNull()), F.lit(True))),
     ]
     problems = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
     return parsed.select(*COORDINATES, *keep, "raw_value", problems.alias("problems"), *clean_columns("doc"))

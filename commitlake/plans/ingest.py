@@ -11,9 +11,11 @@ from commitlake.operators.clean import clean_commits, clean_records, require_rep
 from commitlake.schemas import COORDINATES
 from commitlake.session import checkpoint_root, run_folder
 from commitlake.sources import tables
-from commitlake.sources.topics import FolderTopics, header_value
+from commitlake.sources.topics import FolderTopics, KafkaTopics, header_value
 from commitlake.streaming.jobs import RAW_TOPIC, StreamRun, start_archiver, start_cleaner
 
+PUBLISHED = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
+
 
 def clean_commits_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean commits, failing the whole job on the first record without a repository."""
@@ -28,22 +30,26 @@ def with_published(spark: SparkSession, records: DataFrame, path: str) -> DataFr
     return known.union(spark.read.parquet(path).select("topic", "partition", "offset"))
 
 
-def publish_raw_commits(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+def publish_raw_commits(spark: SparkSession, data_dir: str, topic_path: str | None = None, topic: str = RAW_TOPIC,
+                        broker: KafkaTopics | None = None) -> DataFrame:
     """Append every harvested commit document to the raw topic as a keyless record.
 
     Partitions are those the raw topic already has; offsets continue after
-    each partition's highest one.  Returns the appended records.
+    each partition's highest one.  Returns the appended records.  A ``broker``
+    chooses both itself; then all records of its topics are returned.
     """
     checkpoint_root(spark)
     records = tables.commit_records(spark, data_dir)
     harvested = harvest.harvest_first_commits(tables.harvest_orgs(spark, data_dir),
                                               tables.api_responses(spark, data_dir))
+    if broker:
+        broker.write(harvested.select(F.encode("body", "UTF-8").alias("value")), topic)
+        return broker.read(spark).select(*PUBLISHED)
     path = topic_path or f"{run_folder(spark, 'publish_raw_commits')}/raw_topic"
-    heads = publish.partition_heads(with_published(spark, records, path), RAW_TOPIC)
-    new = publish.records_to_publish(spark, harvested, heads, RAW_TOPIC)
+    heads = publish.partition_heads(with_published(spark, records, path), topic)
+    new = publish.records_to_publish(spark, harvested, heads, topic)
     publish.append_to_folder_topic(new, path)
-    return FolderTopics([path]).read(spark).select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+    return FolderTopics([path]).read(spark).select(*PUBLISHED)
 
 
 def end_to_end_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

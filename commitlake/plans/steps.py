@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from commitlake.functions.columns import decode_text, next_page_url, parse_commit, repo_name
 from commitlake.operators import harvest
-from commitlake.schemas import COORDINATES, RAW_COMMIT
+from commitlake.schemas import COORDINATES, RAW_COMMIT, TOPIC_RECORD
 from commitlake.session import checkpoint_root, run_folder
 from commitlake.sources import tables
-from commitlake.sources.topics import FolderTopics
+from commitlake.sources.topics import FolderTopics, KafkaTopics
 from commitlake.streaming import jobs
 from commitlake.streaming.operators import distinct_records
 
 
-def topic_stream_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def topic_stream_records(spark: SparkSession, data_dir: str, root: str | None = None,
+                         source: KafkaTopics | FolderTopics | None = None) -> DataFrame:
     """The raw topic read as a stream from its earliest record, each coordinate once."""
     run = jobs.StreamRun(root or run_folder(spark, "topic_stream_records"))
-    records = distinct_records(FolderTopics(
-        [tables.table_path(data_dir, tables.COMMIT_RECORDS)]).read_stream(spark))
+    topics = source or FolderTopics([tables.table_path(data_dir, tables.COMMIT_RECORDS)])
+    records = distinct_records(topics.read_stream(spark)).select(*TOPIC_RECORD.fieldNames())
     w = (records.writeStream.format("parquet").option("path", run.sink("records"))
          .option("checkpointLocation", run.checkpoint("reader")))
     jobs.run_query(w)

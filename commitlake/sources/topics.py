@@ -17,16 +17,17 @@ from commitlake.schemas import TOPIC_RECORD
 from commitlake.sources.tables import stream_glob
 
 # Columns a topic sink accepts (the Kafka sink's write schema).
-SINK_COLUMNS = ["key", "value", "topic", "headers"]
+SINK_COLUMNS = ["key", "value", "topic", "headers", "partition"]
 
 
 @dataclass
 class KafkaTopics:
-    """Kafka topics on a broker; options pass through to Spark's Kafka source and sink."""
+    """Kafka topics on a broker; options pass through to Spark's Kafka source and sink, or another ``connector``."""
 
     bootstrap_servers: str
     topics: list[str]
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def source_options(self, starting_offsets: str = "earliest") -> dict[str, str]:
         opts = {
@@ -39,16 +40,26 @@ class KafkaTopics:
         return opts
 
     def read_stream(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
-        return spark.readStream.format("kafka").options(**self.source_options(starting_offsets)).load()
+        return spark.readStream.format(self.connector).options(**self.source_options(starting_offsets)).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("kafka").options(**self.source_options()).load()
+        return spark.read.format(self.connector).options(**self.source_options()).load()
 
     def sink_options(self) -> dict[str, str]:
         opts = {"kafka.bootstrap.servers": self.bootstrap_servers}
         opts.update(self.options)
         return opts
 
+    def write(self, records: DataFrame, topic: str | None = None) -> None:
+        """Append records in one batch, to ``topic`` or to the one that each record's topic column names."""
+        sink_rows(records, topic).write.format(self.connector).mode("append").options(**self.sink_options()).save()
+
+
+def sink_rows(records: DataFrame, topic: str | None = None) -> DataFrame:
+    """The columns of ``records`` that a broker takes; it assigns offsets, and partitions where none are given."""
+    rows = records.withColumn("topic", F.lit(topic)) if topic else records
+    return rows.select(*(c for c in SINK_COLUMNS if c in rows.columns))
+
 
 @dataclass
 class FolderTopics:
@@ -95,17 +106,23 @@ def header_value(headers, name: str):
     return F.decode(F.try_element_at(hit, F.lit(1))["value"], "UTF-8")
 
 
+def source_coordinates(headers) -> list:
+    """Columns source_topic, source_partition and source_offset from the ``source`` header."""
+    parts = F.split(header_value(headers, "source"), "/")
+    return [F.get(parts, F.lit(0)).alias("source_topic"), F.get(parts, F.lit(1)).cast("int").alias("source_partition"),
+            F.get(parts, F.lit(2)).cast("long").alias("source_offset")]
+
+
 def write_topic_stream(df: DataFrame, sink, topic: str, checkpoint: str, query_name: str | None = None):
     """Start a streaming query appending records (value, optional key/headers) to a topic.
 
     ``sink`` is a KafkaTopics (the broker assigns partitions and offsets) or a
     folder path (Parquet file sink, exactly-once through its commit log).
     """
-    cols = [c for c in SINK_COLUMNS if c in df.columns and c != "topic"]
-    out = df.select(*cols, F.lit(topic).alias("topic"))
+    out = sink_rows(df, topic)
     w = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
     if isinstance(sink, KafkaTopics):
-        return w.format("kafka").options(**sink.sink_options())
+        return w.format(sink.connector).options(**sink.sink_options())
     return w.format("parquet").option("path", sink)

@@ -23,11 +23,14 @@ from commitlake.operators.clean import clean_text
 from commitlake.schemas import CLEAN_COMMIT, COORDINATES
 from commitlake.session import run_folder
 from commitlake.sources import tables
-from commitlake.sources.topics import FolderTopics, write_topic_stream
+from commitlake.sources.topics import FolderTopics, KafkaTopics, with_source_header, write_topic_stream
 from commitlake.streaming import operators as ops
 
 CLEAN_TOPIC = "forge.commits.clean"
 RAW_TOPIC = archive.RAW_TOPIC
+ORG_TOPICS = "forge.commits.org."
+UNROUTED_TOPIC = "forge.commits.unrouted"
+ROUTED_RECORD = "target_topic string, topic string, partition int, offset long, key binary, value binary"
 
 
 @dataclass
@@ -47,8 +50,9 @@ def _run(spark: SparkSession, job: str, root: str | None) -> StreamRun:
     return StreamRun(root or run_folder(spark, job))
 
 
-def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderTopics([tables.table_path(data_dir, tables.COMMIT_RECORDS)]).read_stream(spark)
+def _source(spark: SparkSession, data_dir: str, topics: KafkaTopics | FolderTopics | None = None) -> DataFrame:
+    """The stream of raw records: the given topics, or else the landed ones in ``data_dir``."""
+    return (topics or FolderTopics([tables.table_path(data_dir, tables.COMMIT_RECORDS)])).read_stream(spark)
 
 
 def run_query(writer, continuous: bool = False):
@@ -105,10 +109,11 @@ def read_clean_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def clean_commits_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def clean_commits_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                         source: KafkaTopics | FolderTopics | None = None) -> DataFrame:
     """Clean the raw topic onto the clean topic; returns the clean topic's values."""
     run = _run(spark, "clean_commits_stream", root)
-    start_cleaner(_source(spark, data_dir), run.sink("clean_topic"), run.checkpoint("cleaner"))
+    start_cleaner(_source(spark, data_dir, source), run.sink("clean_topic"), run.checkpoint("cleaner"))
     return read_clean_topic(spark, run.sink("clean_topic")).select(F.decode("value", "UTF-8").alias("value"))
 
 
@@ -247,3 +252,32 @@ def stream_archive_rolling(spark: SparkSession, data_dir: str, n: int = 3, root:
     return files.groupBy("topic", "partition", "batch_id", "file").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).cast("int").alias("n"))
+
+
+def route_commits_by_org(spark: SparkSession, data_dir: str, root: str | None = None,
+                         source: KafkaTopics | FolderTopics | None = None, broker: KafkaTopics | None = None) -> DataFrame:
+    """Route the raw commit stream to one topic per enabled target organisation.
+
+    Records go out unchanged.  Without a ``broker``, the topics are folders
+    below ``root``; each micro-batch overwrites its own part of them, so a
+    restart neither loses nor repeats a record.  A broker may receive a batch
+    again after a stop; the header of each record names its source, by which
+    consumers can tell copies.  Returns the content of all output topics.
+    """
+    run = _run(spark, "route_commits_by_org", root)
+    path, orgs = run.sink("topics"), tables.harvest_orgs(spark, data_dir)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        records = batch.persist()
+        routed = ops.routed_records(records, orgs, ORG_TOPICS, UNROUTED_TOPIC)
+        if broker:
+            broker.write(with_source_header(routed).select(F.col("target_topic").alias("topic"), "key", "value", "headers"))
+        else:
+            routed.write.mode("overwrite").partitionBy("target_topic").parquet(f"{path}/batch_id={batch_id}")
+        records.unpersist()
+
+    records = ops.distinct_records(_source(spark, data_dir, source))
+    run_query(records.writeStream.option("checkpointLocation", run.checkpoint("router")).foreachBatch(route))
+    if broker:
+        return broker.read(spark)
+    return spark.read.schema(ROUTED_RECORD).parquet(path).select("target_topic", *COORDINATES, "key", "value")

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import email_key, utc_hour_start
+from commitlake.functions.columns import decode_text, email_key, parse_commit, utc_hour_start
 from commitlake.operators.archive import archive_rows
 from commitlake.operators.clean import clean_records, clean_values
 from commitlake.operators.grouped import partition_progress_step
+from commitlake.operators.harvest import targets
 from commitlake.schemas import COORDINATES
 from commitlake.sources.topics import with_source_header
 
@@ -42,6 +43,24 @@ def archive_stream(records: DataFrame, topic: str) -> DataFrame:
     return archive_rows(records.where(F.col("topic") == topic)).dropDuplicates(COORDINATES)
 
 
+def routed_records(records: DataFrame, harvest_orgs: DataFrame, prefix: str, unrouted: str) -> DataFrame:
+    """Each record once per target organisation whose URLs begin like the record's, as ``target_topic``.
+
+    An organisation's URLs begin with {base_url}repos/{org}/.  Of a record's
+    URL, only the beginnings that end with a slash can equal that, so these
+    are looked up in the targets by an equi-join of narrow rows.  Records of no
+    organisation get the topic ``unrouted``.
+    """
+    beginnings = targets(harvest_orgs).select("org", F.concat("base_url", F.lit("repos/"), "org", F.lit("/")).alias("beginning"))
+    longest = beginnings.agg(F.coalesce(F.max(F.length("beginning")), F.lit(0))).first()[0]
+    parts = F.split(F.substring(parse_commit(decode_text("value"), "url string")["url"], 1, longest), "/")
+    some = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
+    routes = (records.select(*COORDINATES, F.explode(some).alias("beginning")).join(beginnings, "beginning")
+              .select(*COORDINATES, "org").distinct())
+    return records.join(routes, COORDINATES, "left").select(
+        F.coalesce(F.concat(F.lit(prefix), "org"), F.lit(unrouted)).alias("target_topic"), *COORDINATES, "key", "value")
+
+
 def repo_hourly_counts(records: DataFrame) -> DataFrame:
     """Running per-(repo, hour of record time) counts; no record is late."""
     clean = clean_stream(records, keep=["timestamp"]).where(F.col("repo").isNotNull())

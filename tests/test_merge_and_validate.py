@@ -54,6 +54,13 @@ def test_problem_codes(spark):
     ]
 
 
+def test_files_must_be_an_array_of_objects(spark):
+    # made-up commit documents
+    files = ['"[]"', "{}", "1", '["{x"]', '[{"filename":"a"},null]', "[[]]", "[]", "null", '[{}]', '[{"filename":1},{"a":{}}]']
+    docs = ['{"sha":"a","url":"https://h/repos/o/r/commits/a","commit":{"author":{"date":1667296800}},"files":%s}' % f for f in files]
+    assert _check(spark, [d.encode() for d in docs]) == [["bad_files"]] * 6 + [[]] * 4
+
+
 def test_quarantine_split_is_a_partition(spark, sf01):
     recs = spark.read.parquet(f"{sf01}/commit_records.parquet").dropDuplicates(COORDINATES)
     checked = validate.check_records(recs, keep=())

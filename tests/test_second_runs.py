@@ -33,7 +33,7 @@ def test_a_next_link_may_lead_to_another_path(spark):
         [(first, 200, f'<{second}>; rel="next"', '[{"name":"a"}]', "acme", 1), (second, 200, None, '[{"name":"b"}]', "acme", 2)],
         "request_url string, status int, link string, body string, org string, page int")
     orgs = spark.createDataFrame([("acme", "https://api.test/", True)], "org string, base_url string, enabled boolean")
-    pages = harvest.walk_listings(orgs, latest).orderBy("page").collect()
+    pages = harvest.walk_listings(orgs, harvest.Landings(latest, latest)).orderBy("page").collect()
     assert [(p["request_url"], p["final"], p["complete"]) for p in pages] == [(first, False, True), (second, True, True)]
 
 
