@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.llm.simhash_dedup import without_near_duplicates
+from commitlake.llm.simhash_dedup import fingerprints
 from commitlake.llm.texts import as_array, documents, held_out, slices, sums, words
-from commitlake.operators.lineage import stored
 from commitlake.sources.tables import read_table
 
-CHAIN = 64  # tokens per sequence; a text is cut into as many as it takes
+CHAIN = 64  # tokens in one row; a text's chain runs through as many as it takes
+BLOCK_ROWS = 4096  # rows fitted together
 PREFIXES = 4, 5, 6  # letters of a word's beginning
 TRIMMED = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”„…"
 SAMPLE = 8_000  # most labelled documents that a model learns from
@@ -45,128 +46,191 @@ class ChainModel:
         return self.bias + sum(weights[a] for a in at)
 
 
-def chains(values: np.ndarray, counts: np.ndarray, fill: float) -> tuple[np.ndarray, np.ndarray]:
-    """Values of consecutive texts as rows of ``CHAIN`` tokens, and each value's place in the flattened rows."""
-    rows = -(-counts // CHAIN)
+def chains(values: np.ndarray, counts: np.ndarray, fill: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values of consecutive texts in rows of ``CHAIN`` tokens, with at least one place to spare after each text.
+
+    Also returns each value's place in the flattened rows, and which rows begin a text.
+    """
+    rows = np.where(counts > 0, counts // CHAIN + 1, 0)
     first = np.cumsum(rows) - rows
     place = np.arange(len(values)) + np.repeat(first * CHAIN - (np.cumsum(counts) - counts), counts)
     out = np.full(int(rows.sum()) * CHAIN, fill)
     out[place] = values
-    return out.reshape(-1, CHAIN), place
+    begins = np.zeros(int(rows.sum()), bool)
+    begins[first[counts > 0]] = True
+    return out.reshape(-1, CHAIN), place, begins
+
 
+def messages(e: np.ndarray, t: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of a toxic tag that each row of a chain gets from the row before it, and from the row after it.
 
-def marginals(toxic: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over rows of emissions: P(toxic) per token, and expected tag pairs (2 x 2)."""
+    A row changes these odds by one 2 x 2 matrix, the product of its steps, so
+    only these matrices are walked through text by text.
+    """
+    m = [np.where(begins, i == j, t[i, j]) * (e[:, 0] if j else 1.0) for i in range(TAGS) for j in range(TAGS)]
+    for k in range(1, e.shape[1]):
+        m = [x for i in (0, 2) for x in (m[i] * t[0, 0] + m[i + 1] * t[1, 0], (m[i] * t[0, 1] + m[i + 1] * t[1, 1]) * e[:, k])]
+        scale = 1 / (m[0] + m[1] + m[2] + m[3])
+        m = [x * scale for x in m]
+    before, after = np.ones(len(e)), np.ones(len(e))
+    start = np.flatnonzero(begins)
+    length = np.diff(np.append(start, len(e)))
+    for k in range(1, int(length.max(initial=1))):
+        some = length > k
+        at = start[some] + k - 1
+        before[at + 1] = (m[1][at] + before[at] * m[3][at]) / (m[0][at] + before[at] * m[2][at])
+        at = (start + length)[some] - k
+        after[at - 1] = (m[2][at] + m[3][at] * after[at]) / (m[0][at] + m[1][at] * after[at])
+    return before, after
+
+
+def marginals(toxic: np.ndarray, links: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over rows of emissions: P(toxic) per token, and expected tag pairs (2 x 2).
+
+    With two tags, a message is the odds of the toxic one.  Rows go on with the
+    text of the row before them unless they begin one; without ``begins``, all do.
+    """
     n, length = toxic.shape
-    e = np.stack([np.exp(-np.maximum(toxic, 0)), np.exp(np.minimum(toxic, 0))], axis=2)
-    t = np.exp(links)
-    forward, backward = np.empty((length, n, TAGS)), np.ones((length, n, TAGS))
-    forward[0] = e[:, 0] / e[:, 0].sum(axis=1, keepdims=True)
+    begins = np.ones(n, bool) if begins is None else begins
+    e, t = np.exp(np.clip(toxic, -50, 50)), np.exp(links)
+    before, after = messages(e, t, begins)
+    e = np.ascontiguousarray(e.T)
+    forward, backward = np.empty((length, n)), np.empty((length, n))
+    forward[0] = np.where(begins, 1.0, (t[0, 1] + before * t[1, 1]) / (t[0, 0] + before * t[1, 0])) * e[0]
     for k in range(1, length):
-        f = forward[k - 1] @ t * e[:, k]
-        forward[k] = f / f.sum(axis=1, keepdims=True)
-    pairs = np.zeros((TAGS, TAGS))
+        forward[k] = (t[0, 1] + forward[k - 1] * t[1, 1]) / (t[0, 0] + forward[k - 1] * t[1, 0]) * e[k]
+    backward[-1] = after
     for k in range(length - 2, -1, -1):
-        after = backward[k + 1] * e[:, k + 1]
-        b = after @ t.T
-        scale = (forward[k] * b).sum(axis=1, keepdims=True)
-        pairs += t * ((forward[k] / scale).T @ after)
-        backward[k] = b / b.sum(axis=1, keepdims=True)
-    both = forward * backward
-    return (both[..., 1] / both.sum(axis=2)).T, pairs
+        right = backward[k + 1] * e[k + 1]
+        backward[k] = (t[1, 0] + t[1, 1] * right) / (t[0, 0] + t[0, 1] * right)
 
+    def joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        left, right = left.ravel(), right.ravel()
+        part = 1 / (t[0, 0] + t[0, 1] * right + left * (t[1, 0] + t[1, 1] * right))
+        return t * [[part.sum(), part @ right], [part @ left, (part * left) @ right]]
 
-def fit(tokens: np.ndarray, index: list[np.ndarray], names: list[str], tags: np.ndarray, rounds: int = 80) -> ChainModel:
+    cut = np.flatnonzero(~begins)
+    pairs = joint(forward[:-1], backward[1:] * e[1:]) + joint(forward[-1, cut - 1], backward[0, cut] * e[0, cut])
+    odds = forward * backward
+    return (odds / (1 + odds)).T, pairs
+
+
+def fit(tokens: np.ndarray, begins: np.ndarray, index: list[np.ndarray], names: list[str], tags: np.ndarray,
+        rounds: int = 25) -> ChainModel:
     """Maximum-likelihood weights with a small L2 penalty, by Adam.
 
     ``index`` maps a token's number to its features' places in ``names``
-    (``len(names)`` for none); ``tokens`` and ``tags`` are rows of chains.
+    (``len(names)`` for none); ``tokens`` and ``tags`` are rows of chains, which
+    are worked through in blocks of whole texts.
     """
-    n, size = tokens.size, len(names) + 1
+    size = len(names) + 1
     w = np.concatenate([np.zeros(size), [-3.0], np.zeros(TAGS * TAGS)])
-    places = [i[tokens] for i in index]
     seen_pairs = np.zeros((TAGS, TAGS))
     np.add.at(seen_pairs, (tags[:, :-1].ravel(), tags[:, 1:].ravel()), 1)
+    cut = np.flatnonzero(~begins)
+    np.add.at(seen_pairs, (tags[cut - 1, -1], tags[cut, 0]), 1)
+    start = np.flatnonzero(begins)
+    cuts = [*start[np.unique(np.searchsorted(start, np.arange(0, len(tokens), BLOCK_ROWS)).clip(max=len(start) - 1))], len(tokens)]
+    blocks = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
     m, v = np.zeros(len(w)), np.zeros(len(w))
     for r in range(1, rounds + 1):
         w[size - 1] = 0
-        p, pairs = marginals(sum(w[a] for a in places) + w[size], w[size + 1:].reshape(TAGS, TAGS))
-        miss = tags - p
-        grad = np.concatenate([sum(np.bincount(a.ravel(), miss.ravel(), size) for a in places), [miss.sum()],
-                               (seen_pairs - pairs).ravel()]) - 0.01 * w
+        grad = np.concatenate([np.zeros(size + 1), seen_pairs.ravel()]) - 0.01 * w
+        emission, miss = sum(w[places] for places in index) + w[size], np.zeros(len(index[0]))
+        for rows in blocks:
+            p, pairs = marginals(emission[tokens[rows]], w[size + 1:].reshape(TAGS, TAGS), begins[rows])
+            miss += np.bincount(tokens[rows].ravel(), (tags[rows] - p).ravel(), len(miss))
+            grad[size + 1:] -= pairs.ravel()
+        for places in index:
+            grad[:size] += np.bincount(places, miss, size)
+        grad[size] += miss.sum()
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
-        w += 0.3 * (m / (1 - 0.9**r)) / (np.sqrt(v / (1 - 0.99**r)) + 1e-8 * n)
+        w += 0.3 * (m / (1 - 0.9**r)) / (np.sqrt(v / (1 - 0.99**r)) + 1e-8 * tokens.size)
     keep = np.flatnonzero(np.abs(w[:size - 1]) > 0.01)
     return ChainModel([names[i] for i in keep], w[keep], float(w[size]), w[size + 1:].reshape(TAGS, TAGS))
 
 
-def toxic_features(labelled: DataFrame) -> tuple[set[str], list[str]]:
-    """Features that mark toxic documents, and all features of the sample that more than one document has.
+def toxic_features(texts: pa.Array, toxic: np.ndarray) -> tuple[set[str], list[str]]:
+    """Features that mark toxic documents, and all features that more than one document has.
 
     A feature marks them if no clean document has it and chance would not
     explain the toxic ones that do: their likelihood, times the number of
     features, is below one in twenty.  Near copies are no evidence of their own,
-    so ``labelled`` should hold one of each group.
+    so ``texts`` should hold one of each group.
     """
-
-    @F.arrow_udf("array<string>")
-    def of(texts: pa.Array) -> pa.Array:
-        return pa.array([pc.unique(pa.concat_arrays([f.cast(pa.string()) for f in features(pc.unique(pc.list_flatten(
-            pc.ascii_split_whitespace(texts.slice(i, 1)))))])).to_pylist() for i in range(len(texts))], pa.list_(pa.string()))
-
-    n, n_toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < n_toxic < n:
-        return set(), []
-    counts = (labelled.select("toxic", F.explode(of("text")).alias("name")).groupBy("name")
-              .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    found = counts.toPandas()
-    found = found[~found["name"].isin(["", "^"])]
-    by_chance = found["n"] * np.log(n_toxic / n) + np.log(len(found)) >= np.log(0.05)
-    marks = found[(found["toxic"] == found["n"]) & ~by_chance]
-    return set(marks["name"]), found["name"].to_list()
+    distinct, index, n = words(texts)
+    coded = pa.chunked_array([f.cast(pa.string()) for f in features(distinct)]).combine_chunks().dictionary_encode()
+    kinds = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, len(distinct))
+    text, size = np.repeat(np.arange(len(texts)), n), max(len(coded.dictionary), 1)
+    held = np.unique(np.concatenate([np.unique(text * size + kind[index]) for kind in kinds]))
+    count = np.bincount(held % size, minlength=size)
+    count_toxic = np.bincount(held % size, toxic[held // size], minlength=size)
+    names = np.array(coded.dictionary.to_pylist(), object)
+    shared = (count > 1) & ~np.isin(names, ["", "^"])
+    by_chance = count * np.log(toxic.mean()) + np.log(max(shared.sum(), 1)) >= np.log(0.05)
+    return set(names[shared & (count_toxic == count) & ~by_chance]), names[shared].tolist()
+
+
+def without_near_copies(prints: np.ndarray, toxic: np.ndarray, max_bits: int = 10) -> np.ndarray:
+    """Places of the fingerprints that have no near copy of the same label before them.
+
+    Copies edited here and there still share their rare words, so the limit is
+    wide; fingerprints of unrelated texts differ in about 32 bits.
+    """
+    prints, kept = prints.view(np.uint64), []
+    for label in (0, 1):
+        own = np.flatnonzero(toxic == label)
+        free = np.ones(len(own), bool)
+        for i in range(len(own)):
+            if free[i]:
+                free[i + 1:] &= np.bitwise_count(prints[own[i + 1:]] ^ prints[own[i]]) > max_bits
+        kept.append(own[free])
+    return np.sort(np.concatenate(kept))
 
 
-def learn(labelled: DataFrame, seed: int = 3) -> ChainModel:
-    """A chain model from labelled documents (text, toxic).
+def model_of(texts: pa.Array, toxic: np.ndarray) -> ChainModel | None:
+    """A chain model from labelled documents; none without a feature that marks the toxic ones.
 
     Documents carry the labels, so tokens take theirs from them: a token is
     toxic if the document is and the token has a feature that marks such
-    documents.  Each document gives the chain around its first toxic token, or
-    one at random.  At most ``SAMPLE`` documents come in, so the fit is bounded.
+    documents.  Each text is one chain, whatever its length.
     """
-    marks, names = toxic_features(labelled)
+    if not 0 < toxic.sum() < len(toxic):
+        return None
+    marks, names = toxic_features(texts, toxic)
     if not marks:
-        return ChainModel([], np.zeros(0), -30.0, np.zeros((TAGS, TAGS)))
-    known = pa.array(sorted(marks), pa.string())
-
-    @F.arrow_udf("array<string>")
-    def chain(texts: pa.Array) -> pa.Array:
-        out = []
-        for t in texts.to_pylist():
-            tokens = t.split()
-            hit = np.zeros(len(tokens), bool)
-            for f in features(pa.array(tokens, pa.string())):
-                hit |= pc.is_in(f, known).to_numpy(zero_copy_only=False)
-            at = int(np.argmax(hit)) if hit.any() else hash_place(t, seed, len(tokens))
-            start = max(0, min(at - CHAIN // 2, len(tokens) - CHAIN))
-            out.append(tokens[start:start + CHAIN])
-        return pa.array(out, pa.list_(pa.string()))
-
-    sample = labelled.select("toxic", chain("text").alias("tokens")).where("size(tokens) > 0").toPandas()
-    counts = np.array([len(t) for t in sample["tokens"]])
-    coded = pa.array(np.concatenate(sample["tokens"].to_list()), pa.string()).dictionary_encode()
-    distinct = pa.concat_arrays([coded.dictionary, pa.array([""])])  # the last pads short chains
-    all_names = pa.array(names, pa.string())
-    index = [pc.fill_null(pc.index_in(f, all_names), len(names)).to_numpy(zero_copy_only=False) for f in features(distinct)]
-    toxic = np.any([pc.is_in(f, known).to_numpy(zero_copy_only=False) for f in features(distinct)], axis=0)
-    tokens, _ = chains(coded.indices.to_numpy(), counts, len(distinct) - 1)
+        return None
+    distinct, index, n = words(texts)
+    kinds = features(pa.concat_arrays([distinct.cast(pa.string()), pa.array([""])]))  # the last pads short rows
+    known, all_names = pa.array(sorted(marks), pa.string()), pa.array(names, pa.string())
+    places = [pc.fill_null(pc.index_in(f, all_names), len(names)).to_numpy(zero_copy_only=False) for f in kinds]
+    marked = np.any([pc.is_in(f, known).to_numpy(zero_copy_only=False) for f in kinds], axis=0)
+    tokens, _, begins = chains(index, n, len(distinct))
+    of_toxic, _, _ = chains(np.repeat(toxic, n), n, 0)
     tokens = tokens.astype(np.int64)
-    tags = (toxic[tokens] & (sample["toxic"].to_numpy() == 1)[:, None]).astype(np.int64)
-    return fit(tokens, index, names, tags)
+    return fit(tokens, begins, places, names, (marked[tokens] & (of_toxic == 1)).astype(np.int64))
 
 
-def hash_place(text: str, seed: int, n: int) -> int:
-    return (len(text) * 2654435761 + seed) % max(n, 1)
+def learn(labelled: DataFrame) -> ChainModel:
+    """The chain model of labelled documents (text, toxic), fitted in one task.
+
+    At most about ``SAMPLE`` documents come in, so that task's work is bounded,
+    and the driver receives the model's weights only.
+    """
+
+    def fitted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"text": [], "toxic": [], "fp": []}), *parts]).sort_values("text", ignore_index=True)
+        toxic = rows["toxic"].to_numpy(np.int64)
+        once = without_near_copies(rows["fp"].to_numpy(np.int64), toxic)
+        model = model_of(pa.array(rows["text"].iloc[once], pa.string()), toxic[once])
+        if model:
+            yield pd.DataFrame({"names": [model.names], "weights": [model.weights], "bias": [model.bias], "links": [model.links.ravel()]})
+
+    row = labelled.select("text", "toxic", fingerprints(F.col("text"), 4).alias("fp")).repartition(1).mapInPandas(
+        fitted, "names array<string>, weights array<double>, bias double, links array<double>").first()
+    if row is None:
+        return ChainModel([], np.zeros(0), -30.0, np.zeros((TAGS, TAGS)))
+    return ChainModel(row["names"], np.array(row["weights"]), row["bias"], np.array(row["links"]).reshape(TAGS, TAGS))
 
 
 def toxicity(text: Column, model: ChainModel, spark: SparkSession) -> Column:
@@ -182,8 +246,8 @@ def toxicity(text: Column, model: ChainModel, spark: SparkSession) -> Column:
         out = []
         for part in slices(as_array(texts)):
             distinct, index, n = words(part)
-            rows, place = chains(shared.value.emissions(distinct)[index], n, -50.0)
-            p = marginals(rows, shared.value.links)[0].ravel()[place] if len(index) else np.zeros(0)
+            rows, place, begins = chains(shared.value.emissions(distinct)[index], n, -50.0)
+            p = marginals(rows, shared.value.links, begins)[0].ravel()[place] if len(index) else np.zeros(0)
             score = 1 - np.exp(sums(np.log1p(-np.minimum(p, 1 - 1e-12)), n))
             hit = p >= 0.5
             at = (np.arange(len(p)) - np.repeat(np.cumsum(n) - n, n))[hit].astype(np.int32)
@@ -197,16 +261,13 @@ def toxicity(text: Column, model: ChainModel, spark: SparkSession) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
     """(text, toxic) of about ``most`` labelled documents outside the held-out third, drawn by a hash of the id.
 
-    Equal texts count once, as toxic if one of them is; so do near copies of one label.
+    Equal texts count once, as toxic if one of them is.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id", 3, 1)).select("doc_id", "toxic")
     share = min(1.0, most / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = sample.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    texts = stored(texts.withColumn("id", F.xxhash64("text")), "toxicity")
-    first = [without_near_duplicates(texts.where(F.col("toxic") == t), "id") for t in (0, 1)]
-    return stored(first[0].union(first[1]).select("text", "toxic"), "toxicity")
+    return sample.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -86,9 +86,9 @@ def test_held_out_toxic_documents_are_found(spark, data_root):
     assert right[0] > 0.99 and right[1] > 0.75
 
 
-def test_a_word_of_few_toxic_documents_marks_them(spark):
+def test_a_word_of_few_toxic_documents_marks_them():
     texts = [("zork" if i < 20 else "blib", 1) for i in range(1000)] + [("plain", 0)] * 1000  # made-up words
-    assert {"zork", "blib"} <= toxicity.toxic_features(spark.createDataFrame(texts, "text string, toxic int"))[0]
+    assert {"zork", "blib"} <= toxicity.toxic_features(pa.array([t for t, _ in texts]), np.array([toxic for _, toxic in texts]))[0]
 
 
 def test_toxicity_without_labels_or_text(spark):
@@ -106,6 +106,21 @@ def test_marginals_equal_enumeration():
     assert np.allclose(toxicity.marginals(emissions, links)[0][0], expected)
 
 
+def test_a_chain_cut_into_rows_gives_the_same_marginals(monkeypatch):
+    rng, links = np.random.default_rng(1), np.array([[0.3, -0.9], [-0.4, 1.7]])
+    counts = np.array([130, 0, 64, 1, 400, 65])
+    values = rng.normal(0, 2, counts.sum())
+
+    def by_rows(length):
+        monkeypatch.setattr(toxicity, "CHAIN", length)
+        rows, place, begins = toxicity.chains(values, counts, -50.0)
+        p, pairs = toxicity.marginals(rows, links, begins)
+        return p.ravel()[place], pairs.sum() - rows.size
+
+    whole, cut = by_rows(400), by_rows(5)
+    assert np.allclose(whole[0], cut[0], atol=1e-9) and whole[1] == pytest.approx(cut[1]) == -np.count_nonzero(counts)
+
+
 def test_licences(spark, sf01):
     plain = documents(spark, sf01).select("doc_id", "text").where("text not rlike '(?i)licen[sc]e'")
     made = spark.createDataFrame([(-1, "Intro\nReleased under the MIT License."), (-2, None), (-3, ""), (
