@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import email_key, file_directory, file_extension, month_start, utc_date
@@ -98,3 +98,27 @@ def co_changed_file_pairs(flat: DataFrame, min_together: int = 3) -> DataFrame:
     out = together.join(sa, ["repo", "file_a"]).join(sb, ["repo", "file_b"])
     return out.select("repo", "file_a", "file_b", "together", "support_a", "support_b",
                       (F.col("together") / F.least("support_a", "support_b")).alias("confidence"))
+
+
+def truck_factor(flat: DataFrame, commits: DataFrame) -> DataFrame:
+    """How few authors own more than half of each repository's files, and who they are.
+
+    ``flat`` has the changed files of ``commits``.  A file's owner is the
+    author (by e-mail address) of most commits that touch it; of equals, the
+    first by name.  Counts are combined before each shuffle, so that each
+    author of a repository is one narrow row when they are ranked.
+    """
+    authors = commits.where(F.col("commit_author.email").isNotNull()).select("id", email_key("commit_author.email").alias("author"))
+    touched = flat.where(F.col("filename").isNotNull()).select("id", "repo", "filename").distinct().join(authors, "id")
+    per_author = touched.groupBy("repo", "filename", "author").agg(F.count(F.lit(1)).alias("commits"))
+    owner = F.min_by("author", F.struct(-F.col("commits"), F.col("author")))
+    owned = (per_author.groupBy("repo", "filename").agg(owner.alias("author"))
+             .groupBy("repo", "author").agg(F.count(F.lit(1)).alias("owned")))
+    totals = owned.groupBy("repo").agg(F.sum("owned").alias("files"), F.count(F.lit(1)).alias("owners"))
+    before = Window.partitionBy("repo").orderBy(F.desc("owned"), "author").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = owned.withColumn("before", F.coalesce(F.sum("owned").over(before), F.lit(0))).join(totals, "repo")
+    # an owner is needed as long as those before hold no more than half
+    key = F.sort_array(F.collect_list(F.struct((-F.col("owned")).alias("o"), "author")))["author"]
+    return ranked.where(F.col("before") * 2 <= F.col("files")).groupBy("repo", "files", "owners").agg(
+        F.count(F.lit(1)).alias("truck_factor"), key.alias("key_owners")).select(
+        "repo", "files", "owners", "truck_factor", "key_owners")

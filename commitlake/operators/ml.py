@@ -8,6 +8,8 @@ with no per-repository model object.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -160,18 +162,25 @@ def bot_author_classifier(features: DataFrame, test_fraction: float = 0.3, seed:
     return authors.withColumn("predicted_bot", F.col("bot_score") > 0.5), auc
 
 
-def repo_activity_forecast(commits: DataFrame, horizon: int = 4) -> DataFrame:
+def weekly_commits(commits: DataFrame) -> DataFrame:
+    """Commits per repository and week (its Monday, UTC): repo, week, n."""
+    c = commits.where(F.col("repo").isNotNull() & F.col("commit_author.date").isNotNull()).select(
+        "repo", "id", week_start(utc_date("commit_author.date")).alias("week"))
+    return c.groupBy("repo", "week").agg(F.count("id").alias("n"))
+
+
+def repo_activity_forecast(commits: DataFrame, horizon: int = 4, last_week: dt.date | None = None) -> DataFrame:
     """Weekly commit counts per repository forecast ``horizon`` weeks ahead.
 
-    All repositories are forecast for the same weeks, those after the newest
-    week that has a commit.  Each one's whole history up to then, silent weeks
+    All repositories are forecast for the same weeks, those after
+    ``last_week``, or else after the newest week that has a commit; later
+    commits play no part.  Each one's whole history up to then, silent weeks
     as zero, is fitted with an ordinary least-squares line, computed from
     grouped sums; the forecast is the line extended, floored at zero.
     """
-    c = commits.where(F.col("repo").isNotNull() & F.col("commit_author.date").isNotNull()).select(
-        "repo", "id", week_start(utc_date("commit_author.date")).alias("week"))
-    weekly = c.groupBy("repo", "week").agg(F.count("id").alias("n"))
-    newest = F.lit(weekly.agg(F.max("week")).first()[0]).cast("date")
+    weekly = weekly_commits(commits)
+    newest = F.lit(last_week or weekly.agg(F.max("week")).first()[0]).cast("date")
+    weekly = weekly.where(F.col("week") <= newest)
     span = weekly.groupBy("repo").agg(F.min("week").alias("first_week")).withColumn("last_week", newest)
     grid = span.select("repo", "last_week", F.explode(F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS")))
                        .alias("week"))
@@ -190,3 +199,27 @@ def repo_activity_forecast(commits: DataFrame, horizon: int = 4) -> DataFrame:
         "repo", F.date_add("last_week", 7 * F.col("h")).alias("week"), F.col("h").cast("int").alias("weeks_ahead"),
         F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("h")).alias("forecast_commits"),
         F.col("m").cast("int").alias("weeks_fitted"))
+
+
+def forecast_accuracy(commits: DataFrame, now: dt.datetime, weeks: int = 4) -> DataFrame:
+    """Each repository's forecast for the last ``weeks`` full weeks before ``now`` (UTC), against what came.
+
+    The forecast sees commits of earlier weeks only.  ``naive``, the count of
+    the last week that it sees, is a yardstick.  Columns: repo, week, actual,
+    forecast, naive, abs_error.
+    """
+    last_seen = now.date() - dt.timedelta(days=now.weekday() + 7 * (weeks + 1))
+    weekly = weekly_commits(commits)
+    naive = weekly.where(F.col("week") == F.lit(last_seen)).select("repo", F.col("n").alias("naive"))
+    forecast = repo_activity_forecast(commits, weeks, last_seen).select("repo", "week", F.col("forecast_commits").alias("forecast"))
+    out = forecast.join(weekly, ["repo", "week"], "left").join(naive, "repo", "left")
+    actual, naive = (F.coalesce(c, F.lit(0)) for c in ("n", "naive"))
+    return out.select("repo", "week", actual.alias("actual"), "forecast", naive.alias("naive"),
+                      F.abs(F.col("forecast") - actual).alias("abs_error"))
+
+
+def mean_forecast_errors(accuracy: DataFrame) -> DataFrame:
+    """Mean absolute error of the forecast and of the naive one, per week."""
+    return accuracy.groupBy("week").agg(
+        F.count(F.lit(1)).alias("repos"), F.avg("abs_error").alias("forecast_error"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_error"))

@@ -6,9 +6,12 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commitlake.operators import activity, approx, files, graph, history, lag, ml, validate
+from commitlake.operators import activity, approx, files, graph, history, lag, ml, reapplied, validate
 from commitlake.operators.clean import clean_commits as _clean_commits
 from commitlake.operators.clean import clean_records
 from commitlake.plans.commit_table import commit_table
@@ -233,4 +236,34 @@ def bot_author_classifier(spark, data_dir):
 
 def repo_activity_forecast(spark, data_dir, horizon: int = 4):
     """Weekly commit forecast per repository for the next weeks."""
-    return ml.repo_activity_forecast(_commits(spark, data_dir), horizon)
+    commits = _commits(spark, data_dir)
+    # a commit may be dated after the day on which its record arrived
+    return ml.repo_activity_forecast(commits.where(F.col("commit_author.date") <= F.lit(_newest_record(spark, data_dir))), horizon)
+
+
+def _newest_record(spark, data_dir) -> dt.datetime | None:
+    """Time of the newest topic record, in UTC."""
+    micros = tables.read_table(spark, data_dir, tables.COMMIT_RECORDS).agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def repo_weekly_forecast_accuracy(spark, data_dir):
+    """The weekly forecast of every repository for the last four full weeks, against their commits."""
+    now = _newest_record(spark, data_dir) or dt.datetime.now(dt.timezone.utc)
+    return ml.forecast_accuracy(_commits(spark, data_dir), now)
+
+
+def mean_forecast_errors(spark, data_dir):
+    """Mean error of the weekly forecast, and of repeating the last known week, per held-out week."""
+    return ml.mean_forecast_errors(repo_weekly_forecast_accuracy(spark, data_dir))
+
+
+def reapplied_commits(spark, data_dir):
+    """Commits whose change was applied more than once, over topics, archive and mirrors."""
+    records = tables.commit_records(spark, data_dir).unionByName(tables.read_table(spark, data_dir, tables.MIRROR_RECORDS))
+    return reapplied.reapplied_commits(records, tables.archive_records(spark, data_dir))
+
+
+def repo_truck_factor(spark, data_dir):
+    """How few authors own more than half of each repository's files."""
+    return files.truck_factor(_flat(spark, data_dir), _commits(spark, data_dir))

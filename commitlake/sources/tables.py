@@ -15,6 +15,7 @@ COMMIT_RECORDS = "commit_records"
 ARCHIVE_RECORDS = "archive_records"
 API_RESPONSES = "api_responses"
 HARVEST_ORGS = "harvest_orgs"
+MIRROR_RECORDS = "mirror_records"
 
 
 def table_path(data_dir: str, name: str) -> str:
