@@ -7,8 +7,6 @@ coordinates the archive lacks, so a rerun after a failure adds nothing twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +38,10 @@ def archive_after(archived: DataFrame, added: DataFrame) -> DataFrame:
     return old.unionByName(added.select(*COORDINATES, "key", "value"))
 
 
-def write_archive(rows: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Append archive rows under ``path``, partitioned by topic and partition."""
-    w = rows.select(*COORDINATES, "key", "value").write.mode("append").partitionBy("topic", "partition")
+def write_archive(rows: DataFrame, path: str, max_records_per_file: int | None = None, replace: bool = False) -> None:
+    """Append archive rows under ``path``, or ``replace`` the topic partitions that they have, and no others."""
+    w = rows.select(*COORDINATES, "key", "value").write.partitionBy("topic", "partition")
+    w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replace else w.mode("append")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.parquet(path)
@@ -74,13 +73,16 @@ def rolling_groups(added: DataFrame, n: int = 3) -> DataFrame:
     return ranked.withColumn("file_no", F.floor(F.col("idx") / F.lit(n)).cast("long")).drop("idx")
 
 
-def rolling_report(grouped: DataFrame) -> DataFrame:
-    return grouped.groupBy("topic", "partition", "file_no").agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).cast("int").alias("n"))
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of an archive written by ``write_rolling``, numbered by offset within each topic partition."""
+    rows = spark.read.schema(ARCHIVE_RECORD).parquet(path).select(*COORDINATES, F.col("_metadata.file_path").alias("file"))
+    files = rows.groupBy("topic", "partition", "file").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).cast("int").alias("n"))
+    return rank_offsets(files).select("topic", "partition", F.col("idx").alias("file_no"), F.col("offset").alias("first_offset"),
+                                      "last_offset", "n")
 
 
-def write_rolling(grouped: DataFrame, path: str, n: int = 3, groups_per_task: int = 4096) -> None:
+def write_rolling(grouped: DataFrame, path: str, n: int = 3, groups_per_task: int = 4096, replace: bool = False) -> None:
     """Write each group of n consecutive records as one file, in offset order.
 
     Tasks receive whole groups (hash of topic, partition and a run of
@@ -90,37 +92,29 @@ def write_rolling(grouped: DataFrame, path: str, n: int = 3, groups_per_task: in
     """
     run = F.floor(F.col("file_no") / F.lit(groups_per_task))
     rows = grouped.repartition("topic", "partition", run).sortWithinPartitions("topic", "partition", "offset")
-    write_archive(rows, path, max_records_per_file=n)
+    write_archive(rows, path, n, replace)
 
 
-def compact(spark: SparkSession, archived: DataFrame, out_path: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite an archive into files of about ``rows_per_file`` rows per directory.
+def compact(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Rewrites, in place, the topic partitions of an archive that have more files than they need, or copies.
 
-    Range partitioning on the coordinates gives balanced tasks that each
-    cover a contiguous offset range of few directories.  The result is
-    written to a staging folder and moved into ``out_path`` with one rename,
-    so readers see the old or the new archive, never a mix.
+    Files then hold ``rows_per_file`` records with neighbouring offsets each.
+    Other partitions are not touched, so a second run changes nothing.  Spark
+    swaps a partition's files when all new ones are written.
     """
-    distinct = archived.select(*COORDINATES, "key", "value").distinct()
-    total = distinct.count()
-    parts = max(1, -(-total // rows_per_file))
-    staged = f"{out_path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    rows = distinct.repartitionByRange(parts, *COORDINATES).sortWithinPartitions(*COORDINATES)
-    write_archive(rows, staged, max_records_per_file=rows_per_file)
-    _rename(spark, staged, out_path)
-    return read_archive(spark, out_path)
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomic directory rename through the Hadoop file system of ``dst``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = dst_path.getFileSystem(conf)
-    if fs.exists(dst_path):
-        raise FileExistsError(dst)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), dst_path):
-        raise OSError(f"could not move {src} to {dst}")
+    rows = spark.read.schema(ARCHIVE_RECORD).parquet(path)
+    state = rows.select(*COORDINATES, F.col("_metadata.file_path").alias("file")).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("offsets"), F.count_distinct("file").alias("files"))
+    untidy = state.where((F.col("rows") > F.col("offsets")) | (F.col("files") > F.ceil(F.col("offsets") / rows_per_file)))
+    # one row per topic partition: a bounded broadcast
+    kept = rows.join(F.broadcast(untidy), ["topic", "partition"], "left_semi")
+    write_compacted(kept, path, rows_per_file, replace=True)
+
+
+def write_compacted(rows: DataFrame, path: str, rows_per_file: int, replace: bool = False) -> None:
+    """Each record once, in files of ``rows_per_file`` records."""
+    once = rows.select(*COORDINATES, "key", "value").distinct()
+    write_rolling(rolling_groups(once, rows_per_file), path, rows_per_file, groups_per_task=1, replace=replace)
 
 
 # DuckDB SQL stating the expected result of the rolling archive report with N = 3, over views

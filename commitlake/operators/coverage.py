@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import decode_text
+from commitlake.operators.archive import RANK_BLOCK
 from commitlake.schemas import COORDINATES
 
 
@@ -53,3 +54,22 @@ def sample_raw_records(commit_records: DataFrame, fraction: float = 0.01, seed:
     u = (F.xxhash64(*COORDINATES, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / F.lit(float(1 << 53))
     picked = commit_records.where(u < F.lit(fraction))
     return picked.select(*COORDINATES, decode_text("value").alias("raw_value"), "timestamp").distinct()
+
+
+def partition_progress(records: DataFrame) -> DataFrame:
+    """Per topic partition: records, offset range, newest time, and records older than one at a lower offset.
+
+    ``records`` has each coordinate once, with its timestamp, in any order.
+    The newest time before a record comes from its block of offsets and a small
+    table of earlier blocks, so that no task sorts a whole partition.
+    """
+    rows = records.select(*COORDINATES, "timestamp", F.floor(F.col("offset") / F.lit(RANK_BLOCK)).alias("block"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("newest")).select(
+        "topic", "partition", "block", F.max("newest").over(earlier).alias("before_block"))
+    lower = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("in_block", F.max("timestamp").over(lower)).join(blocks, ["topic", "partition", "block"])
+    return seen.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.max("timestamp").alias("max_timestamp"),
+        F.count_if(F.col("timestamp") < F.greatest("in_block", "before_block")).alias("out_of_order"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import archive, validate
+from commitlake.operators import archive, coverage, validate
 from commitlake.operators.clean import clean_text
 from commitlake.schemas import CLEAN_COMMIT, COORDINATES
 from commitlake.session import run_folder
@@ -198,16 +198,18 @@ def stream_author_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
     return snaps.join(last, snaps["batch_id"] == last["b"], "left_semi").drop("batch_id")
 
 
-def stream_partition_progress(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Per topic partition consumption progress."""
+def stream_partition_progress(spark: SparkSession, data_dir: str, root: str | None = None,
+                              source: KafkaTopics | FolderTopics | None = None) -> DataFrame:
+    """Per topic partition consumption progress, whatever order records arrive in.
+
+    A late record can change the count of others, so the stream keeps the
+    coordinate and time of every record, and the report is read from these.
+    """
     run = _run(spark, "stream_partition_progress", root)
-    progress = ops.partition_progress(_source(spark, data_dir))
-    w = (progress.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint("progress"))
-         .foreachBatch(_batch_folder_writer(run.sink("updates"))))
-    run_query(w)
-    cur = latest_per_key(spark, run.sink("updates"), ["topic", "partition"])
-    return cur.select("topic", "partition", "records", "min_offset", "max_offset",
-                      F.timestamp_micros("max_ts_us").alias("max_timestamp"), "out_of_order")
+    seen = ops.distinct_records(_source(spark, data_dir, source).select(*COORDINATES, "timestamp"))
+    run_query(seen.writeStream.format("parquet").option("path", run.sink("seen"))
+              .option("checkpointLocation", run.checkpoint("progress")))
+    return coverage.partition_progress(spark.read.schema(seen.schema).parquet(run.sink("seen")))
 
 
 # --- splitting and archiving ----------------------------------------------------------------

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from commitlake.functions.columns import decode_text, email_key, parse_commit, utc_hour_start
 from commitlake.operators.archive import archive_rows
 from commitlake.operators.clean import clean_records, clean_values
-from commitlake.operators.grouped import partition_progress_step
 from commitlake.operators.harvest import targets
 from commitlake.schemas import COORDINATES
 from commitlake.sources.topics import with_source_header
@@ -118,20 +117,3 @@ def author_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.count(F.lit(1)).alias("commits"), F.collect_set("repo").alias("_repos"))
     return s.select("author", "session_start", "session_end", "commits",
                     F.size("_repos").cast("long").alias("repos"))
-
-
-PROGRESS_SCHEMA = ("topic string, partition int, records long, min_offset long, max_offset long, "
-                   "max_ts_us long, out_of_order long")
-PROGRESS_STATE = "records long, min_offset long, max_offset long, max_ts_us long, out_of_order long"
-
-
-def partition_progress(records: DataFrame) -> DataFrame:
-    """Per topic partition: records, offset range, newest time, out-of-order records.
-
-    State per partition is five numbers.  Records of a partition arrive in
-    offset order (the broker's guarantee), so a running maximum of record
-    time over lower offsets identifies out-of-order records exactly.
-    """
-    slim = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
-    return slim.groupBy("topic", "partition").applyInPandasWithState(
-        partition_progress_step, PROGRESS_SCHEMA, PROGRESS_STATE, "update", "NoTimeout")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from commitlake.operators import clean, harvest
+from commitlake.operators.archive import write_archive
 from commitlake.plans import archive, commits, ingest
 
 
@@ -17,6 +18,31 @@ def test_archiving_again_adds_nothing(spark, sf01, scratch):
     assert archive.archive_raw_topic(spark, sf01, f"{scratch}/archive").count() == first
 
 
+def files_of(spark, path):
+    return {(r[0], r[1]) for r in spark.read.parquet(path).groupBy("_metadata.file_path").count().collect()}
+
+
+def test_rolling_files_again_add_nothing(spark, sf01, scratch):
+    runs = [sorted(map(tuple, archive.archive_rolling_files(spark, sf01, archive_path=f"{scratch}/archive").collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert spark.read.parquet(f"{scratch}/archive").count() == sum(r[-1] for r in runs[0])
+
+
+def test_compacting_again_touches_only_what_was_appended(spark, sf01, scratch):
+    path = f"{scratch}/archive"
+    first = archive.archive_compaction(spark, sf01, path, 100).count()
+    before = files_of(spark, path)
+    archive.archive_compaction(spark, sf01, path, 100)
+    assert files_of(spark, path) == before
+    # made-up record, stored twice in two files of its own
+    late = spark.createDataFrame([("forge.commits.raw", 0, 10**9, None, "late")], "topic string, partition int, offset long, key string, value string")
+    for _ in range(2):
+        write_archive(late, path)
+    assert archive.archive_compaction(spark, sf01, path, 100).count() == first + 1
+    changed = files_of(spark, path) ^ before
+    assert changed and all("partition=0/" in file for file, _ in changed)
+
+
 def test_quarantine_writes_both_outputs_once(spark, sf01, scratch):
     outputs = f"{scratch}/clean", f"{scratch}/bad"
     for _ in range(2):

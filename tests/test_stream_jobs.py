@@ -1,6 +1,8 @@
 """Streaming jobs' final results against brute-force versions, and ingest laws."""
 
+import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import brute
@@ -9,6 +11,7 @@ from commitlake.operators.clean import clean_commits
 from commitlake.plans import archive as archive_plans
 from commitlake.plans import commits, ingest
 from commitlake.schemas import COORDINATES
+from commitlake.sources.topics import FolderTopics
 from commitlake.streaming import jobs
 
 
@@ -23,6 +26,16 @@ def test_partition_progress(spark, sf01, scratch):
     assert got == brute.partition_progress(sf01)
 
 
+def test_progress_of_records_that_arrive_backwards(spark, sf01, scratch):
+    records = pq.read_table(f"{sf01}/commit_records.parquet").sort_by([("offset", "descending")])
+    topic, part = f"{scratch}/topic", len(records) // 3 + 1
+    os.mkdir(topic)
+    for k in range(3):
+        pq.write_table(records[k * part:(k + 1) * part], f"{topic}/{k}.parquet")
+        got = jobs.stream_partition_progress(spark, sf01, f"{scratch}/p", FolderTopics([topic]))
+    assert {(r.topic, r.partition): plain(r)[2:] for r in got.collect()} == brute.partition_progress(sf01)
+
+
 def test_new_repo_alerts(spark, sf01, scratch):
     root = f"{scratch}/a"
     got = [r.repo for r in jobs.stream_new_repo_alerts(spark, sf01, root=root).collect()]
