@@ -22,6 +22,8 @@ LENGTH = 4096
 END_ID = 1
 GROUP_PIECES = 30_000  # pieces packed together
 CACHED_WORDS = 1_000_000
+LETTER = "0-9A-Za-zÀ-ÖØ-öø-ÿ"
+PUNCTUATED = rf"([{LETTER}])([.,;:!?]+)([{LETTER}\s]|$)"  # the tokenizer cuts a word before and after such punctuation
 
 
 class WordTokens:
@@ -33,7 +35,6 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.clear()
 
     def clear(self) -> None:
@@ -65,7 +66,9 @@ def word_tokens(path: str) -> WordTokens:
 
 def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, each text closed by ``END_ID``, and their number per text."""
-    distinct, index, n = words(pc.ascii_lower(texts))
+    # lower case makes fewer words and no difference, but to special tokens such as <|endoftext|>
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    distinct, index, n = words(pc.replace_substring_regex(texts, PUNCTUATED, r"\1 \2 \3"))
     ids, start, end = word_tokens(path).of(distinct.to_pylist())
     size = (end - start)[index]
     per_text, total = sums(size, n), int(size.sum())

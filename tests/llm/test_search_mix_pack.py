@@ -54,11 +54,11 @@ def test_search_empties_a_bin_that_greedy_packing_opens():
 
 def test_packing_is_a_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["Hello, WORLD don't", None, "", "déjà vu  x\n\ny", "one two " * 3000, "a", "a", "<|endoftext|> ok"]
+    texts = ["Hello, WORLD don't", None, "", "déjà vu  x\n\ny", "one two " * 3000, "a", "a", "<|endoftext|> ok", "A<|endoftext|>B <|ENDOFTEXT|>",
+             "a,b. c.d,e! é, 's.' x'. 3.14, ß;\u0301 q?\u0301 (a.) b.<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.packed(packing.pieces(docs, path)).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     filled = defaultdict(int)
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled[r.sequence_id]
