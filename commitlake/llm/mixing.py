@@ -131,9 +131,9 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` with every row repeated as often as ``copies`` takes it; rows equal in id and text alike."""
     taken = copies(docs, doc_id=doc_id, text=text, source=source)
-    taken = taken.groupBy(F.col("tie").alias("_tie")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    rows = docs.join(taken, tie(doc_id, text) == F.col("_tie"))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    taken = taken.groupBy("tie").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("doc"), tie(doc_id, text)).join(taken, "tie")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

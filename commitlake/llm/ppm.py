@@ -171,6 +171,8 @@ def trie_of(counts: DataFrame) -> Trie:
 
     # one task builds the bounded table, so the driver only passes it on
     table = kept.where(F.col("n") >= least).repartition(1).mapInPandas(build, "keys binary, values binary").first()
+    if table is None:
+        return Trie.of(np.zeros(0, np.int64), np.zeros(0))
     return Trie(np.frombuffer(table["keys"], np.int64), np.frombuffer(table["values"], np.float32))
 
 

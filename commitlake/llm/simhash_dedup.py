@@ -108,13 +108,14 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     The first has the least id; of rows that share it, one stays.  Rows without
     an id come last.
     """
-    rows = stored(docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprints(F.col(text), shingle).alias("_fp")),
-                  "simhash")
-    groups = fingerprint_groups(rows.select(F.col("_fp").alias("fp")).distinct(), max_bits)
-    place = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row"))
-    firsts = rows.select(F.col("_fp").alias("fp"), place.alias("place")).join(groups, "fp", "left").groupBy(
-        F.coalesce("component", "fp")).agg(F.min("place").alias("place")).select("place._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
+                              fingerprints(F.col(text), shingle).alias("fp")), "simhash")
+    groups = fingerprint_groups(rows.select("fp").distinct(), max_bits)
+    of = F.col("doc")[doc_id]
+    place = F.struct(of.isNull(), of, F.col("row"))
+    firsts = rows.select("fp", place.alias("place")).join(groups, "fp", "left").groupBy(
+        F.coalesce("component", "fp")).agg(F.min("place").alias("place")).select("place.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -281,6 +281,12 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     return scored.withColumn("predicted", (F.col("toxicity.score") >= threshold).cast("int"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``; null and empty texts stay."""
+    model = learn(labelled_sample(docs, labels))
+    return docs.where(toxicity(F.col("text"), model, docs.sparkSession)["score"] < threshold)
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted, tokens."""
     scored = toxic_documents(documents(spark, data_dir), read_table(spark, data_dir, "labels"))

@@ -91,6 +91,13 @@ def test_a_word_of_few_toxic_documents_marks_them():
     assert {"zork", "blib"} <= toxicity.toxic_features(pa.array([t for t, _ in texts]), np.array([toxic for _, toxic in texts]))[0]
 
 
+def test_language_model_without_texts_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "ab"), (2, None)], "doc_id long, text string")
+    assert ppm.log_probabilities(docs.limit(0), F.lit(True)).count() == 0
+    rows = {r.doc_id: r for r in ppm.log_probabilities(docs, F.lit(False)).collect()}
+    assert all(r.held_out and r.n_known == r.train_tokens == 0 and r.score < 0 for r in rows.values()) and rows[1].score < rows[2].score
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
