@@ -1,4 +1,9 @@
-"""Prepares the documents of a corpus for training: from raw texts to packed token sequences."""
+"""Prepares the documents of a corpus for training: from raw texts to packed token sequences.
+
+Null and empty texts pass the toxicity stage; all but one go as near duplicates
+of each other.  Rows that repeat a doc_id are documents of their own.  Further
+columns of the documents stay, whatever their names, until packing.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +15,19 @@ from commitlake.llm.mixing import mix
 from commitlake.llm.packing import default_tokenizer, packed, pieces
 from commitlake.llm.simhash_dedup import without_near_duplicates
 from commitlake.llm.texts import documents
-from commitlake.llm.toxicity import toxic_documents
+from commitlake.llm.toxicity import without_toxic
 from commitlake.operators.lineage import stored
 from commitlake.sources.tables import read_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, lets pass."""
-    scored = toxic_documents(docs, read_table(spark, data_dir, "labels"))
-    return scored.where("predicted = 0").select(docs.columns)
+    return without_toxic(docs, read_table(spark, data_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has, and with their new length."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return without_repeated_lines(docs, count=None).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
