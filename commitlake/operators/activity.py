@@ -259,3 +259,16 @@ def commit_message_terms(commits: DataFrame, k: int = 10, min_length: int = 3) -
         F.count_distinct("id").alias("commits"), F.count(F.lit(1)).alias("occurrences"))
     ranked = top_k_per_group(per_term, ["repo"], [F.col("commits").desc(), F.col("term").asc()], k)
     return ranked.select("repo", F.col("rank").cast("int"), "term", "commits", "occurrences")
+
+
+def activity_spikes(daily: DataFrame, days: int = 28, least: int = 3, factor: float = 3) -> DataFrame:
+    """Days on which a repository has far more records than usual: repo, day, records, baseline.
+
+    ``daily`` has one row per repository and day with ``records``.  A day counts
+    if it has ``least`` records and more than ``factor`` times the mean of the
+    ``days`` before it, in which silent days are zero.
+    """
+    before = Window.partitionBy("repo").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    usual = daily.withColumn("baseline", F.coalesce(F.sum("records").over(before), F.lit(0)) / F.lit(float(days)))
+    return usual.where((F.col("records") >= least) & (F.col("records") > factor * F.col("baseline"))).select(
+        "repo", "day", "records", "baseline")

@@ -39,10 +39,10 @@ def author_identity_merge(commits: DataFrame) -> DataFrame:
                       F.coalesce("names", F.array().cast("array<string>")).alias("names"))
 
 
-# Fields read from each commit's winning document for rename edges.
+# The changed files of each commit's winning document, with fields that the clean columns drop.
 RENAMES = {
     "renames": (
-        "files array<struct<filename: string, status: string, previous_filename: string>>",
+        "files array<struct<filename: string, status: string, previous_filename: string, sha: string>>",
         lambda d: d["files"],
     )
 }

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import commit_size, email_key, n_files, utc_date, utc_hour, week_start
+from commitlake.operators.lineage import cut_lineage
 
 # Per-author activity features (names of the columns of ``author_profiles``).
 PROFILE_FEATURES = [
@@ -91,75 +92,70 @@ def author_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
                       dist.alias("distance"))
 
 
-# Per-commit features for the bot classifier: behaviour, plus identity indicators
-# (a "[bot]" name suffix, "bot" in the email's local part, a noreply address).
-COMMIT_FEATURES = ["hour_sin", "hour_cos", "weekend", "log_size", "log_files", "log_message", "add_share",
-                   "docs_share", "multi_line", "name_bot", "email_bot", "email_noreply"]
+def author_behaviour(commits: DataFrame) -> DataFrame:
+    """One row per author: activity features, ``first_id`` (their least commit id) and ``is_bot`` where it is known.
+
+    ``commits`` must carry ``author_type``.  An author is a bot if any commit's
+    account is one, and a human if some are users' and none a bot's.  Authors
+    without a dated commit have features of zero.
+    """
+    bot, user = (F.count_if(F.col("author_type") == kind) > 0 for kind in ("Bot", "User"))
+    authors = commits.where(F.col("commit_author.email").isNotNull()).groupBy(email_key("commit_author.email").alias("author")).agg(
+        F.min("id").alias("first_id"), F.when(bot, True).when(user, False).alias("is_bot"))
+    return authors.join(author_profiles(commits).drop("bot_label"), "author", "left").fillna(0, ["commits", *PROFILE_FEATURES])
 
 
-def commit_features(commits: DataFrame) -> DataFrame:
-    """One row per commit with features and the document's author type as label.
+def with_bot_score(authors: DataFrame, learn: DataFrame) -> DataFrame:
+    """``authors`` with ``bot_score``, by a logistic regression on the behaviour of those to ``learn`` from.
 
-    Input: de-duplicated commits carrying ``author_type`` and ``message``.
-    In the given tables bot commits behave like people's (behaviour alone
-    scores near chance on held-out commits); the identity indicators carry
-    the signal, and the model weighs both.
+    Both classes weigh the same.  If one is missing, all scores are 0.5.
     """
-    c = commits.where(F.col("commit_author.email").isNotNull() & F.col("commit_author.date").isNotNull())
-    hour = utc_hour("commit_author.date").cast("double")
-    size = commit_size("stats").cast("double")
-    exts = F.transform(F.filter("files", lambda f: f.isNotNull()),
-                       lambda f: F.lower(F.regexp_extract(f["filename"], r"\.([^./]+)$", 1)))
-    n = F.size(exts)
-    return c.select(
-        "id", email_key("commit_author.email").alias("author"),
-        F.coalesce(F.col("author_type") == "Bot", F.lit(False)).cast("double").alias("label"),
-        F.sin(hour * F.lit(3.141592653589793 / 12)).alias("hour_sin"),
-        F.cos(hour * F.lit(3.141592653589793 / 12)).alias("hour_cos"),
-        F.dayofweek(utc_date("commit_author.date")).isin(1, 7).cast("double").alias("weekend"),
-        F.log1p(size).alias("log_size"),
-        F.log1p(n_files("files").cast("double")).alias("log_files"),
-        F.log1p(F.coalesce(F.char_length("message"), F.lit(0)).cast("double")).alias("log_message"),
-        F.when(size > 0, F.coalesce(F.col("stats.additions"), F.lit(0)) / size).otherwise(0.0).alias("add_share"),
-        F.when(n > 0, F.size(F.filter(exts, lambda e: e.isin("md", "rst", "txt"))) / n).otherwise(0.0)
-        .alias("docs_share"),
-        F.coalesce(F.col("message").contains("\n"), F.lit(False)).cast("double").alias("multi_line"),
-        F.coalesce(F.trim("commit_author.name").endswith("[bot]"), F.lit(False)).cast("double").alias("name_bot"),
-        F.substring_index(email_key("commit_author.email"), "@", 1).rlike(r"(^|[^a-z])bot([^a-z]|$)")
-        .cast("double").alias("email_bot"),
-        email_key("commit_author.email").contains("noreply").cast("double").alias("email_noreply"),
-    )
+    bots, humans = learn.agg(F.count_if("is_bot"), F.count_if(~F.col("is_bot"))).first()
+    if not bots or not humans:
+        return authors.withColumn("bot_score", F.lit(0.5))
+    assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.01)
+    examples = learn.where(F.col("is_bot").isNotNull()).withColumn("label", F.col("is_bot").cast("double")).withColumn(
+        "weight", F.when(F.col("is_bot"), 0.5 / bots).otherwise(0.5 / humans) * (bots + humans))
+    scored = Pipeline(stages=[assembler, scaler, lr]).fit(examples).transform(authors)
+    return scored.select(*authors.columns, vector_to_array("probability")[1].alias("bot_score"))
+
+
+def bot_author_classifier(behaviour: DataFrame) -> DataFrame:
+    """Every author's score as a bot, from commit behaviour alone: author, commits, is_bot, bot_score, predicted_bot."""
+    known = cut_lineage(behaviour)
+    return with_bot_score(known, known).select("author", "commits", "is_bot", "bot_score", (F.col("bot_score") > 0.5).alias("predicted_bot"))
 
 
-def bot_author_classifier(features: DataFrame, test_fraction: float = 0.3, seed: int = 11):
-    """Logistic regression on commit behaviour; authors scored by their commits' mean probability.
+def cross_validated_bot_scores(behaviour: DataFrame, runs: int = 5) -> DataFrame:
+    """Each author of a known type scored by the training run that held them out: author, is_bot, run, score, run_auc.
 
-    Commits are split into training and held-out sets by a hash of the
-    commit id; classes are weighted to their inverse frequency.  Returns
-    (per-author scores, held-out AUC or None when the held-out set has one class).
+    Runs are dealt by a hash of the author's least commit id, so names and
+    addresses decide nothing.  The first ``runs`` authors of each class by that
+    hash go to different runs, so that no run lacks a class that has enough
+    authors.  ``run_auc`` is null in runs that hold out one class only.
     """
-    bucket = F.xxhash64("id", F.lit(seed)).bitwiseAND(F.lit(1023)) / F.lit(1024.0)
-    data = features.withColumn("held_out", bucket < test_fraction)
-    train = data.where(~F.col("held_out"))
-    pos = train.agg(F.avg("label")).first()[0] or 0.0
-    weight = F.when(F.col("label") > 0, F.lit(0.5 / max(pos, 1e-9))).otherwise(F.lit(0.5 / max(1 - pos, 1e-9)))
-    assembler = VectorAssembler(inputCols=COMMIT_FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(train.withColumn("w", weight))
-    scored = model.transform(data)
-    test = scored.where(F.col("held_out"))
-    auc = None
-    if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    p = vector_to_array("probability")[1]
-    authors = scored.groupBy("author").agg(
-        F.count(F.lit(1)).alias("commits"),
-        F.avg("label").alias("labelled_bot_share"),
-        F.avg(p).alias("bot_score"),
-        F.avg(F.col("held_out").cast("double")).alias("held_out_share"),
-    )
-    return authors.withColumn("predicted_bot", F.col("bot_score") > 0.5), auc
+    order = F.xxhash64("first_id")
+    known = cut_lineage(behaviour.where(F.col("is_bot").isNotNull()))
+    spread = F.when(F.lit(False), F.lit(0))
+    for is_bot in (True, False):
+        first = known.where(F.col("is_bot") == is_bot).orderBy(order, "first_id").limit(runs).select("first_id").collect()
+        for run, row in enumerate(first, 1):
+            spread = spread.when(F.col("first_id") == row["first_id"], F.lit(run))
+    dealt = known.withColumn("run", F.coalesce(spread, F.pmod(order, F.lit(runs)) + 1).cast("int"))
+    scored = None
+    for run in range(1, runs + 1):
+        held_out = with_bot_score(dealt.where(F.col("run") == run), dealt.where(F.col("run") != run))
+        held_out = cut_lineage(held_out.select("author", "is_bot", "run", F.col("bot_score").alias("score")))
+        auc = None
+        if held_out.select("is_bot").distinct().count() == 2:
+            # without bins the curve has a point for every distinct score, and ties count half
+            auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(
+                held_out.withColumn("label", F.col("is_bot").cast("double")))
+        held_out = held_out.withColumn("run_auc", F.lit(auc).cast("double"))
+        scored = scored.union(held_out) if scored else held_out
+    return scored
 
 
 def weekly_commits(commits: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import activity, approx, files, graph, history, lag, ml, reapplied, validate
+from commitlake.operators import activity, approx, files, graph, history, lag, ml, reapplied, trees, validate
 from commitlake.operators.clean import clean_commits as _clean_commits
 from commitlake.operators.clean import clean_records
+from commitlake.operators.lineage import stored
 from commitlake.plans.commit_table import commit_table
 from commitlake.schemas import COORDINATES
 from commitlake.session import checkpoint_root, run_folder
@@ -228,10 +229,15 @@ def author_clusters(spark, data_dir, k: int = 4):
 
 
 def bot_author_classifier(spark, data_dir):
-    """Bot scores per author from a commit classifier trained on the documents' author type."""
-    features = ml.commit_features(_commits(spark, data_dir))
-    scored, _ = ml.bot_author_classifier(features)
-    return scored
+    """Scores every author as a bot by the way they commit."""
+    return ml.bot_author_classifier(ml.author_behaviour(_commits(spark, data_dir)))
+
+
+def author_bot_classifier_eval(spark, data_dir):
+    """Held-out bot scores of all authors of a known type, over topics, archive and mirrors."""
+    records = tables.commit_records(spark, data_dir).unionByName(tables.read_table(spark, data_dir, tables.MIRROR_RECORDS))
+    commits = history.dedup_commits(records, tables.archive_records(spark, data_dir), extras=activity.AUTHOR_TYPE)
+    return ml.cross_validated_bot_scores(ml.author_behaviour(stored(commits, "bot-eval")))
 
 
 def repo_activity_forecast(spark, data_dir, horizon: int = 4):
@@ -267,3 +273,13 @@ def reapplied_commits(spark, data_dir):
 def repo_truck_factor(spark, data_dir):
     """How few authors own more than half of each repository's files."""
     return files.truck_factor(_flat(spark, data_dir), _commits(spark, data_dir))
+
+
+def repo_file_tree(spark, data_dir, as_of: dt.datetime | None = None):
+    """The files of every repository, now or at a past instant."""
+    return trees.repo_file_tree(_commits(spark, data_dir), as_of)
+
+
+def fix_inducing_commits(spark, data_dir):
+    """The commits that last changed the files of each bug fix."""
+    return trees.fix_inducing_commits(_commits(spark, data_dir))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlake.operators import archive, coverage, validate
+from commitlake.operators import activity, archive, coverage, validate
 from commitlake.operators.clean import clean_text
 from commitlake.schemas import CLEAN_COMMIT, COORDINATES
 from commitlake.session import run_folder
@@ -30,6 +30,7 @@ CLEAN_TOPIC = "forge.commits.clean"
 RAW_TOPIC = archive.RAW_TOPIC
 ORG_TOPICS = "forge.commits.org."
 UNROUTED_TOPIC = "forge.commits.unrouted"
+SPIKE_EVENT = "repo string, day date, records long, baseline double, standing boolean"
 ROUTED_RECORD = "target_topic string, topic string, partition int, offset long, key binary, value binary"
 
 
@@ -73,9 +74,11 @@ def _batch_folder_writer(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current state of an update log written by batch folders: last version per key."""
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """State of an update log written by batch folders, now or ``before`` a batch: last version per key."""
     log = spark.read.parquet(path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
@@ -212,6 +215,36 @@ def stream_partition_progress(spark: SparkSession, data_dir: str, root: str | No
     return coverage.partition_progress(spark.read.schema(seen.schema).parquet(run.sink("seen")))
 
 
+def stream_activity_spikes(spark: SparkSession, data_dir: str, days: int = 28, least: int = 3, factor: float = 3,
+                           root: str | None = None, source: KafkaTopics | FolderTopics | None = None) -> DataFrame:
+    """Alert when a repository suddenly gets far more records than usual.
+
+    Each micro-batch looks again at all days of the repositories that it
+    touches, as a late record can make a past day a spike or lift the usual
+    level above one.  What changed goes to the sink ``alerts`` as an alert or a
+    withdrawal.  A batch repeated after a stop overwrites its own part of the
+    counts and alerts.  Returns the alerts that stand.
+    """
+    run = _run(spark, "stream_activity_spikes", root)
+    counts, alerts = run.sink("counts"), run.sink("alerts")
+    spark.createDataFrame([], SPIKE_EVENT).write.mode("ignore").parquet(f"{alerts}/batch_id=-1")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{counts}/batch_id={batch_id}").select("repo").distinct()
+        daily = latest_per_key(spark, counts, ["repo", "day"]).join(touched, "repo", "left_semi")
+        sent = latest_per_key(spark, alerts, ["repo", "day"], before=batch_id).where("standing").join(touched, "repo", "left_semi")
+        now = activity.activity_spikes(daily, days, least, factor).withColumn("standing", F.lit(True))
+        old = sent.select("repo", "day", F.struct("records", "baseline").alias("old"))
+        both = now.join(old, ["repo", "day"], "full").where(~F.struct("records", "baseline").eqNullSafe(F.col("old")))
+        news = both.select("repo", "day", "records", "baseline", F.coalesce("standing", F.lit(False)).alias("standing"))
+        news.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
+
+    daily = ops.repo_daily_counts(_source(spark, data_dir, source))
+    run_query(daily.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint("spikes")).foreachBatch(alert))
+    return latest_per_key(spark, alerts, ["repo", "day"]).where("standing").select("repo", "day", "records", "baseline")
+
+
 # --- splitting and archiving ----------------------------------------------------------------
 
 

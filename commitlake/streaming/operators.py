@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlake.functions.columns import decode_text, email_key, parse_commit, utc_hour_start
+from commitlake.functions.columns import decode_text, email_key, parse_commit, utc_date, utc_hour_start
 from commitlake.operators.archive import archive_rows
 from commitlake.operators.clean import clean_records, clean_values
 from commitlake.operators.harvest import targets
@@ -70,6 +70,12 @@ def repo_hourly_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def repo_daily_counts(records: DataFrame) -> DataFrame:
+    """Running number of records per repository and UTC day of record time; no record is late."""
+    clean = clean_stream(records, keep=["timestamp"]).where(F.col("repo").isNotNull())
+    return clean.groupBy("repo", utc_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("records"))
+
+
 def repo_counts_watermarked(records: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly per-repository counts, each window emitted once after it closes.
 

@@ -3,20 +3,53 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
-from commitlake.operators import activity, history, ml
+from commitlake.operators import ml
 from commitlake.plans import commits
 
 
-def test_bot_classifier_held_out(spark, sf01):
-    cr = spark.read.parquet(f"{sf01}/commit_records.parquet")
-    ar = spark.read.parquet(f"{sf01}/archive_records.parquet")
-    feats = ml.commit_features(history.dedup_commits(cr, ar, extras={**activity.AUTHOR_TYPE, **activity.MESSAGE}))
-    scored, auc = ml.bot_author_classifier(feats)
-    assert auc is not None and auc >= 0.9
-    rows = scored.orderBy(F.col("bot_score").desc()).collect()
-    assert rows[0].labelled_bot_share == 1.0
+COMMITS = """id string, repo string, author_type string, commit_author struct<name: string, email: string, date: timestamp>,
+    stats struct<additions: int, deletions: int>, files array<struct<filename: string>>"""
+
+
+def made_up_authors(rename=str):
+    """Commits of 8 bots, which touch one file each night in many repositories, and of 12 people."""
+    start = dt.datetime(2022, 1, 3, tzinfo=dt.timezone.utc)
+    for a in range(20):
+        bot, name = a < 8, rename(f"author{a}")
+        for c in range(12 + a % 5):
+            when = start + dt.timedelta(days=c, hours=3 if bot else 9 + (a * c) % 9)
+            files = [(f"f{k}.py",) for k in range(1 if bot else 2 + (a + c) % 6)]
+            yield (f"{a * 7919 % 20:02}-{c}", f"r{c if bot else a % 3}", "Bot" if bot else "User", (name, f"{name}@x", when),
+                   (2 if bot else 40 + a * c, 0), files)
+
+
+def test_bots_are_told_by_behaviour(spark):
+    runs = ml.cross_validated_bot_scores(ml.author_behaviour(spark.createDataFrame(list(made_up_authors()), COMMITS))).collect()
+    assert len(runs) == 20 and {r.run for r in runs} == {1, 2, 3, 4, 5}
+    assert all(r.run_auc is not None and r.run_auc >= 0.9 for r in runs)
+    for run in range(1, 6):
+        bots, people = ([r.score for r in runs if r.run == run and r.is_bot == kind] for kind in (True, False))
+        wins = [(b > p) + (b == p) / 2 for b in bots for p in people]
+        assert runs and sum(wins) / len(wins) == pytest.approx(next(r.run_auc for r in runs if r.run == run))
+
+
+def test_names_and_addresses_change_no_bot_score(spark):
+    def scores(rename):
+        behaviour = ml.author_behaviour(spark.createDataFrame(list(made_up_authors(rename)), COMMITS))
+        return {r.author: (r.run, r.score) for r in ml.cross_validated_bot_scores(behaviour).collect()}
+
+    plain, renamed = scores(str), scores(lambda name: f"ci-bot-{name[::-1]}")
+    for author, (run, score) in plain.items():
+        again = renamed[f"ci-bot-{author.split('@')[0][::-1]}@x"]
+        assert again[0] == run and again[1] == pytest.approx(score, abs=1e-6)
+
+
+def test_every_author_of_a_known_type_is_scored(spark, odd):
+    rows = commits.author_bot_classifier_eval(spark, odd).collect()
+    assert rows and all(r.score is not None for r in rows) and len({r.author for r in rows}) == len(rows)
+    everyone = {r.author for r in commits.bot_author_classifier(spark, odd).collect()}
+    assert {r.author for r in commits.author_clusters(spark, odd).collect()} <= everyone
 
 
 def test_clusters_cover_authors(spark, sf01):
