@@ -9,14 +9,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitlake.llm.texts import as_array, documents, held_out, slices, sums, words
 from commitlake.operators.lineage import stored
 
 ORDER = 5  # bytes of context
-RARE = 2**-23  # share of the training bytes (or words) below which a count stays out of workers' memory
+RARE = 2**-20  # share of the training bytes (or words) below which a context (or word) stays out of workers' memory
+BUCKET_GRAMS = 300_000  # grams whose tries one task builds at a time
 CONTEXT = 8  # added to a context's length in its key, to tell it from a gram's
 
 
@@ -90,11 +91,12 @@ class Trie:
             left, slot = left[on], (slot[on] + 1) & (len(self.keys) - 1)
         return out
 
-    def logs(self, gram: np.ndarray, order: int = ORDER) -> np.ndarray:
+    def logs(self, gram: np.ndarray, order: int = ORDER, unseen: float = 0) -> np.ndarray:
         """log10 probability of each gram's last byte after the ``order`` before it.
 
         Contexts that do not know the byte escape to the next shorter one;
-        below the shortest, all bytes are alike.
+        below the shortest, all bytes are alike.  ``unseen`` is added where the
+        trie lacks the longest context.
         """
         log, left = np.zeros(len(gram)), np.arange(len(gram))
         for k in range(order, -1, -1):
@@ -102,27 +104,37 @@ class Trie:
             log[left[at >= 0]] += self.values[at[at >= 0]]
             left = left[at < 0]
             at = self.find(key(gram[left] >> 8, k, CONTEXT))
-            log[left] += np.where(at >= 0, self.values[at], 0)
+            log[left] += np.where(at >= 0, self.values[at], unseen if k == order else 0)
         log[left] -= np.log10(256)
         return log
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """log10 probability of each text with its end."""
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of each text with its end, but for those grams whose longest context the trie lacks.
+
+        These grams follow, and how many each text has.
+        """
         data, lengths = text_bytes(texts)
         keep, log = scored(lengths), np.zeros(len(data))
-        log[keep] = self.logs(grams(data)[keep])
-        return sums(log, lengths)
+        gram = grams(data)[keep]
+        log[keep] = self.logs(gram, unseen=np.nan)
+        open_ = np.isnan(log)
+        return sums(np.where(open_, 0, log), lengths), gram[open_[keep]], sums(open_, lengths)
+
+    def shortest(self) -> Trie:
+        """The part with contexts of one byte at most, which is complete."""
+        some = np.isin(self.keys >> 48, [1, 2, CONTEXT, CONTEXT + 1])
+        return Trie.of(self.keys[some], self.values[some])
 
 
-def build_trie(counts: pd.DataFrame) -> Trie:
-    """The trie from counts: depth (bytes of context), gram, n.
+def build_trie(counts: pd.DataFrame, shorter: Trie | None = None) -> Trie:
+    """The trie from counts: depth (bytes of context), gram, n; ``shorter`` holds the contexts below those depths.
 
     A context seen n times with q different bytes gives a byte seen c times
     the probability (c - 1/2) / n, and escapes with q / 2n.  After an escape the shorter context's probabilities are scaled up by what the bytes
     known to the longer one would have taken there (symbol exclusion).
     """
-    keys, values = np.zeros(0, np.int64), np.zeros(0)
-    trie = Trie.of(keys, values)
+    trie = shorter or Trie.of(np.zeros(0, np.int64), np.zeros(0))
+    keys, values = trie.keys[trie.keys >= 0], trie.values[trie.keys >= 0]
     for depth, level in counts.sort_values(["depth", "gram"]).groupby("depth"):
         gram, n = level["gram"].to_numpy(np.int64), level["n"].to_numpy(np.float64)
         contexts, start, kinds = np.unique(gram >> 8, return_index=True, return_counts=True)
@@ -153,37 +165,58 @@ def training_counts(docs: DataFrame, text: str) -> DataFrame:
             .groupBy("word", "gram").agg(F.sum("n").alias("n")))
 
 
-def trie_of(counts: DataFrame) -> Trie:
-    """The trie over grams of all lengths that make up at least ``RARE`` of the training bytes.
+def trie_of(counts: DataFrame, least: float) -> Trie:
+    """The trie of all contexts seen ``least`` times or more, and of all that have one byte at most.
 
-    At most 1 / RARE grams of a length can reach that share, whatever the
-    corpus' size, so the table is bounded.
+    Each comes with every byte that ever followed it, and its shorter contexts
+    are as frequent, so what this trie scores is exact.
     """
-    grams_ = counts.where("word is null").select("gram", "n")
-    least = (grams_.agg(F.sum("n")).first()[0] or 0) * RARE
     levels = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("depth")
     cut = F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    kept = grams_.select("gram", "n", levels).groupBy("depth", cut.alias("gram")).agg(F.sum("n").alias("n"))
+    grams_ = counts.select("gram", "n", levels).groupBy("depth", cut.alias("gram")).agg(F.sum("n").alias("n"))
+    context = Window.partitionBy("depth", F.shiftright("gram", 8))  # 256 rows at most
+    kept = grams_.withColumn("seen", F.sum("n").over(context)).where((F.col("seen") >= least) | (F.col("depth") <= 1))
 
     def build(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = build_trie(pd.concat([pd.DataFrame({"depth": [], "gram": [], "n": []}, dtype="int64"), *parts]))
         yield pd.DataFrame({"keys": [trie.keys.tobytes()], "values": [trie.values.tobytes()]})
 
     # one task builds the bounded table, so the driver only passes it on
-    table = kept.where(F.col("n") >= least).repartition(1).mapInPandas(build, "keys binary, values binary").first()
+    table = kept.select("depth", "gram", "n").repartition(1).mapInPandas(build, "keys binary, values binary").first()
     if table is None:
         return Trie.of(np.zeros(0, np.int64), np.zeros(0))
     return Trie(np.frombuffer(table["keys"], np.int64), np.frombuffer(table["values"], np.float32))
 
 
-def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def rare_logs(counts: DataFrame, n_counts: int, wanted: DataFrame, shortest: Trie) -> DataFrame:
+    """log10 probabilities of the distinct grams ``wanted``, from all ``counts``: gram, log.
+
+    All longer contexts that end in the same two bytes meet in one bucket, which
+    builds their part of the trie on the complete ``shortest`` one.
+    """
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    bucket = F.pmod(F.xxhash64(ending), F.lit(1 + n_counts // BUCKET_GRAMS))
+
+    def score(known: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        gram = asked["gram"].to_numpy(np.int64)
+        if not len(gram):
+            return pd.DataFrame({"gram": gram, "log": np.zeros(0)})
+        levels = [pd.DataFrame({"depth": k, "gram": known["gram"] & ((1 << 8 * (k + 1)) - 1), "n": known["n"]})
+                  .groupby(["depth", "gram"], as_index=False)["n"].sum() for k in range(2, ORDER + 1)]
+        return pd.DataFrame({"gram": gram, "log": build_trie(pd.concat(levels), shortest).logs(gram)})
+
+    return counts.select("gram", "n").groupBy(bucket).cogroup(wanted.groupBy(bucket)).applyInPandas(score, "gram long, log double")
+
+
+def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", rare: float = RARE) -> DataFrame:
     """Scores every document with a model of those where ``learn`` holds.
 
     ``score`` is the log10 probability of the text (A-Z in lower case) and its
     end under a trie of byte contexts.  For comparison, ``base_score`` is that
     of the text's words, and one end, under add-one word frequencies.  Word and
-    context counts cover all training texts.  Frequent words, of which there
-    can be 1 / RARE at most, are looked up in memory; the others by a join.
+    context counts cover all training texts, and none is left out.  Frequent
+    words and contexts, of which there can be 1 / ``rare`` of a length at most,
+    are looked up in memory; the others by a join.
 
     Null texts are empty: they consist of their end.  Without training texts
     all bytes, and all words, are equally likely.  Repeated rows are scored
@@ -196,10 +229,13 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
     total, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     ends = (word_counts.where("word = ''").first() or (None, 0))[1]
     spark = docs.sparkSession
-    frequent = word_counts.where((F.col("word") != "") & (F.col("n") >= total * RARE * 8)).toPandas()
-    shared = spark.sparkContext.broadcast((trie_of(counts), frequent["word"].to_list(), frequent["n"].to_numpy(np.int64)))
+    frequent = word_counts.where((F.col("word") != "") & (F.col("n") >= total * rare * 8)).toPandas()
+    gram_counts = counts.where("word is null").select("gram", "n")
+    n_bytes, n_grams = gram_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    trie = trie_of(gram_counts, n_bytes * rare)
+    shared = spark.sparkContext.broadcast((trie, frequent["word"].to_list(), frequent["n"].to_numpy(np.int64)))
 
-    @F.arrow_udf("n_words long, known long, logs double, score double, rare array<string>")
+    @F.arrow_udf("n_words long, known long, logs double, score double, rare array<string>, grams array<long>")
     def score(texts: pa.Array) -> pa.Array:
         trie, known_words, known_counts = shared.value
         vocabulary, weight = pa.array(known_words, pa.string()), np.append(np.log10(known_counts + 1.0), 0)
@@ -211,22 +247,27 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
             rare_per_text = sums(unknown, n)
             rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare_per_text)]).astype(np.int32),
                                             found.take(pa.array(index[unknown])).cast(pa.string()))
+            log, gram, open_per_text = trie.score(part)
+            open_ = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(open_per_text)]).astype(np.int32), pa.array(gram))
             out.append(pa.StructArray.from_arrays(
-                [pa.array(n), pa.array(n - rare_per_text), pa.array(sums(weight[at], n)), pa.array(trie.score(part)), rare],
-                ["n_words", "known", "logs", "score", "rare"]))
+                [pa.array(n), pa.array(n - rare_per_text), pa.array(sums(weight[at], n)), pa.array(log), rare, open_],
+                ["n_words", "known", "logs", "score", "rare", "grams"]))
         return pa.concat_arrays(out)
 
     first = stored(rows.select("doc_id", "learn", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
                    .select("doc_id", "learn", "row", "s.*"), "ppm")
-    rare = first.select("row", F.explode("rare").alias("word")).join(word_counts, "word").groupBy("row").agg(
+    open_ = first.select("row", F.explode("grams").alias("gram"))
+    rest = open_.join(rare_logs(gram_counts, n_grams, open_.select("gram").distinct(), trie.shortest()), "gram").groupBy("row").agg(
+        F.sum("log").alias("rest"))
+    more = first.select("row", F.explode("rare").alias("word")).join(word_counts, "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     n_tokens = F.col("n_words") + 1
-    return first.join(rare, "row", "left").select(
+    return first.join(more, "row", "left").join(rest, "row", "left").select(
         "doc_id", (~F.col("learn")).alias("held_out"), n_tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1))
-         - n_tokens * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
+         - n_tokens * float(np.log10(total + distinct + 1))).alias("base_score"), (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

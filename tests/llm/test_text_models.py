@@ -66,6 +66,33 @@ def test_context_probabilities_sum_to_one():
         assert math.isclose(sum(10 ** trie.logs(start + np.arange(256))), 1, rel_tol=1e-4)
 
 
+def brute_log(seen, history, byte, order=ppm.ORDER):
+    """log10 probability of a byte by plain counting: ``seen`` has every (context, byte) of the training texts."""
+    log = 0.0
+    for k in range(order, -1, -1):
+        after = [b for context, b in seen if context[ppm.ORDER - k:] == history[ppm.ORDER - k:]]
+        if byte in after:
+            return log + math.log10((after.count(byte) - 0.5) / len(after))
+        if after:
+            taken = sum(10 ** brute_log(seen, history, b, k - 1) for b in set(after))
+            log += math.log10(len(set(after)) / 2 / len(after) / (1 - taken))
+    return log - math.log10(256)
+
+
+@pytest.mark.parametrize("rare", [0.0, 0.04, 1.0])
+def test_scores_equal_plain_counting(spark, rare):
+    texts = ["the cat sat", "the hat", "a cat", None, "", "that cat \u00e9", "zzz", "the cat sat"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ppm.log_probabilities(docs, F.col("doc_id") < 5, rare=rare).collect()}
+
+    def steps(text):
+        data = b"\0" * ppm.ORDER + (text or "").encode() + b"\0"
+        return [(data[i - ppm.ORDER:i], data[i]) for i in range(ppm.ORDER, len(data))]
+
+    seen = [step for t in texts[:5] for step in steps(t)]
+    assert got == pytest.approx({i: sum(brute_log(seen, *step) for step in steps(t)) for i, t in enumerate(texts)}, rel=1e-4)
+
+
 def test_word_scores_equal_brute_force(spark):
     texts = ["A b c", None, "", "b b\tunseen", "a  c", "a b c d e", "rare words here", "c"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, learn int")
