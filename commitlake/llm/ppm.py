@@ -16,7 +16,7 @@ from commitlake.llm.texts import as_array, documents, held_out, slices, sums, wo
 from commitlake.operators.lineage import stored
 
 ORDER = 5  # bytes of context
-RARE = 2**-20  # share of the training bytes (or words) below which a context (or word) stays out of workers' memory
+RARE = 2**-22  # share of the training bytes (or words) below which a context (or word) stays out of workers' memory
 BUCKET_GRAMS = 300_000  # grams whose tries one task builds at a time
 CONTEXT = 8  # added to a context's length in its key, to tell it from a gram's
 
