@@ -164,6 +164,32 @@ def test_licences(spark, sf01):
     assert {v for k, v in got.items() if k >= 0} == {"unknown"}
 
 
+def test_licence_texts_headers_and_identifiers(spark, sf01):
+    plain = documents(spark, sf01).select("doc_id", "text").where("text not rlike '(?i)licen[sc]e'")
+    wordings = {
+        "mit": ["The MIT License (MIT)\n\nCopyright (c) 2020 Some One", "// SPDX-License-Identifier: MIT", """Permission is hereby granted, free
+            of charge, to any person obtaining a copy of this font software and associated documentation files (the "Font Software"), to
+            deal in the Font Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+            distribute, sublicense, and/or sell copies of the Font Software, and to permit persons to whom the Font Software is furnished
+            to do so, subject to the following conditions:"""],
+        "gpl-2.0": ["""# This file is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as
+            # published by the Free Software Foundation; either version 2 of\n# the License, or (at your option) any later version."""],
+        "gpl-3.0": ["Our tool is licensed under the GNU General Public License v3.0", "SPDX-License-Identifier: GPL-3.0-or-later"],
+        "agpl-3.0": ["The server is released under the GNU Affero General Public License, version 3"],
+        "bsd-2-clause": ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+                         "following conditions\nare met:"],
+        "mpl-2.0": ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */"],
+        "isc": ["Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided "
+                "that the above\ncopyright notice and this permission notice appear in all copies."],
+        "unknown": ["You need permission to enter the public gardens.", "SPDX-License-Identifier: Zlib", "The fishing license is free of charge."],
+    }
+    cases = [(family, text) for family, texts in wordings.items() for text in texts]
+    made = spark.createDataFrame([(-i, text) for i, (_, text) in enumerate(cases, 1)], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licence_notices(plain.union(made)).collect()}
+    assert [(got[-i], text) for i, (_, text) in enumerate(cases, 1)] == cases
+    assert {v for k, v in got.items() if k >= 0} == {"unknown"}
+
+
 def test_folds_use_the_checksum_of_the_id(spark):
     from commitlake.llm.texts import held_out
 
