@@ -16,7 +16,7 @@ from commitlake.llm.texts import as_array, documents, held_out, slices, sums, wo
 from commitlake.operators.lineage import stored
 
 ORDER = 5  # bytes of context
-RARE = 2**-22  # share of the training bytes (or words) below which a context (or word) stays out of workers' memory
+RARE = 2**-21  # share of the training bytes (or words) below which a context (or word) stays out of workers' memory
 BUCKET_GRAMS = 300_000  # grams whose tries one task builds at a time
 CONTEXT = 8  # added to a context's length in its key, to tell it from a gram's
 
@@ -76,6 +76,14 @@ class Trie:
         trie.values[place] = values
         return trie
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The used places only."""
+        used = self.keys >= 0
+        return self.keys[used], self.values[used]
+
+    def __reduce__(self):
+        return Trie.of, self.entries()  # travels without its free places
+
     def slot(self, keys: np.ndarray) -> np.ndarray:
         mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return (mixed >> np.uint64(65 - len(self.keys).bit_length())).view(np.int64)
@@ -134,7 +142,7 @@ def build_trie(counts: pd.DataFrame, shorter: Trie | None = None) -> Trie:
     known to the longer one would have taken there (symbol exclusion).
     """
     trie = shorter or Trie.of(np.zeros(0, np.int64), np.zeros(0))
-    keys, values = trie.keys[trie.keys >= 0], trie.values[trie.keys >= 0]
+    keys, values = trie.entries()
     for depth, level in counts.sort_values(["depth", "gram"]).groupby("depth"):
         gram, n = level["gram"].to_numpy(np.int64), level["n"].to_numpy(np.float64)
         contexts, start, kinds = np.unique(gram >> 8, return_index=True, return_counts=True)
@@ -178,14 +186,14 @@ def trie_of(counts: DataFrame, least: float) -> Trie:
     kept = grams_.withColumn("seen", F.sum("n").over(context)).where((F.col("seen") >= least) | (F.col("depth") <= 1))
 
     def build(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie = build_trie(pd.concat([pd.DataFrame({"depth": [], "gram": [], "n": []}, dtype="int64"), *parts]))
-        yield pd.DataFrame({"keys": [trie.keys.tobytes()], "values": [trie.values.tobytes()]})
+        keys, values = build_trie(pd.concat([pd.DataFrame({"depth": [], "gram": [], "n": []}, dtype="int64"), *parts])).entries()
+        yield pd.DataFrame({"keys": [keys.tobytes()], "values": [values.tobytes()]})
 
     # one task builds the bounded table, so the driver only passes it on
     table = kept.select("depth", "gram", "n").repartition(1).mapInPandas(build, "keys binary, values binary").first()
     if table is None:
         return Trie.of(np.zeros(0, np.int64), np.zeros(0))
-    return Trie(np.frombuffer(table["keys"], np.int64), np.frombuffer(table["values"], np.float32))
+    return Trie.of(np.frombuffer(table["keys"], np.int64), np.frombuffer(table["values"], np.float32))
 
 
 def rare_logs(counts: DataFrame, n_counts: int, wanted: DataFrame, shortest: Trie) -> DataFrame:
