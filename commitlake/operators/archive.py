@@ -73,13 +73,23 @@ def rolling_groups(added: DataFrame, n: int = 3) -> DataFrame:
     return ranked.withColumn("file_no", F.floor(F.col("idx") / F.lit(n)).cast("long")).drop("idx")
 
 
-def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of an archive written by ``write_rolling``, numbered by offset within each topic partition."""
+def file_ranges(grouped: DataFrame) -> DataFrame:
+    """First offset (``offset``), last offset and size of each group, which ``write_rolling`` makes one file."""
+    return grouped.groupBy("topic", "partition", "file_no").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).cast("int").alias("n")).drop("file_no")
+
+
+def stored_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """The same of each file that an archive has, read from the files."""
     rows = spark.read.schema(ARCHIVE_RECORD).parquet(path).select(*COORDINATES, F.col("_metadata.file_path").alias("file"))
-    files = rows.groupBy("topic", "partition", "file").agg(
-        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).cast("int").alias("n"))
-    return rank_offsets(files).select("topic", "partition", F.col("idx").alias("file_no"), F.col("offset").alias("first_offset"),
-                                      "last_offset", "n")
+    return rows.groupBy("topic", "partition", "file").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).cast("int").alias("n")).drop("file")
+
+
+def numbered_files(ranges: DataFrame) -> DataFrame:
+    """Files numbered by offset within each topic partition."""
+    return rank_offsets(ranges).select("topic", "partition", F.col("idx").alias("file_no"), F.col("offset").alias("first_offset"),
+                                       "last_offset", "n")
 
 
 def write_rolling(grouped: DataFrame, path: str, n: int = 3, groups_per_task: int = 4096, replace: bool = False) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from commitlake.operators import clean, harvest
-from commitlake.operators.archive import write_archive
+from commitlake.operators.archive import numbered_files, stored_ranges, write_archive
 from commitlake.plans import archive, commits, ingest
 
 
@@ -28,6 +28,13 @@ def test_rolling_files_again_add_nothing(spark, sf01, scratch):
     assert spark.read.parquet(f"{scratch}/archive").count() == sum(r[-1] for r in runs[0])
 
 
+def test_rolling_files_are_reported_as_written_without_reading_them(spark, sf01, scratch):
+    report = archive.archive_rolling_files(spark, sf01, archive_path=f"{scratch}/archive")
+    assert not any(scratch in file for file in report.inputFiles())
+    written = numbered_files(stored_ranges(spark, f"{scratch}/archive"))
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, written.collect()))
+
+
 def test_compacting_again_touches_only_what_was_appended(spark, sf01, scratch):
     path = f"{scratch}/archive"
     first = archive.archive_compaction(spark, sf01, path, 100).count()
