@@ -164,6 +164,14 @@ def test_licences(spark, sf01):
     assert {v for k, v in got.items() if k >= 0} == {"unknown"}
 
 
+def test_licences_named_without_the_word(spark, sf01):
+    plain = documents(spark, sf01).select("doc_id", "text").where("text not rlike '(?i)licen[sc]e'")
+    # made-up notices
+    made = spark.createDataFrame([(-1, "Intro\nReleased under the GNU GPL v2."), (-2, "Released under the CC BY 4.0.")], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licence_notices(plain.union(made)).where("doc_id < 0").collect()}
+    assert got == {-1: "gpl-2.0", -2: "cc-by-4.0"}
+
+
 def test_licence_texts_headers_and_identifiers(spark, sf01):
     plain = documents(spark, sf01).select("doc_id", "text").where("text not rlike '(?i)licen[sc]e'")
     wordings = {
