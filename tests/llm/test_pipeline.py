@@ -1,9 +1,12 @@
 """The corpus pipeline from raw documents to sequences."""
 
+import os
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from commitlake.llm.texts import documents
+from commitlake.session import checkpoint_root
 
 
 def test_stages_pass_documents_on(spark, odd):
@@ -43,3 +46,14 @@ def test_stages_change_texts_and_keep_columns_of_any_name(spark, scratch):
         if name == "near dedup":
             assert ids == {r.doc_id for r in before.select("doc_id").collect()}
     assert corpus_pipeline.STAGES[-1][1](spark, kept, scratch).count() > 0
+
+
+def test_working_tables_of_the_stages_go(spark, sf01):
+    root = checkpoint_root(spark)
+
+    def tables():
+        return {f"{job}/{t}" for job in ("lines", "components") if os.path.isdir(f"{root}/{job}") for t in os.listdir(f"{root}/{job}")}
+
+    before = tables()
+    assert corpus_pipeline.run(spark, sf01).count() > 0
+    assert tables() == before
