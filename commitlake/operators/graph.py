@@ -88,13 +88,18 @@ def file_rename_chains(commits: DataFrame) -> DataFrame:
     its distance to the cycle plus the cycle length minus one.
     """
     edges = cut_lineage(rename_edges(commits))
-    longest = edges.groupBy("repo").count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(longest + 1)) + 1)
     sources = edges.select("repo", F.col("path").alias("cur"), F.lit(False).alias("src_done"))
     init = edges.select("repo", "path", F.col("next").alias("cur"), F.lit(1).alias("hops"))
     init = init.join(sources, ["repo", "cur"], "left").select(
         "repo", "path", "cur", "hops", F.col("src_done").isNull().alias("done"))
-    walked = _jump(cut_lineage(init), rounds)
+    init = cut_lineage(init)
+    # most files are renamed once: only paths of longer chains go through the rounds
+    moving = init.where(~F.col("done"))
+    reached = moving.select("repo", F.col("cur").alias("path")).distinct()
+    linked = cut_lineage(moving.unionByName(init.where("done").join(reached, ["repo", "path"], "left_semi")))
+    longest = linked.groupBy("repo").count().agg(F.max("count")).first()[0] or 0
+    rounds = max(1, math.ceil(math.log2(longest + 1)) + 1)
+    walked = _jump(linked, rounds).unionByName(init.where("done").join(reached, ["repo", "path"], "left_anti"))
     ended = walked.where("done").select("repo", "path", F.col("cur").alias("final_path"), "hops")
     looping = walked.where(~F.col("done"))
     # after enough rounds every looping walk stands on its cycle
