@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.columns import decode_text
+from commitlake.operators.small_files import mounted_folder, write_groups
 from commitlake.schemas import ARCHIVE_RECORD, COORDINATES
 
 RAW_TOPIC = "forge.commits.raw"
@@ -83,7 +84,7 @@ def stored_ranges(spark: SparkSession, path: str) -> DataFrame:
     """The same of each file that an archive has, read from the files."""
     rows = spark.read.schema(ARCHIVE_RECORD).parquet(path).select(*COORDINATES, F.col("_metadata.file_path").alias("file"))
     return rows.groupBy("topic", "partition", "file").agg(
-        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).cast("int").alias("n")).drop("file")
+        F.min("offset").alias("offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).cast("int").alias("n"))
 
 
 def numbered_files(ranges: DataFrame) -> DataFrame:
@@ -92,17 +93,25 @@ def numbered_files(ranges: DataFrame) -> DataFrame:
                                        "last_offset", "n")
 
 
-def write_rolling(grouped: DataFrame, path: str, n: int = 3, groups_per_task: int = 4096, replace: bool = False) -> None:
-    """Write each group of n consecutive records as one file, in offset order.
+def in_offset_order(grouped: DataFrame, groups_per_task: int) -> DataFrame:
+    """Groups dealt out whole to tasks, by runs of ``groups_per_task`` of a topic partition, and sorted by offset."""
+    run = F.floor(F.col("file_no") / F.lit(groups_per_task))
+    return grouped.repartition("topic", "partition", run).sortWithinPartitions("topic", "partition", "offset")
+
 
-    Tasks receive whole groups (hash of topic, partition and a run of
-    ``groups_per_task`` groups) sorted by offset; every group but a
-    partition's last holds exactly n records, so cutting files every n
+def write_rolling(grouped: DataFrame, path: str, n: int = 3, groups_per_task: int = 4096) -> DataFrame:
+    """Write each group of n consecutive records as one file, in offset order; return the files with their ranges.
+
+    In stores that only Spark reaches, its own writer cuts the files: every
+    group but a partition's last holds exactly n records, so cutting every n
     records per directory cuts exactly at group boundaries.
     """
-    run = F.floor(F.col("file_no") / F.lit(groups_per_task))
-    rows = grouped.repartition("topic", "partition", run).sortWithinPartitions("topic", "partition", "offset")
-    write_archive(rows, path, n, replace)
+    spark, rows = grouped.sparkSession, in_offset_order(grouped, groups_per_task)
+    folder = mounted_folder(spark, path)
+    if folder:
+        return write_groups(rows, folder)
+    write_archive(rows, path, n)
+    return stored_ranges(spark, path).join(file_ranges(grouped).select(*COORDINATES), COORDINATES, "left_semi")
 
 
 def compact(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -124,7 +133,7 @@ def compact(spark: SparkSession, path: str, rows_per_file: int = 1_000_000) -> N
 def write_compacted(rows: DataFrame, path: str, rows_per_file: int, replace: bool = False) -> None:
     """Each record once, in files of ``rows_per_file`` records."""
     once = rows.select(*COORDINATES, "key", "value").distinct()
-    write_rolling(rolling_groups(once, rows_per_file), path, rows_per_file, groups_per_task=1, replace=replace)
+    write_archive(in_offset_order(rolling_groups(once, rows_per_file), 1), path, rows_per_file, replace)
 
 
 # DuckDB SQL stating the expected result of the rolling archive report with N = 3, over views
