@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from helpers import plain
+from commitlake.operators.archive import stored_ranges
 from commitlake.operators.clean import clean_commits
 from commitlake.plans import archive as archive_plans
 from commitlake.plans import commits, ingest
@@ -153,3 +154,14 @@ def test_watermarked_counts_hold_each_closed_hour_once(spark, sf01, scratch):
     closed = hourly.where(F.col("window_start") + F.expr("INTERVAL 3 HOURS") <= F.lit(newest))
     want = [tuple(r) for r in closed.select("repo", "window_start", "records", "additions", "deletions").collect()]
     assert sorted(got) == sorted(want) and want
+
+
+def test_streamed_archive_files_are_reported_as_written_without_reading_them(spark, sf01, scratch):
+    report = jobs.stream_archive_rolling(spark, sf01, root=f"{scratch}/r")
+    assert not any("/archive/" in file for file in report.inputFiles())
+    written = stored_ranges(spark, f"{scratch}/r/archive")
+    assert sorted(map(tuple, report.drop("batch_id").collect())) == sorted(
+        map(tuple, written.select("topic", "partition", "file", "offset", "last_offset", "n").collect()))
+    raw = spark.read.parquet(f"{sf01}/commit_records.parquet").where(F.col("topic") == jobs.RAW_TOPIC)
+    assert report.agg(F.sum("n")).first()[0] == raw.select(*COORDINATES).distinct().count()
+    assert report.agg(F.max("n")).first()[0] == 3
