@@ -18,6 +18,7 @@ from commitlake.sources.tables import read_table
 
 CHAIN = 64  # tokens in one row; a text's chain runs through as many as it takes
 BLOCK_ROWS = 4096  # rows fitted together
+RUN_TOKENS = 200_000  # tokens whose features are counted together
 PREFIXES = 4, 5, 6  # letters of a word's beginning
 TRIMMED = " !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”„…"
 SAMPLE = 8_000  # most labelled documents that a model learns from
@@ -54,7 +55,7 @@ def chains(values: np.ndarray, counts: np.ndarray, fill: float) -> tuple[np.ndar
     rows = np.where(counts > 0, counts // CHAIN + 1, 0)
     first = np.cumsum(rows) - rows
     place = np.arange(len(values)) + np.repeat(first * CHAIN - (np.cumsum(counts) - counts), counts)
-    out = np.full(int(rows.sum()) * CHAIN, fill)
+    out = np.full(int(rows.sum()) * CHAIN, fill, values.dtype)
     out[place] = values
     begins = np.zeros(int(rows.sum()), bool)
     begins[first[counts > 0]] = True
@@ -150,6 +151,13 @@ def fit(tokens: np.ndarray, begins: np.ndarray, index: list[np.ndarray], names:
     return ChainModel([names[i] for i in keep], w[keep], float(w[size]), w[size + 1:].reshape(TAGS, TAGS))
 
 
+def words_of_all(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What ``words`` returns, of texts that are split a run at a time."""
+    distinct, index, n = zip(*map(words, slices(texts)))
+    coded = pa.chunked_array([pa.DictionaryArray.from_arrays(i, d) for d, i in zip(distinct, index)]).unify_dictionaries()
+    return coded.chunk(0).dictionary, np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in coded.chunks]), np.concatenate(n)
+
+
 def toxic_features(texts: pa.Array, toxic: np.ndarray) -> tuple[set[str], list[str]]:
     """Features that mark toxic documents, and all features that more than one document has.
 
@@ -158,17 +166,20 @@ def toxic_features(texts: pa.Array, toxic: np.ndarray) -> tuple[set[str], list[s
     features, is below one in twenty.  Near copies are no evidence of their own,
     so ``texts`` should hold one of each group.
     """
-    distinct, index, n = words(texts)
+    distinct, index, n = words_of_all(texts)
     coded = pa.chunked_array([f.cast(pa.string()) for f in features(distinct)]).combine_chunks().dictionary_encode()
-    kinds = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, len(distinct))
-    text, size = np.repeat(np.arange(len(texts)), n), max(len(coded.dictionary), 1)
-    held = np.unique(np.concatenate([np.unique(text * size + kind[index]) for kind in kinds]))
-    count = np.bincount(held % size, minlength=size)
-    count_toxic = np.bincount(held % size, toxic[held // size], minlength=size)
-    names = np.array(coded.dictionary.to_pylist(), object)
-    shared = (count > 1) & ~np.isin(names, ["", "^"])
+    kinds = coded.indices.to_numpy(zero_copy_only=False).reshape(-1, len(distinct))
+    size, ends = max(len(coded.dictionary), 1), np.concatenate([[0], np.cumsum(n)])
+    count, count_toxic = np.zeros(size, np.int64), np.zeros(size)
+    for run in np.array_split(np.arange(len(n)), min(len(n), len(index) // RUN_TOKENS + 1)):
+        tokens, text = index[ends[run[0]]:ends[run[-1] + 1]], np.repeat(run, n[run]) * size
+        held = np.unique(np.concatenate([text + kind[tokens] for kind in kinds]))
+        count += np.bincount(held % size, minlength=size)
+        count_toxic += np.bincount(held % size, toxic[held // size], minlength=size)
+    shared = (count > 1) & ~pc.is_in(coded.dictionary, pa.array(["", "^"])).to_numpy(zero_copy_only=False)
     by_chance = count * np.log(toxic.mean()) + np.log(max(shared.sum(), 1)) >= np.log(0.05)
-    return set(names[shared & (count_toxic == count) & ~by_chance]), names[shared].tolist()
+    marks, names = (coded.dictionary.filter(pa.array(some)).to_pylist() for some in (shared & (count_toxic == count) & ~by_chance, shared))
+    return set(marks), names
 
 
 def without_near_copies(prints: np.ndarray, toxic: np.ndarray, max_bits: int = 10) -> np.ndarray:
@@ -200,15 +211,14 @@ def model_of(texts: pa.Array, toxic: np.ndarray) -> ChainModel | None:
     marks, names = toxic_features(texts, toxic)
     if not marks:
         return None
-    distinct, index, n = words(texts)
+    distinct, index, n = words_of_all(texts)
     kinds = features(pa.concat_arrays([distinct.cast(pa.string()), pa.array([""])]))  # the last pads short rows
     known, all_names = pa.array(sorted(marks), pa.string()), pa.array(names, pa.string())
     places = [pc.fill_null(pc.index_in(f, all_names), len(names)).to_numpy(zero_copy_only=False) for f in kinds]
     marked = np.any([pc.is_in(f, known).to_numpy(zero_copy_only=False) for f in kinds], axis=0)
     tokens, _, begins = chains(index, n, len(distinct))
-    of_toxic, _, _ = chains(np.repeat(toxic, n), n, 0)
-    tokens = tokens.astype(np.int64)
-    return fit(tokens, begins, places, names, (marked[tokens] & (of_toxic == 1)).astype(np.int64))
+    of_toxic, _, _ = chains(np.repeat(toxic.astype(np.int8), n), n, 0)
+    return fit(tokens, begins, places, names, (marked[tokens] & (of_toxic == 1)).astype(np.int8))
 
 
 def learn(labelled: DataFrame) -> ChainModel:
@@ -222,7 +232,9 @@ def learn(labelled: DataFrame) -> ChainModel:
         rows = pd.concat([pd.DataFrame({"text": [], "toxic": [], "fp": []}), *parts]).sort_values("text", ignore_index=True)
         toxic = rows["toxic"].to_numpy(np.int64)
         once = without_near_copies(rows["fp"].to_numpy(np.int64), toxic)
-        model = model_of(pa.array(rows["text"].iloc[once], pa.string()), toxic[once])
+        texts = pa.array(rows["text"].iloc[once], pa.string())
+        del rows
+        model = model_of(texts, toxic[once])
         if model:
             yield pd.DataFrame({"names": [model.names], "weights": [model.weights], "bias": [model.bias], "links": [model.links.ravel()]})
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -203,3 +204,15 @@ def test_folds_use_the_checksum_of_the_id(spark):
 
     rows = spark.range(50).select("id", held_out("id", 7, 2).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 7 == 2) for r in rows)
+
+
+def test_features_of_long_texts_are_counted_in_little_memory():
+    # made-up texts, 2,000,000 words in all
+    texts = pa.array([" ".join(f"w{i * j % 97}" for j in range(5000)) for i in range(1, 401)])
+    toxic = np.arange(400) % 2
+    tracemalloc.start()
+    try:
+        toxicity.toxic_features(texts, toxic)
+        assert tracemalloc.get_traced_memory()[1] < 20 * 2_000_000
+    finally:
+        tracemalloc.stop()
