@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from commitlake.llm.near_links import cross_links, distance, star_links
 from commitlake.llm.texts import documents
 from commitlake.operators.components import connected_components
-from commitlake.operators.lineage import stored
+from commitlake.operators.lineage import stored, with_row_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}  # A-Z only
@@ -102,18 +102,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
-                            max_bits: int = 4) -> DataFrame:
+                            max_bits: int = 4, from_files: bool = False) -> DataFrame:
     """The rows of ``docs`` that are the first of their near-duplicate group, with all columns.
 
     The first has the least id; of rows that share it, one stays.  Rows without
-    an id come last.
+    an id come last.  ``from_files`` spares a copy of ``docs``, as ``with_row_keys`` says.
     """
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
-                              fingerprints(F.col(text), shingle).alias("fp")), "simhash")
-    groups = fingerprint_groups(rows.select("fp").distinct(), max_bits)
+    rows = with_row_keys(docs, "simhash", from_files)
     of = F.col("doc")[doc_id]
-    place = F.struct(of.isNull(), of, F.col("row"))
-    firsts = rows.select("fp", place.alias("place")).join(groups, "fp", "left").groupBy(
+    prints = stored(rows.select(F.struct(of.isNull(), of, "row").alias("place"), fingerprints(F.col("doc")[text], shingle).alias("fp")), "simhash")
+    groups = fingerprint_groups(prints.select("fp").distinct(), max_bits)
+    firsts = prints.join(groups, "fp", "left").groupBy(
         F.coalesce("component", "fp")).agg(F.min("place").alias("place")).select("place.row")
     return rows.join(firsts, "row", "left_semi").select("doc.*")
 
